@@ -112,3 +112,10 @@ def windowed_running_totals(spark: SparkSession, folder: str, window_ticks: int
             .where(F.col("total") > 0)
             .select(F.timestamp_seconds(F.lit((last_tick + 1) * TICK_SECONDS)).alias("window_end"),
                     "word", "total"))
+
+
+def decode_event_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Agent events with their binary body decoded and trimmed to a text line."""
+    from rillet.functions.text import decode_body
+    events = read_table(spark, folder, "agent_events")
+    return events.select("agent_host", "received_at", "event_time", decode_body("body").alias("text"))
