@@ -109,3 +109,29 @@ def customer_csv_roundtrip(spark: SparkSession, folder: str, out_path: str | Non
     out_path = out_path or new_run_dir(spark, "customer-csv") + "/csv"
     write_csv(_customers(spark, folder), out_path)
     return read_csv_strings(spark, out_path, CUSTOMER_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) for the address reports; the tests compare with it.
+
+_PAIR_ORDER_SQL = "count DESC, customer_street ASC NULLS FIRST, customer_city ASC NULLS FIRST"
+
+ADDRESS_PAIR_COUNTS_SQL = f"""
+SELECT customer_street, customer_city, count(*) AS count FROM customer_csv
+GROUP BY customer_street, customer_city ORDER BY {_PAIR_ORDER_SQL}
+"""
+
+ADDRESS_NONNULL_COUNTS_SQL = f"""
+SELECT customer_street, customer_city, count(customer_street) AS count FROM customer_csv
+GROUP BY customer_street, customer_city ORDER BY {_PAIR_ORDER_SQL}
+"""
+
+TOP_ADDRESS_PAIRS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_PAIR_ORDER_SQL}) AS INTEGER) AS rank,
+       customer_street, customer_city, count
+FROM ({ADDRESS_PAIR_COUNTS_SQL}) ORDER BY rank LIMIT 10
+"""
+
+CUSTOMER_ROWS_SQL = "SELECT " + ", ".join(CUSTOMER_COLUMNS) + " FROM customer_csv"
+
+CUSTOMER_CSV_ROUNDTRIP_SQL = ("SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in CUSTOMER_COLUMNS)
+                              + " FROM customer_csv")

@@ -52,3 +52,55 @@ def keyed_hash_reads(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_command_replay(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.replay(*_inputs(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) for the bulk keyed operations; the tests compare with it.
+
+UPSERT_SQL = """
+WITH w AS (
+  SELECT kv_key, field, value, seq FROM kv_entries
+  UNION ALL
+  SELECT kv_key, CASE WHEN upper(command) = 'HSET' THEN field END, value, seq
+  FROM kv_commands WHERE upper(command) IN ('SET', 'SETEX', 'HSET'))
+SELECT kv_key, field, value, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY kv_key, field ORDER BY seq DESC) AS rn FROM w) WHERE rn = 1
+"""
+
+INSERT_ABSENT_SQL = """
+WITH s AS (
+  SELECT kv_key, value, seq, row_number() OVER (PARTITION BY kv_key ORDER BY seq) AS rn
+  FROM kv_commands WHERE upper(command) = 'SETNX' AND kv_key NOT IN (SELECT kv_key FROM kv_entries))
+SELECT kv_key, field, value, seq FROM kv_entries
+UNION ALL SELECT kv_key, NULL, value, seq FROM s WHERE rn = 1
+"""
+
+LOOKUP_SQL = """
+SELECT c.seq, c.kv_key, c.f AS field, e.value
+FROM (SELECT seq, kv_key, CASE WHEN upper(command) = 'HGET' THEN field END AS f
+      FROM kv_commands WHERE upper(command) IN ('GET', 'HGET')) c
+LEFT JOIN kv_entries e ON e.kv_key = c.kv_key AND e.field IS NOT DISTINCT FROM c.f
+"""
+
+EXISTS_SQL = """
+SELECT seq, kv_key FROM kv_commands
+WHERE upper(command) = 'EXISTS' AND kv_key IN (SELECT kv_key FROM kv_entries)
+"""
+
+DELETE_SQL = """
+SELECT kv_key, field, value, seq, expires_at FROM kv_entries
+WHERE kv_key NOT IN (SELECT kv_key FROM kv_commands WHERE upper(command) = 'DEL')
+"""
+
+APPEND_SQL = """
+WITH a AS (
+  SELECT kv_key, coalesce(string_agg(value, '' ORDER BY seq), '') AS app, max(seq) AS last_seq
+  FROM kv_commands WHERE upper(command) = 'APPEND' GROUP BY kv_key),
+hash_only AS (SELECT kv_key FROM kv_entries GROUP BY kv_key HAVING bool_and(field IS NOT NULL)),
+upd AS (
+  SELECT a.kv_key, CAST(NULL AS VARCHAR) AS field, coalesce(e.value, '') || a.app AS value, a.last_seq AS seq
+  FROM a LEFT JOIN kv_entries e ON e.kv_key = a.kv_key AND e.field IS NULL
+  WHERE a.kv_key NOT IN (SELECT kv_key FROM hash_only))
+SELECT kv_key, field, value, seq FROM kv_entries
+WHERE NOT (field IS NULL AND kv_key IN (SELECT kv_key FROM upd))
+UNION ALL SELECT kv_key, field, value, seq FROM upd
+"""

@@ -44,3 +44,91 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_rewinds(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.rewinds(_commits(spark, folder))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) that
+# states what each report returns; the tests compare the jobs with it.
+
+_LEDGER_PARSED_SQL = r"""
+parsed AS (
+  SELECT commit_id,
+         regexp_replace(ledger_key, '^\s+|\s+$', '', 'g') AS k,
+         regexp_replace(field, '^\s+|\s+$', '', 'g') AS f,
+         CAST(trim(offset_value) AS BIGINT) AS until_offset, batch_id, committed_at
+  FROM offset_commits),
+typed AS (
+  SELECT commit_id,
+         left(k, length(k) - length(string_split(k, '::')[-1]) - 2) AS group_id,
+         string_split(k, '::')[-1] AS topic,
+         CAST(string_split(f, '::')[-1] AS INTEGER) AS part_id,
+         until_offset, batch_id, committed_at
+  FROM parsed),
+latest AS (
+  SELECT group_id, topic, part_id, until_offset, batch_id, committed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, part_id ORDER BY commit_id DESC) AS rn
+    FROM typed) WHERE rn = 1)"""
+
+_RESUME_SQL = _LEDGER_PARSED_SQL + r""",
+starts AS (SELECT topic, part_id, min(msg_offset) AS log_start FROM topic_records GROUP BY topic, part_id),
+group_topics AS (SELECT DISTINCT group_id, topic FROM latest),
+resume AS (
+  SELECT g.group_id, g.topic, s.part_id,
+         coalesce(l.until_offset, s.log_start) AS start_offset,
+         l.until_offset IS NOT NULL AS from_ledger
+  FROM group_topics g JOIN starts s ON s.topic = g.topic
+  LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = g.topic AND l.part_id = s.part_id),
+distinct_records AS (
+  SELECT DISTINCT topic, part_id, msg_offset, msg_key, msg_value, msg_time FROM topic_records)"""
+
+OFFSET_RANGES_SQL = """
+SELECT topic, part_id, min(msg_offset) AS from_offset, max(msg_offset) + 1 AS until_offset,
+       count(DISTINCT msg_offset) AS records
+FROM topic_records GROUP BY topic, part_id
+"""
+
+OFFSET_LEDGER_EXPORT_SQL = """
+SELECT 'wordcount-live::' || topic AS ledger_key,
+       'wordcount-live::' || topic || '::' || CAST(part_id AS VARCHAR) AS field,
+       CAST(max(msg_offset) + 1 AS VARCHAR) AS offset_value
+FROM topic_records GROUP BY topic, part_id
+"""
+
+LEDGER_LATEST_OFFSETS_SQL = "WITH " + _LEDGER_PARSED_SQL + "\nSELECT * FROM latest"
+
+LEDGER_REWINDS_SQL = "WITH " + _LEDGER_PARSED_SQL + """,
+w AS (SELECT *, lag(until_offset) OVER (PARTITION BY group_id, topic, part_id ORDER BY commit_id) AS previous_offset
+      FROM typed)
+SELECT commit_id, group_id, topic, part_id, previous_offset, until_offset AS offset
+FROM w WHERE until_offset < previous_offset
+"""
+
+RESUME_START_OFFSETS_SQL = "WITH " + _RESUME_SQL + "\nSELECT * FROM resume"
+
+RECORDS_TO_RESUME_SQL = "WITH " + _RESUME_SQL + """
+SELECT d.topic, d.part_id, d.msg_offset, d.msg_key, d.msg_value, d.msg_time
+FROM distinct_records d JOIN resume r ON r.topic = d.topic AND r.part_id = d.part_id
+WHERE r.group_id = 'area-loader' AND d.msg_offset >= r.start_offset
+"""
+
+CONSUME_ONCE_SQL = "WITH " + _RESUME_SQL + """
+SELECT d.topic, d.part_id, d.msg_offset,
+       'offset: ' || CAST(d.msg_offset AS VARCHAR) || ' value:' || coalesce(d.msg_value, 'null') AS line
+FROM distinct_records d JOIN resume r ON r.topic = d.topic AND r.part_id = d.part_id
+WHERE r.group_id = 'area-loader' AND d.msg_offset >= r.start_offset
+"""
+
+CONSUME_EARLIEST_SQL = "WITH " + _RESUME_SQL + """
+SELECT d.topic, d.part_id, d.msg_offset,
+       'offset: ' || CAST(d.msg_offset AS VARCHAR) || ' value:' || coalesce(d.msg_value, 'null') AS line
+FROM distinct_records d
+WHERE d.topic IN (SELECT topic FROM latest WHERE group_id = 'area-loader')
+"""
+
+CONSUMER_LAG_SQL = "WITH " + _LEDGER_PARSED_SQL + """,
+ends AS (SELECT topic, part_id, max(msg_offset) + 1 AS log_end FROM topic_records GROUP BY topic, part_id),
+offs AS (SELECT DISTINCT topic, part_id, msg_offset FROM topic_records)
+SELECT l.group_id, l.topic, l.part_id, l.until_offset, e.log_end, e.log_end - l.until_offset AS lag,
+       (SELECT count(*) FROM offs o
+        WHERE o.topic = l.topic AND o.part_id = l.part_id AND o.msg_offset >= l.until_offset) AS pending
+FROM latest l JOIN ends e ON e.topic = l.topic AND e.part_id = l.part_id
+"""

@@ -119,3 +119,55 @@ def decode_event_bodies(spark: SparkSession, folder: str) -> DataFrame:
     from rillet.functions.text import decode_body
     events = read_table(spark, folder, "agent_events")
     return events.select("agent_host", "received_at", "event_time", decode_body("body").alias("text"))
+
+
+# Reference SQL (DuckDB dialect) for the word jobs; the tests compare with it.
+
+_TOKENS_SQL = """
+CASE WHEN {line} <> '' AND rtrim({line}, ' ') = '' THEN []::VARCHAR[]
+     ELSE string_split(rtrim({line}, ' '), ' ') END"""
+
+WORD_COUNT_SQL = f"""
+WITH t AS (SELECT unnest({_TOKENS_SQL.format(line='line')}) AS word FROM word_files)
+SELECT word, count(*) AS count, '(' || word || ',' || CAST(count(*) AS VARCHAR) || ')' AS line
+FROM t GROUP BY word
+"""
+
+RUNNING_WORD_COUNT_SQL = f"""
+WITH t AS (SELECT unnest({_TOKENS_SQL.format(line='line')}) AS word FROM word_files)
+SELECT word, count(*) AS count FROM t GROUP BY word
+"""
+
+TOKENIZE_LINES_SQL = f"""
+WITH l AS (SELECT file_name, line_no, {_TOKENS_SQL.format(line='line')} AS toks FROM word_files)
+SELECT file_name, line_no, CAST(unnest(range(1, len(toks) + 1)) AS INTEGER) AS pos, unnest(toks) AS token
+FROM l
+"""
+
+TOPIC_WORD_COUNTS_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, part_id, msg_offset, msg_value FROM topic_records WHERE msg_value IS NOT NULL),
+t AS (SELECT topic, unnest({_TOKENS_SQL.format(line='msg_value')}) AS word FROM r)
+SELECT topic, word, count(*) AS count FROM t GROUP BY topic, word
+"""
+
+BATCH_WORD_COUNTS_SQL = f"""
+WITH t AS (SELECT arrived_at, unnest({_TOKENS_SQL.format(line='line')}) AS word FROM word_files)
+SELECT arrived_at AS batch_time, word, count(*) AS count FROM t GROUP BY arrived_at, word
+"""
+
+SLIDING_WORD_COUNTS_SQL = f"""
+WITH t AS (SELECT arrived_at, unnest({_TOKENS_SQL.format(line='line')}) AS word FROM word_files),
+w AS (SELECT to_timestamp(CAST(floor(epoch(arrived_at) / 5) AS BIGINT) * 5 - 5 * k) AS window_start, word
+      FROM t, (VALUES (0), (1)) AS v(k))
+SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, word, count(*) AS count
+FROM w GROUP BY window_start, word
+"""
+
+WINDOWED_RUNNING_TOTALS_SQL = f"""
+WITH t AS (SELECT CAST(floor(epoch_us(arrived_at) / 2000000) AS BIGINT) AS tick,
+                  unnest({_TOKENS_SQL.format(line='line')}) AS word FROM word_files),
+last AS (SELECT CAST(floor(max(epoch_us(arrived_at)) / 2000000) AS BIGINT) AS last_tick FROM word_files)
+SELECT to_timestamp((last.last_tick + 1) * 2) AS window_end, word,
+       CAST(sum(least(5, last.last_tick - tick + 1)) AS BIGINT) AS total
+FROM t, last GROUP BY last.last_tick, word HAVING sum(least(5, last.last_tick - tick + 1)) > 0
+"""
