@@ -126,63 +126,102 @@ _WRITES = ("SET", "SETNX", "SETEX", "APPEND", "DEL", "EXPIRE", "HSET")
 _RESETS = ("SET", "SETEX", "DEL")
 
 
-def _fold_key(rows: pd.DataFrame, setex_replaces: bool, final_us: int) -> pd.DataFrame:
-    """Apply one key's commands in ``seq`` order to its rows.
+class _KeyFold:
+    """Fold one key's table rows and commands, in ``seq`` order, into its final rows.
 
-    ``rows`` holds the key's table rows (src 0) and commands (src 1).  Before
-    every command the key is dropped if its expiry is at or before the
+    Before every command the key is dropped if its expiry is at or before the
     command's time; after the last one, if it is at or before ``final_us``.
+    Only the key's current rows are held, never its command history.
     """
-    rows = rows.sort_values(["src", "seq"], kind="stable")
-    key = rows["kv_key"].iloc[0]
-    state: dict = {}
-    expires = None
-    for r in rows.itertuples(index=False):
-        if r.src == 0:
-            state[None if pd.isna(r.field) else r.field] = (r.value, int(r.seq))
-            if not pd.isna(r.expires_us):
-                expires = int(r.expires_us)
-            continue
-        now = int(r.issued_us)
-        if state and expires is not None and expires <= now:
-            state, expires = {}, None
-        cmd, seq = r.command, int(r.seq)
-        value = None if pd.isna(r.value) else r.value
-        ttl_us = None if pd.isna(r.ttl_seconds) else int(r.ttl_seconds) * 1_000_000
+
+    def __init__(self, key: str, setex_replaces: bool):
+        self.key = key
+        self.setex_replaces = setex_replaces
+        self.state: dict = {}
+        self.expires = None
+
+    def entry(self, field, value, seq, expires_us) -> None:
+        self.state[field] = (value, seq)
+        if expires_us is not None:
+            self.expires = expires_us
+
+    def command(self, cmd, field, value, seq, ttl_seconds, now) -> None:
+        state = self.state
+        if state and self.expires is not None and self.expires <= now:
+            state.clear()
+            self.expires = None
         plain = None in state
-        if cmd == "SET":
-            state, expires = {None: (value, seq)}, None
-        elif cmd == "SETNX":
-            if not state:
-                state, expires = {None: (value, seq)}, None
+        if cmd == "SET" or (cmd == "SETNX" and not state):
+            state.clear()
+            state[None] = (value, seq)
+            self.expires = None
         elif cmd == "SETEX":
-            if setex_replaces or not state:
-                state = {}
+            if self.setex_replaces or not state:
+                state.clear()
             state[None] = (value, seq)
-            expires = now + ttl_us if ttl_us is not None else None
+            self.expires = now + ttl_seconds * 1_000_000 if ttl_seconds is not None else None
         elif cmd == "APPEND":
             if not state:
-                state, expires = {None: ((value or ""), seq)}, None
+                state[None] = (value or "", seq)
+                self.expires = None
             elif plain:
                 state[None] = ((state[None][0] or "") + (value or ""), seq)
         elif cmd == "DEL":
-            state, expires = {}, None
+            state.clear()
+            self.expires = None
         elif cmd == "EXPIRE":
-            if state and ttl_us is not None:
-                expires = now + ttl_us
+            if state and ttl_seconds is not None:
+                self.expires = now + ttl_seconds * 1_000_000
         elif cmd == "HSET":
             if not state:
-                expires = None
+                self.expires = None
             if not plain:
-                state[None if pd.isna(r.field) else r.field] = (value, seq)
-    if expires is not None and expires <= final_us:
-        state = {}
-    return pd.DataFrame(
-        [(key, f, v, s, expires) for f, (v, s) in state.items()],
-        columns=["kv_key", "field", "value", "seq", "expires_us"]).astype({"expires_us": "Int64"})
+                state[field] = (value, seq)
+
+    def rows(self, final_us: int) -> list[tuple]:
+        if self.expires is not None and self.expires <= final_us:
+            return []
+        return [(self.key, f, v, s, self.expires) for f, (v, s) in self.state.items()]
+
+
+def _none(v):
+    return None if v is None or v != v else v
+
+
+def _fold_partition(batches, setex_replaces: bool, final_us: int):
+    """Stream through rows sorted by (kv_key, src, seq), one key's state at a time."""
+    current: _KeyFold | None = None
+    out: list[tuple] = []
+    columns = ["kv_key", "field", "value", "seq", "expires_us"]
+    for pdf in batches:
+        for key, src, seq, command, field, value, ttl, issued, expires in zip(
+                pdf["kv_key"], pdf["src"], pdf["seq"], pdf["command"], pdf["field"], pdf["value"],
+                pdf["ttl_seconds"], pdf["issued_us"], pdf["expires_us"]):
+            if current is None or key != current.key:
+                if current is not None:
+                    out.extend(current.rows(final_us))
+                current = _KeyFold(key, setex_replaces)
+            field, value = _none(field), _none(value)
+            if src == 0:
+                expires = _none(expires)
+                current.entry(field, value, int(seq), None if expires is None else int(expires))
+            else:
+                ttl = _none(ttl)
+                current.command(command, field, value, int(seq), None if ttl is None else int(ttl), int(issued))
+        if len(out) >= 10_000:
+            yield pd.DataFrame(out, columns=columns).astype({"expires_us": "Int64"})
+            out = []
+    if current is not None:
+        out.extend(current.rows(final_us))
+    yield pd.DataFrame(out, columns=columns).astype({"expires_us": "Int64"})
 
 
 def _fold(entries: DataFrame, commands: DataFrame, setex_replaces: bool, final_us: int) -> DataFrame:
+    """Replay commands per key: shuffle by key, sort, and fold each partition in one pass.
+
+    The sort is Spark's external sort, and the fold keeps one key's current
+    rows at a time, so memory never depends on how many commands a key has.
+    """
     table = entries.select(
         "kv_key", F.lit(0).alias("src"), "seq", F.lit(None).cast("string").alias("command"),
         "field", "value", F.lit(None).cast("long").alias("ttl_seconds"),
@@ -191,8 +230,9 @@ def _fold(entries: DataFrame, commands: DataFrame, setex_replaces: bool, final_u
         "kv_key", F.lit(1).alias("src"), "seq", F.upper("command").alias("command"),
         "field", "value", "ttl_seconds", F.unix_micros("issued_at").alias("issued_us"),
         F.lit(None).cast("long").alias("expires_us"))
-    folded = (table.unionByName(cmds).groupBy("kv_key")
-              .applyInPandas(lambda pdf: _fold_key(pdf, setex_replaces, final_us), _FOLD_SCHEMA))
+    ordered = (table.unionByName(cmds).repartition("kv_key")
+               .sortWithinPartitions("kv_key", "src", "seq"))
+    folded = ordered.mapInPandas(lambda it: _fold_partition(it, setex_replaces, final_us), _FOLD_SCHEMA)
     return folded.select("kv_key", "field", "value", "seq",
                          F.timestamp_micros("expires_us").alias("expires_at"))
 
