@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rillet.functions.ipv4 import ipv4_to_number, number_to_dotted
 from rillet.functions.jsonlog import parse_clientip
 from rillet.functions.barrier import once
-from rillet.operators.ranges import (UNKNOWN_AREA, RangeIndex, area_label, load_rules,
+from rillet.operators.ranges import (DEFAULT_BROADCAST_ROWS, UNKNOWN_AREA, RangeIndex, area_label, load_rules,
                                      require_valid, validate_rules)
 from rillet.operators.ranking import top_n
 from rillet.session import new_run_dir
@@ -58,8 +58,13 @@ def _accepted(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("reason")
 
 
+# Session setting that overrides how many bucketed rule rows may be broadcast.
+BROADCAST_ROWS_CONF = "rillet.range.broadcastRows"
+
+
 def _index(spark: SparkSession, folder: str) -> RangeIndex:
-    return RangeIndex(require_valid(_rule_lines(spark, folder)))
+    limit = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+    return RangeIndex(require_valid(_rule_lines(spark, folder)), broadcast_rows=limit)
 
 
 def load_ip_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,10 +102,22 @@ def geolocate_hits(spark: SparkSession, folder: str) -> DataFrame:
         "matched")
 
 
+def _area_rows(index: RangeIndex, accepted: DataFrame) -> DataFrame:
+    """``area, ip_num, hits`` rows ready to aggregate per area.
+
+    With a broadcast rule side every hit is labelled map-side and aggregated
+    straight by area (one small shuffle of partial counts).  Otherwise hits
+    are first counted per address and only distinct addresses are joined.
+    """
+    area = area_label(F.col("province"), F.col("city"), F.col("matched")).alias("area")
+    if index.broadcast:
+        return index.lookup(accepted.select("ip_num")).select(area, "ip_num", F.lit(1).alias("hits"))
+    return index.label_counts(accepted.select("ip_num")).select(area, "ip_num", "hits")
+
+
 def count_areas(index: RangeIndex, accepted: DataFrame) -> DataFrame:
     """``area, num`` over accepted hits; the unknown area included."""
-    labelled = index.label_counts(accepted.select("ip_num"))
-    return (labelled.groupBy(area_label(F.col("province"), F.col("city"), F.col("matched")).alias("area"))
+    return (_area_rows(index, accepted).groupBy("area")
             .agg(F.sum("hits").cast("bigint").alias("num")))
 
 
@@ -148,9 +165,8 @@ def approx_distinct_clients_per_area(spark: SparkSession, folder: str) -> DataFr
     Each task keeps one bounded sketch per area, so an area that receives a
     third of all traffic costs no more memory than a small one.
     """
-    labelled = _index(spark, folder).label_counts(_accepted(spark, folder))
-    area = area_label(F.col("province"), F.col("city"), F.col("matched"))
-    return (labelled.groupBy(area.alias("area"))
+    rows = _area_rows(_index(spark, folder), _accepted(spark, folder))
+    return (rows.groupBy("area")
             .agg(F.theta_sketch_estimate(F.theta_sketch_agg("ip_num", CLIENT_SKETCH_LG_K))
                   .cast("double").alias("clients"),
                  F.sum("hits").cast("bigint").alias("hits")))

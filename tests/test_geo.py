@@ -158,3 +158,19 @@ def test_area_job_replaces_and_append_doubles(spark):
     twice = collections.Counter((r.area, r.num) for r in appended)
     assert twice == collections.Counter({kv: 2 for kv in counts.items()})
     assert len({r.id for r in appended}) == len(appended)
+
+
+def test_area_counts_same_without_broadcast(spark):
+    folder = table_folder("sf0.01")
+    broadcast = {r.area: r.num for r in geo.area_counts(spark, folder).collect()}
+    spark.conf.set(geo.BROADCAST_ROWS_CONF, "0")
+    try:
+        shuffled_df = geo.area_counts(spark, folder)
+        plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
+        shuffled = {r.area: r.num for r in shuffled_df.collect()}
+        clients = {r.area: r.clients for r in geo.approx_distinct_clients_per_area(spark, folder).collect()}
+    finally:
+        spark.conf.unset(geo.BROADCAST_ROWS_CONF)
+    assert "NestedLoop" not in plan
+    assert shuffled == broadcast
+    assert set(clients) == set(broadcast)
