@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_n(df: DataFrame, n: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """The first ``n`` rows in ``order`` with their 1-based position.
+def top_n(df: DataFrame, n: int, order: list[Column], rank_col: str = "rank", start: int = 0) -> DataFrame:
+    """``n`` rows in ``order`` after skipping ``start``, with their 1-based position.
 
     ``orderBy().limit()`` plans as TakeOrderedAndProject: every task keeps its
     own top ``n`` and only those reach the final merge, so nothing is sorted
     in full.  The rank is then numbered over at most ``n`` rows.
     """
-    best = df.orderBy(*order).limit(n)
-    return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    best = df.orderBy(*order).limit(start + n)
+    ranked = best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.where(F.col(rank_col) > start) if start else ranked

@@ -129,9 +129,10 @@ def area_counts_known(spark: SparkSession, folder: str) -> DataFrame:
     return area_counts(spark, folder).where(F.col("area") != F.lit(UNKNOWN_AREA))
 
 
-def top_known_areas(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+def top_known_areas(spark: SparkSession, folder: str, n: int = 10, start: int = 0) -> DataFrame:
+    """Known areas by hits, ``n`` of them after the first ``start`` (ranks continue)."""
     known = area_counts_known(spark, folder)
-    return top_n(known, n, [F.col("num").desc(), F.col("area").asc()]).select("rank", "area", "num")
+    return top_n(known, n, [F.col("num").desc(), F.col("area").asc()], start=start).select("rank", "area", "num")
 
 
 def geolocate_distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ AREA_SCHEMA = "area STRING, num BIGINT"
 
 
 def running_area_hits(log_stream: DataFrame, index: RangeIndex, out_path: str, quarantine_path: str,
-                      checkpoint: str, hooks: BatchHooks | None = None) -> None:
+                      checkpoint: str, hooks: BatchHooks | None = None,
+                      processing_time: str | None = None):
     """Parse, quarantine, geolocate and count hits per area as log lines arrive.
 
     Two queries share the source: one appends rejected lines (with their
@@ -32,8 +33,9 @@ def running_area_hits(log_stream: DataFrame, index: RangeIndex, out_path: str, q
     counts = (totals.writeStream.outputMode("update")
               .foreachBatch(batch_writer(out_path, hooks))
               .option("checkpointLocation", f"{checkpoint}/totals"))
-    run_to_end(rejects)
-    run_to_end(counts)
+    if processing_time:
+        return run_to_end(rejects, processing_time), run_to_end(counts, processing_time)
+    return run_to_end(rejects), run_to_end(counts)
 
 
 def running_area_result(spark: SparkSession, out_path: str) -> DataFrame:

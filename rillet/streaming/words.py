@@ -25,7 +25,8 @@ def _words(stream: DataFrame, text: Column, *keep: Column) -> DataFrame:
 
 
 def per_batch_counts(stream: DataFrame, text: Column, batch_time: Column, out_path: str,
-                     checkpoint: str, show_rows: int = 10, hooks: BatchHooks | None = None) -> None:
+                     checkpoint: str, show_rows: int = 10, hooks: BatchHooks | None = None,
+                     processing_time: str | None = None):
     """Word counts of each batch on its own, with no state carried between batches.
 
     ``batch_time`` names the batch a row belongs to (the arrival tick).  Each
@@ -44,7 +45,8 @@ def per_batch_counts(stream: DataFrame, text: Column, batch_time: Column, out_pa
         if show_rows:
             spark.read.parquet(batch_path(out_path, batch_id)).show(show_rows, truncate=False)
 
-    run_to_end(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
+    return run_to_end(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint),
+                      processing_time)
 
 
 def per_batch_result(spark: SparkSession, out_path: str) -> DataFrame:
@@ -53,12 +55,12 @@ def per_batch_result(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def running_counts(stream: DataFrame, text: Column, out_path: str, checkpoint: str,
-                   hooks: BatchHooks | None = None) -> None:
+                   hooks: BatchHooks | None = None, processing_time: str | None = None):
     """Running total per word in checkpointed state; each batch emits the totals it changed."""
     totals = _words(stream, text).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    run_to_end(totals.writeStream.outputMode("update")
-               .foreachBatch(batch_writer(out_path, hooks))
-               .option("checkpointLocation", checkpoint))
+    return run_to_end(totals.writeStream.outputMode("update")
+                      .foreachBatch(batch_writer(out_path, hooks))
+                      .option("checkpointLocation", checkpoint), processing_time)
 
 
 def running_result(spark: SparkSession, out_path: str) -> DataFrame:
@@ -67,7 +69,8 @@ def running_result(spark: SparkSession, out_path: str) -> DataFrame:
 
 def sliding_counts(stream: DataFrame, text: Column, time_col: str, out_path: str, checkpoint: str,
                    window: str = "10 seconds", slide: str = "5 seconds",
-                   watermark: str | None = None, hooks: BatchHooks | None = None) -> None:
+                   watermark: str | None = None, hooks: BatchHooks | None = None,
+                   processing_time: str | None = None):
     """Word counts in sliding event-time windows.
 
     Without ``watermark`` every window stays open, so rows arriving hours late
@@ -85,9 +88,9 @@ def sliding_counts(stream: DataFrame, text: Column, time_col: str, out_path: str
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "word", "count"))
     mode = "append" if watermark else "update"
-    run_to_end(counts.writeStream.outputMode(mode)
-               .foreachBatch(batch_writer(out_path, hooks))
-               .option("checkpointLocation", checkpoint))
+    return run_to_end(counts.writeStream.outputMode(mode)
+                      .foreachBatch(batch_writer(out_path, hooks))
+                      .option("checkpointLocation", checkpoint), processing_time)
 
 
 def sliding_result(spark: SparkSession, out_path: str) -> DataFrame:

@@ -64,6 +64,7 @@ def test_shuffle_join_path_matches_broadcast_path(spark):
 
 
 def test_validation_reasons(spark):
+    # Rule lines made up for the test, most of them invalid on purpose.
     lines = [
         "x|x|10|20|x|x|A|a",        # 1 overlaps 2
         "x|x|20|30|x|x|B|b",        # 2
