@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.barrier import once
+
 _SCHEMA = "clientip STRING, _corrupt_record STRING"
 
 # Lenient only where the log writers are: unquoted field names.  Everything
@@ -38,3 +40,17 @@ def parse_clientip(line: Column | str) -> Column:
                  & parsed["_corrupt_record"].isNull())
     return F.struct(is_object.alias("is_object"),
                     F.when(is_object, parsed["clientip"]).alias("clientip"))
+
+
+def with_clientip(df: DataFrame, line: str = "line") -> DataFrame:
+    """``df`` plus ``is_object`` and ``clientip`` columns judged as in ``parse_clientip``.
+
+    The JSON parse sits alone behind a one-row generator, so it runs once per
+    line however many later columns and filters use its result.  (A parsed
+    struct is null only for blank input, which the shape check rejects.)
+    """
+    parsed = df.select("*", once(F.from_json(F.col(line), _SCHEMA, _OPTIONS)).alias("_j_clientip", "_j_corrupt"))
+    shaped = F.col(line).rlike("^" + _JSON_SPACE + "\\{.*\\}" + _JSON_SPACE + "\\z")
+    is_object = F.coalesce(shaped, F.lit(False)) & F.col("_j_corrupt").isNull()
+    return parsed.select(*[F.col(c) for c in df.columns], is_object.alias("is_object"),
+                         F.when(is_object, F.col("_j_clientip")).alias("clientip"))

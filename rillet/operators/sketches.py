@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_estimate(col: Column, relative_sd: float = 0.005) -> Column:
-    """HyperLogLog++ distinct count; 0.005 relative standard deviation by default."""
-    return F.approx_count_distinct(col, relative_sd)
+def distinct_estimate(col: Column, lg_nominal_entries: int = 16) -> Column:
+    """Theta-sketch distinct count.
+
+    Exact up to 2^lg_nominal_entries distinct values; beyond that the relative
+    standard error is about 1 / sqrt(2^lg_nominal_entries) (0.4% at 16).
+    """
+    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_nominal_entries))
 
 
 def frequent_items(df: DataFrame, item: str, min_share: float, report_share: float,

@@ -13,9 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.ipv4 import ipv4_to_number, number_to_dotted
-from rillet.functions.jsonlog import parse_clientip
-from rillet.functions.barrier import once
+from rillet.functions.ipv4 import number_to_dotted, with_ip_number
+from rillet.functions.jsonlog import with_clientip
 from rillet.operators.ranges import (DEFAULT_BROADCAST_ROWS, UNKNOWN_AREA, RangeIndex, area_label, load_rules,
                                      require_valid, validate_rules)
 from rillet.operators.ranking import top_n
@@ -33,14 +32,11 @@ def parse_log_lines(log: DataFrame) -> DataFrame:
 
     Reasons: ``bad_json`` (not one JSON object), ``no_clientip`` (missing or
     null), ``bad_address`` (not a dotted IPv4 address); null when accepted.
-
-    ``once`` wraps the parsed struct in a one-row generator so that Catalyst
-    evaluates the JSON parse and the address conversion once per line instead
-    of inlining them into every column and filter that uses them.
+    The JSON parse and the address split each run once per line (see
+    ``with_clientip`` and ``with_ip_number``).
     """
-    j = log.select("log_file", "line_no", once(parse_clientip("line")))
-    ip = j.select("log_file", "line_no", "is_object", "clientip",
-                  once(F.struct(ipv4_to_number("clientip").alias("ip"))))
+    j = with_clientip(log.select("log_file", "line_no", "line"), "line").drop("line")
+    ip = with_ip_number(j, "clientip", "ip")
     reason = (F.when(~F.col("is_object"), F.lit("bad_json"))
               .when(F.col("clientip").isNull(), F.lit("no_clientip"))
               .when(F.col("ip").isNull(), F.lit("bad_address")))
@@ -87,9 +83,9 @@ def access_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def ip_to_number(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct client address text of the log with its number and validity."""
-    texts = (read_table(spark, folder, "access_log").select(once(parse_clientip("line")))
+    texts = (with_clientip(read_table(spark, folder, "access_log").select("line"), "line")
              .where(F.col("clientip").isNotNull()).select("clientip").distinct())
-    ip = texts.select("clientip", once(F.struct(ipv4_to_number("clientip").alias("ip_num"))))
+    ip = with_ip_number(texts, "clientip", "ip_num")
     return ip.select("clientip", "ip_num", F.col("ip_num").isNotNull().alias("valid"))
 
 
