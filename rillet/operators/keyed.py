@@ -74,19 +74,30 @@ def _ordered_concat(pairs: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(pairs), lambda x: x["v"]), "")
 
 
+def _concat_in_order(appends: DataFrame) -> DataFrame:
+    """``kv_key, appended, last_seq``: each key's ``value``s concatenated in ``seq`` order.
+
+    Values are first concatenated per key and chunk of 2^20 sequence numbers,
+    then the chunks per key, so no single group collects every append of a
+    hot key at once.
+    """
+    apps = appends.select("kv_key", "seq", F.coalesce("value", F.lit("")).alias("value"))
+    pieces = (apps.groupBy("kv_key", F.shiftright("seq", APPEND_CHUNK_SHIFT).alias("chunk"))
+              .agg(_ordered_concat(F.collect_list(F.struct(F.col("seq").alias("k"), F.col("value").alias("v"))))
+                   .alias("piece"), F.max("seq").alias("last_seq")))
+    return (pieces.groupBy("kv_key")
+            .agg(_ordered_concat(F.collect_list(F.struct(F.col("chunk").alias("k"), F.col("piece").alias("v"))))
+                 .alias("appended"), F.max("last_seq").alias("last_seq")))
+
+
 def append(entries: DataFrame, commands: DataFrame) -> DataFrame:
     """APPEND in bulk, in ``seq`` order; absent keys start from the empty string.
 
     Hash keys are left alone.  Appends are concatenated per key and chunk of
     sequence numbers first and the chunks per key afterwards.
     """
-    apps = commands_named(commands, "APPEND").select("kv_key", "seq", F.coalesce("value", F.lit("")).alias("value"))
-    pieces = (apps.groupBy("kv_key", F.shiftright("seq", APPEND_CHUNK_SHIFT).alias("chunk"))
-              .agg(_ordered_concat(F.collect_list(F.struct(F.col("seq").alias("k"), F.col("value").alias("v"))))
-                   .alias("piece"), F.max("seq").alias("last_seq")))
-    appended = (pieces.groupBy("kv_key")
-                .agg(_ordered_concat(F.collect_list(F.struct(F.col("chunk").alias("k"), F.col("piece").alias("v"))))
-                     .alias("appended"), F.max("last_seq").alias("last_seq")))
+    apps = commands_named(commands, "APPEND").select("kv_key", "seq", "value")
+    appended = _concat_in_order(apps)
     plain = entries.where(F.col("field").isNull()).select("kv_key", F.col("value").alias("old"))
     hash_only = (entries.groupBy("kv_key")
                  .agg(F.bool_and(F.col("field").isNotNull()).alias("hash_only"))
@@ -230,23 +241,85 @@ def _fold(entries: DataFrame, commands: DataFrame, setex_replaces: bool, final_u
         "kv_key", F.lit(1).alias("src"), "seq", F.upper("command").alias("command"),
         "field", "value", "ttl_seconds", F.unix_micros("issued_at").alias("issued_us"),
         F.lit(None).cast("long").alias("expires_us"))
-    ordered = (table.unionByName(cmds).repartition("kv_key")
+    # Partition on a hash of the key rather than the key itself: when both
+    # inputs already arrive hash-partitioned by kv_key, the planner may treat
+    # their union as partitioned too and drop a plain repartition("kv_key"),
+    # although the union's partitions need not line up.  A derived key always
+    # gets its own exchange, which puts all rows of a key in one partition.
+    ordered = (table.unionByName(cmds).repartition(F.xxhash64("kv_key"))
                .sortWithinPartitions("kv_key", "src", "seq"))
     folded = ordered.mapInPandas(lambda it: _fold_partition(it, setex_replaces, final_us), _FOLD_SCHEMA)
     return folded.select("kv_key", "field", "value", "seq",
                          F.timestamp_micros("expires_us").alias("expires_at"))
 
 
-def replay(entries: DataFrame, commands: DataFrame) -> DataFrame:
+def _expiry_free(entries: DataFrame, live: DataFrame) -> DataFrame:
+    """Final rows of keys whose remaining commands can never meet an expiry.
+
+    ``live`` holds, per key, the commands from its last SET/SETEX/DEL on (or
+    all of them when there is none), with ``reset_seq``.  Without SETEX or
+    EXPIRE among them (nor an HSET without a field, which would put a plain
+    row into a hash), and with no expiry on the starting rows, no key can
+    expire, and the sequential rules reduce to aggregates:
+
+    * the starting state is the reset (SET: a plain row; DEL: nothing) or,
+      without a reset, the table rows;
+    * an absent key is created by its first command: SETNX or APPEND make it
+      plain, HSET makes it a hash; other SETNX are then no-ops;
+    * a plain key's value is its base value followed by all APPEND values in
+      ``seq`` order; a hash key takes the latest HSET per field.
+
+    These are partial aggregations, so a key that receives a third of all
+    commands is combined map-side like any other.
+    """
+    start_cmd = live.where(F.col("seq") == F.col("reset_seq"))
+    rest = live.where(F.col("reset_seq").isNull() | (F.col("seq") > F.col("reset_seq")))
+    plain_start = (start_cmd.where(F.col("command") == "SET").select("kv_key", "value", "seq")
+                   .unionByName(entries.join(live.where(F.col("reset_seq").isNull()).select("kv_key").distinct(),
+                                             "kv_key", "left_semi")
+                                .where(F.col("field").isNull()).select("kv_key", "value", "seq")))
+    hash_start = (entries.join(live.where(F.col("reset_seq").isNull()).select("kv_key").distinct(),
+                               "kv_key", "left_semi").where(F.col("field").isNotNull())
+                  .select("kv_key", "field", "value", "seq"))
+    started = (plain_start.select("kv_key", F.lit("plain").alias("kind"), F.col("value").alias("base"),
+                                  F.col("seq").alias("base_seq"))
+               .unionByName(hash_start.select("kv_key").distinct().select(
+                   "kv_key", F.lit("hash").alias("kind"), F.lit(None).cast("string").alias("base"),
+                   F.lit(None).cast("long").alias("base_seq"))))
+    creators = (rest.groupBy("kv_key").agg(F.min_by(F.struct("command", "value", "seq"), "seq").alias("c"))
+                .join(started.select("kv_key"), "kv_key", "left_anti")
+                .select("kv_key",
+                        F.when(F.col("c.command") == "HSET", F.lit("hash")).otherwise(F.lit("plain")).alias("kind"),
+                        F.when(F.col("c.command") == "SETNX", F.col("c.value"))
+                         .when(F.col("c.command") == "APPEND", F.lit("")).alias("base"),
+                        F.when(F.col("c.command").isin("SETNX", "APPEND"), F.col("c.seq")).alias("base_seq")))
+    kinds = started.unionByName(creators)
+    appends = rest.where(F.col("command") == "APPEND").select("kv_key", "seq", "value")
+    appended = _concat_in_order(appends)
+    plain = (kinds.where(F.col("kind") == "plain").join(appended, "kv_key", "left")
+             .select("kv_key", F.lit(None).cast("string").alias("field"),
+                     F.when(F.col("appended").isNull(), F.col("base"))
+                      .otherwise(F.concat(F.coalesce("base", F.lit("")), F.col("appended"))).alias("value"),
+                     F.greatest("base_seq", "last_seq").alias("seq")))
+    hsets = rest.where(F.col("command") == "HSET").select("kv_key", "field", "value", "seq")
+    hashes = (hash_start.unionByName(hsets).join(kinds.where(F.col("kind") == "hash").select("kv_key"),
+                                                 "kv_key", "left_semi")
+              .groupBy("kv_key", "field").agg(F.max_by(F.struct("value", "seq"), "seq").alias("w"))
+              .select("kv_key", "field", "w.value", "w.seq"))
+    return plain.unionByName(hashes).withColumn("expires_at", F.lit(None).cast("timestamp"))
+
+
+def replay(entries: DataFrame, commands: DataFrame, aggregate_expiry_free: bool = True) -> DataFrame:
     """Apply the whole command log in ``seq`` order and return the final table.
 
     SET, SETEX and DEL replace a key's whole state, so for every key only its
     last such command and what follows it matter: older commands and the key's
-    original rows are pruned with one aggregate and a join before the
-    per-key fold.  Reads change nothing and are dropped up front.  Expiry is
-    checked against each command's own ``issued_at`` and finally against the
-    last command's, which equals the stated rule when ``issued_at`` rises with
-    ``seq``.
+    original rows are pruned with one aggregate and a join.  Reads change
+    nothing and are dropped up front.  Keys whose remaining commands cannot
+    meet an expiry are finished with aggregates (``_expiry_free``); the rest
+    go through the per-key fold.  Expiry is checked against each command's own
+    ``issued_at`` and finally against the last command's, which equals the
+    stated rule when ``issued_at`` rises with ``seq``.
     """
     writes = commands.withColumn("command", F.upper("command")).where(F.col("command").isin(*_WRITES))
     last = commands.agg(F.max_by(F.unix_micros("issued_at"), "seq")).first()[0]
@@ -254,13 +327,27 @@ def replay(entries: DataFrame, commands: DataFrame) -> DataFrame:
         return entries.select(*TABLE_COLUMNS, "expires_at")
     resets = (writes.where(F.col("command").isin(*_RESETS))
               .groupBy("kv_key").agg(F.max("seq").alias("reset_seq")))
-    live_writes = (writes.join(resets, "kv_key", "left")
-                   .where(F.col("reset_seq").isNull() | (F.col("seq") >= F.col("reset_seq")))
-                   .drop("reset_seq"))
+    live = (writes.join(resets, "kv_key", "left")
+            .where(F.col("reset_seq").isNull() | (F.col("seq") >= F.col("reset_seq"))))
     touched = writes.select("kv_key").distinct()
-    live_entries = entries.join(resets, "kv_key", "left_anti").join(touched, "kv_key", "left_semi")
-    folded = _fold(live_entries, live_writes, setex_replaces=True, final_us=int(last))
-    return _untouched(entries, touched, F.timestamp_micros(F.lit(int(last)))).unionByName(folded)
+    final = F.timestamp_micros(F.lit(int(last)))
+    if aggregate_expiry_free:
+        flags = (live.groupBy("kv_key")
+                 .agg(F.bool_or(F.col("command").isin("SETEX", "EXPIRE")
+                                | ((F.col("command") == "HSET") & F.col("field").isNull())).alias("sets_expiry"),
+                      F.max("reset_seq").alias("reset_seq"))
+                 .join(entries.groupBy("kv_key").agg(F.max("expires_at").alias("x")), "kv_key", "left"))
+        free = flags.where(~F.col("sets_expiry") & (F.col("reset_seq").isNotNull() | F.col("x").isNull())).select("kv_key")
+        simple = _expiry_free(entries.join(free, "kv_key", "left_semi"), live.join(free, "kv_key", "left_semi"))
+        live = live.join(free, "kv_key", "left_anti")
+        folded_keys = touched.join(free, "kv_key", "left_anti")
+    else:
+        simple = None
+        folded_keys = touched
+    live_entries = entries.join(resets, "kv_key", "left_anti").join(folded_keys, "kv_key", "left_semi")
+    folded = _fold(live_entries, live.drop("reset_seq"), setex_replaces=True, final_us=int(last))
+    result = _untouched(entries, touched, final).unionByName(folded)
+    return result.unionByName(simple) if simple is not None else result
 
 
 def _untouched(entries: DataFrame, touched: DataFrame, final: Column) -> DataFrame:

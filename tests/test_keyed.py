@@ -145,3 +145,32 @@ def test_replay_and_expire_match_literal_replay(spark, scale):
     chosen = [c for c in cmds if c[1].upper() in ("SETEX", "EXPIRE") and c[6] <= as_of]
     expected = {r for r in _literal_replay(entries, chosen, False, as_of)}
     assert rows(keyed_jobs.keyed_expire(spark, folder)) == normed(expected)
+
+
+def test_aggregate_path_equals_fold_on_hot_keys(spark):
+    # A made-up command log: one hash key and one counter take most commands,
+    # with resets, creations by SETNX/APPEND/HSET and kind mismatches mixed in.
+    entries = table(spark, ("h", "f0", "x", 1, None), ("c", None, "0", 2, None),
+                    ("e", None, "old", 3, T0 + dt.timedelta(seconds=50)), ("p", None, "1", 4, None))
+    rows = []
+    seq = 10
+    for i in range(300):
+        rows.append(cmd(seq, "HSET", "h", f"f{i % 7}", f"v{i}")); seq += 1
+        rows.append(cmd(seq, "append", "c", value=str(i % 10))); seq += 1
+    rows += [cmd(seq, "APPEND", "h", value="no"), cmd(seq + 1, "HSET", "c", "f", "no"),
+             cmd(seq + 2, "DEL", "p"), cmd(seq + 3, "SETNX", "p", value="n1"), cmd(seq + 4, "APPEND", "p", value="+"),
+             cmd(seq + 5, "SETNX", "p", value="n2"), cmd(seq + 6, "APPEND", "n", value="a"),
+             cmd(seq + 7, "HSET", "m", "k", "1"), cmd(seq + 8, "SET", "s", value="S"), cmd(seq + 9, "APPEND", "s", value="!"),
+             cmd(seq + 10, "APPEND", "e", value="?"), cmd(seq + 11, "GET", "h")]
+    cmds = commands(spark, *rows)
+
+    def rows_of(df):
+        return {tuple(norm(x) for x in r) for r in df.collect()}
+
+    fast = rows_of(keyed.replay(entries, cmds))
+    slow = rows_of(keyed.replay(entries, cmds, aggregate_expiry_free=False))
+    assert fast == slow
+    values = {(k, f): v for k, f, v, _, _ in fast}
+    assert values[("c", None)] == "0" + "".join(str(i % 10) for i in range(300))
+    assert values[("p", None)] == "n1+" and values[("n", None)] == "a" and values[("s", None)] == "S!"
+    assert values[("e", None)] == "?"  # expired before the APPEND, so re-created
