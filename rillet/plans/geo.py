@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.ipv4 import number_to_dotted, with_ip_number
@@ -236,3 +236,27 @@ def area_sum_append(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         out = run_area_job(spark, folder, table, "append", table_path=f"{run_dir}/area_sum")
     return out
+
+
+def _server() -> Column:
+    """The server part of a log file path (``web001/access-...log`` gives ``web001``)."""
+    return F.substring_index(F.col("log_file"), "/", 1)
+
+
+def area_hits_by_server(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted hits per web server and area, to see how each server's traffic spreads.
+
+    Servers come from the folder part of the log file path.  The lookup runs
+    map-side when the rules are broadcast; counts are partial aggregates.
+    """
+    accepted = _accepted(spark, folder).select(_server().alias("server"), "ip_num")
+    index = _index(spark, folder)
+    area = area_label(F.col("province"), F.col("city"), F.col("matched"))
+    return (index.lookup(accepted).groupBy("server", area.alias("area"))
+            .agg(F.count(F.lit(1)).alias("hits")))
+
+
+def rejects_by_server(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected log lines per web server and reason, to find the writers of bad lines."""
+    parsed = parse_access_log(spark, folder).where(F.col("reason").isNotNull())
+    return parsed.groupBy(_server().alias("server"), "reason").agg(F.count(F.lit(1)).alias("lines"))

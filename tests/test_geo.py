@@ -175,3 +175,12 @@ def test_area_counts_same_without_broadcast(spark):
     assert "NestedLoop" not in plan
     assert shuffled == broadcast
     assert set(clients) == set(broadcast)
+
+
+def test_server_reports_match_brute_force(spark, brute_geo):
+    folder, rules, parsed = brute_geo
+    hits = collections.Counter((f.split("/")[0], rules.area(ip)) for f, _, reason, _, ip in parsed if reason is None)
+    got = {(r.server, r.area): r.hits for r in geo.area_hits_by_server(spark, folder).collect()}
+    assert got == dict(hits)
+    rejects = collections.Counter((f.split("/")[0], reason) for f, _, reason, _, _ in parsed if reason)
+    assert {(r.server, r.reason): r.lines for r in geo.rejects_by_server(spark, folder).collect()} == dict(rejects)
