@@ -156,18 +156,22 @@ SELECT arrived_at AS batch_time, word, count(*) AS count FROM t GROUP BY arrived
 """
 
 SLIDING_WORD_COUNTS_SQL = f"""
-WITH t AS (SELECT arrived_at, unnest({_TOKENS_SQL.format(line='line')}) AS word FROM word_files),
-w AS (SELECT to_timestamp(CAST(floor(epoch(arrived_at) / 5) AS BIGINT) * 5 - 5 * k) AS window_start, word
-      FROM t, (VALUES (0), (1)) AS v(k))
-SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, word, count(*) AS count
-FROM w GROUP BY window_start, word
+WITH t AS (SELECT CAST(floor(epoch(arrived_at) / 5) AS BIGINT) * 5 AS slot,
+                  unnest({_TOKENS_SQL.format(line='line')}) AS word FROM word_files),
+w AS (SELECT slot AS start_s, word FROM t UNION ALL SELECT slot - 5 AS start_s, word FROM t)
+SELECT to_timestamp(start_s) AS window_start, to_timestamp(start_s + 10) AS window_end, word, count(*) AS count
+FROM w GROUP BY start_s, word
 """
 
 WINDOWED_RUNNING_TOTALS_SQL = f"""
 WITH t AS (SELECT CAST(floor(epoch_us(arrived_at) / 2000000) AS BIGINT) AS tick,
                   unnest({_TOKENS_SQL.format(line='line')}) AS word FROM word_files),
-last AS (SELECT CAST(floor(max(epoch_us(arrived_at)) / 2000000) AS BIGINT) AS last_tick FROM word_files)
-SELECT to_timestamp((last.last_tick + 1) * 2) AS window_end, word,
-       CAST(sum(least(5, last.last_tick - tick + 1)) AS BIGINT) AS total
-FROM t, last GROUP BY last.last_tick, word HAVING sum(least(5, last.last_tick - tick + 1)) > 0
+weighted AS (
+  SELECT word, least(5, (SELECT CAST(floor(max(epoch_us(arrived_at)) / 2000000) AS BIGINT) FROM word_files)
+                        - tick + 1) AS w
+  FROM t)
+SELECT to_timestamp(((SELECT CAST(floor(max(epoch_us(arrived_at)) / 2000000) AS BIGINT) FROM word_files) + 1) * 2)
+         AS window_end,
+       word, CAST(sum(w) AS BIGINT) AS total
+FROM weighted GROUP BY word HAVING sum(w) > 0
 """

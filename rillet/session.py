@@ -13,6 +13,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Running totals and open windows live off-heap and spill to local disk,
+    # with snapshots in the checkpoint, instead of in executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -26,9 +30,17 @@ def build_session(master: str | None = None, app_name: str = "rillet",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in (conf or {}).items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for key, value in DEFAULT_CONF.items():
+        if spark.conf.get(key, None) is None and key not in (conf or {}):
+            try:
+                spark.conf.set(key, value)
+            except Exception:
+                # Static settings of an already running context stay as they are.
+                pass
+    return spark
 
 
 def scratch_root(spark: SparkSession) -> str:
