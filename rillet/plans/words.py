@@ -92,21 +92,23 @@ def heavy_hitter_words(spark: SparkSession, folder: str, min_share: float = 0.01
     return frequent_items(t, "word", min_share, (min_share + exclude_below) / 2)
 
 
-def windowed_running_totals(spark: SparkSession, folder: str, window_ticks: int = 5) -> DataFrame:
+def window_of_running_totals(lines: DataFrame, time_col: str, line_col: str,
+                             window_ticks: int = 5) -> DataFrame:
     """Sliding sum of running word totals over the last ``window_ticks`` ticks.
 
-    With ``R(w, t)`` the occurrences of ``w`` up to tick ``t`` and ``T`` the
-    last tick, the window total is ``sum_{i<n} R(w, T-i)``.  An occurrence in
-    tick ``t`` is counted once by every ``R(w, T-i)`` with ``T-i >= t``, that is
-    ``min(n, T - t + 1)`` times, so the total is one weighted aggregate: no
-    grid of words by ticks and no per-tick state.
+    Ticks are ``TICK_SECONDS`` long and aligned to the Unix epoch.  With
+    ``R(w, t)`` the occurrences of ``w`` up to tick ``t`` and ``T`` the last
+    tick holding a line, the window total is ``sum_{i<n} R(w, T-i)``.  An
+    occurrence in tick ``t`` is counted once by every ``R(w, T-i)`` with
+    ``T-i >= t``, that is ``min(n, T - t + 1)`` times, so the total is one
+    weighted aggregate: no grid of words by ticks and no per-tick state.
     """
-    lines = read_table(spark, folder, "word_files").select(
-        F.floor(F.unix_micros("arrived_at") / (TICK_SECONDS * 1_000_000)).alias("tick"), "line")
-    last_tick = lines.agg(F.max("tick")).first()[0]
+    ticks = lines.select(
+        F.floor(F.unix_micros(time_col) / (TICK_SECONDS * 1_000_000)).alias("tick"), line_col)
+    last_tick = ticks.agg(F.max("tick")).first()[0]
     if last_tick is None:
-        return spark.createDataFrame([], "window_end TIMESTAMP, word STRING, total BIGINT")
-    per_tick = count_words(lines, "line", "tick")
+        return lines.sparkSession.createDataFrame([], "window_end TIMESTAMP, word STRING, total BIGINT")
+    per_tick = count_words(ticks, line_col, "tick")
     weight = F.least(F.lit(window_ticks), F.lit(last_tick) - F.col("tick") + 1)
     return (per_tick.groupBy("word").agg(F.sum(F.col("count") * weight).cast("bigint").alias("total"))
             .where(F.col("total") > 0)
@@ -114,6 +116,12 @@ def windowed_running_totals(spark: SparkSession, folder: str, window_ticks: int
                     "word", "total"))
 
 
+def windowed_running_totals(spark: SparkSession, folder: str, window_ticks: int = 5) -> DataFrame:
+    """The final 10-second window of running word totals over ``word_files``."""
+    return window_of_running_totals(read_table(spark, folder, "word_files"), "arrived_at", "line",
+                                    window_ticks)
+
+
 def decode_event_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """Agent events with their binary body decoded and trimmed to a text line."""
     from rillet.functions.text import decode_body

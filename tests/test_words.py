@@ -48,3 +48,14 @@ def test_word_count_folder_writes_new_folder(spark):
     assert got["x,1"] == (1, "(x,1,1)")
     with pytest.raises(Exception):
         words.word_count_folder(spark, f"{run}/in", f"{run}/out")
+
+
+def test_window_of_running_totals_on_ticks(spark):
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 1)
+    rows = [(t0, "a b a"), (t0 + dt.timedelta(seconds=2), "b c"), (t0 + dt.timedelta(seconds=5), "a")]
+    df = spark.createDataFrame(rows, "arrived_at timestamp, line string")
+    got = {r.word: r.total for r in words.window_of_running_totals(df, "arrived_at", "line", 2).collect()}
+    assert got == {"a": 5, "b": 4, "c": 2}
+    end = words.window_of_running_totals(df, "arrived_at", "line", 2).first().window_end
+    assert end == t0 + dt.timedelta(seconds=6)
