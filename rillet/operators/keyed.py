@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.operators.ordered import with_previous
+
 TABLE_COLUMNS = ["kv_key", "field", "value", "seq"]
 # APPEND values are concatenated in chunks of 2^20 consecutive sequence numbers
 # first, so no single group collects every append of a hot key at once.
@@ -357,20 +359,75 @@ def _untouched(entries: DataFrame, touched: DataFrame, final: Column) -> DataFra
             .select(*TABLE_COLUMNS, "expires_at"))
 
 
-def expire_as_of(entries: DataFrame, commands: DataFrame, as_of: str) -> DataFrame:
+_NEVER = 2**62  # expiry of a key that never expires, in microseconds
+
+
+def _expire_by_scan(entries: DataFrame, cmds: DataFrame, as_of_ts: Column) -> DataFrame:
+    """SETEX/EXPIRE commands of touched keys applied without a per-key fold.
+
+    With only these two commands, a key is alive before command ``c`` when
+    every check since its last SETEX passed (or, without one, since the
+    start, which needs existing rows): the check at ``c`` compares the
+    expiry set by the previous command, ``issued_at + ttl``, (or the rows'
+    own expiry for the first command) with ``c``'s time.  Each check needs
+    only the previous command (``with_previous``, which splits hot keys), and
+    the chains are boolean aggregates per key.  Hash fields survive only if
+    the key never died; the plain row is the last SETEX's, or the original.
+    """
+    never = F.lit(_NEVER)
+    # An EXPIRE without a lifetime changes nothing; a SETEX without one never expires.
+    t = F.unix_micros("issued_at")
+    c = (cmds.where(~((F.col("command") == "EXPIRE") & F.col("ttl_seconds").isNull()))
+         .select("kv_key", "seq", "command", "value", t.alias("t"),
+                 F.coalesce(t + F.col("ttl_seconds") * 1_000_000, never).alias("exp")))
+    c = with_previous(c, ["kv_key"], "seq", ["exp"])
+    start = entries.groupBy("kv_key").agg(F.max(F.unix_micros("expires_at")).alias("x0"),
+                                          F.lit(True).alias("exists"))
+    checked = (c.join(start, "kv_key", "left")
+               .withColumn("ok", F.when(F.col("prev_exp").isNotNull(), F.col("prev_exp") > F.col("t"))
+                           .otherwise(F.coalesce(F.col("exists"), F.lit(False))
+                                      & (F.col("x0").isNull() | (F.col("x0") > F.col("t"))))))
+    last_setex = (checked.where(F.col("command") == "SETEX").groupBy("kv_key")
+                  .agg(F.max_by(F.struct("value", "seq"), "seq").alias("s")))
+    per_key = (checked.join(last_setex, "kv_key", "left").groupBy("kv_key")
+               .agg(F.bool_and("ok").alias("never_died"),
+                    F.bool_and(F.col("s.seq").isNull() | (F.col("seq") <= F.col("s.seq")) | F.col("ok"))
+                     .alias("alive_since_setex"),
+                    F.first("s", ignorenulls=True).alias("s"),
+                    F.max_by("exp", "seq").alias("x_end")))
+    alive = per_key.where(
+        F.when(F.col("s").isNotNull(), F.col("alive_since_setex")).otherwise(F.col("never_died"))
+        & (F.col("x_end") > F.unix_micros(as_of_ts)))
+    expires = F.when(F.col("x_end") != never, F.timestamp_micros("x_end")).alias("expires_at")
+    plain_new = alive.where(F.col("s").isNotNull()).select(
+        "kv_key", F.lit(None).cast("string").alias("field"), F.col("s.value").alias("value"),
+        F.col("s.seq").alias("seq"), expires)
+    kept = (entries.join(alive.select("kv_key", "never_died", F.col("s.seq").alias("setex_seq"), "x_end"), "kv_key")
+            .where((F.col("field").isNotNull() & F.col("never_died"))
+                   | (F.col("field").isNull() & F.col("setex_seq").isNull()))
+            .select("kv_key", "field", "value", "seq", expires))
+    return kept.unionByName(plain_new)
+
+
+def expire_as_of(entries: DataFrame, commands: DataFrame, as_of: str, method: str = "scan") -> DataFrame:
     """Apply SETEX and EXPIRE issued up to ``as_of`` and keep rows alive at ``as_of``.
 
     SETEX sets the key's plain row and its expiry; EXPIRE sets the expiry of an
     existing key.  Keys whose expiry has passed before a command are dropped
-    first.  Keys without such commands only need the final expiry filter and
-    bypass the fold.
+    first.  Keys without such commands only need the final expiry filter.
+    ``method='scan'`` evaluates the command chains with ordered neighbours and
+    aggregates (hot keys are split); ``method='fold'`` replays each key in
+    order.  Both compare expiry with each command's own ``issued_at``.
     """
     instant = datetime.fromisoformat(as_of).replace(tzinfo=timezone.utc)
     as_of_ts = F.lit(instant)
     cmds = (commands_named(commands, "SETEX", "EXPIRE").where(F.col("issued_at") <= as_of_ts)
             .withColumn("command", F.upper("command")))
     touched = cmds.select("kv_key").distinct()
-    final_us = int(instant.timestamp()) * 1_000_000 + instant.microsecond
-    folded = _fold(entries.join(touched, "kv_key", "left_semi"), cmds, setex_replaces=False,
-                   final_us=final_us)
-    return _untouched(entries, touched, as_of_ts).unionByName(folded)
+    mine = entries.join(touched, "kv_key", "left_semi")
+    if method == "scan":
+        changed = _expire_by_scan(mine, cmds, as_of_ts)
+    else:
+        final_us = int(instant.timestamp()) * 1_000_000 + instant.microsecond
+        changed = _fold(mine, cmds, setex_replaces=False, final_us=final_us)
+    return _untouched(entries, touched, as_of_ts).unionByName(changed)

@@ -145,6 +145,9 @@ def test_replay_and_expire_match_literal_replay(spark, scale):
     chosen = [c for c in cmds if c[1].upper() in ("SETEX", "EXPIRE") and c[6] <= as_of]
     expected = {r for r in _literal_replay(entries, chosen, False, as_of)}
     assert rows(keyed_jobs.keyed_expire(spark, folder)) == normed(expected)
+    e = spark.read.parquet(f"{folder}/kv_entries.parquet")
+    c = spark.read.parquet(f"{folder}/kv_commands.parquet")
+    assert rows(keyed.expire_as_of(e, c, "2026-03-05 00:00:00", method="fold")) == normed(expected)
 
 
 def test_aggregate_path_equals_fold_on_hot_keys(spark):
@@ -174,3 +177,31 @@ def test_aggregate_path_equals_fold_on_hot_keys(spark):
     assert values[("c", None)] == "0" + "".join(str(i % 10) for i in range(300))
     assert values[("p", None)] == "n1+" and values[("n", None)] == "a" and values[("s", None)] == "S!"
     assert values[("e", None)] == "?"  # expired before the APPEND, so re-created
+
+
+def test_expire_scan_on_a_hot_key(spark):
+    # Made-up commands: one key takes thousands of SETEX/EXPIRE commands spread over many
+    # sequence buckets, with lapses in between; a hash key loses its fields once it lapses.
+    entries = table(spark, ("k", None, "0", 1, None), ("h", "f", "x", 2, T0 + dt.timedelta(seconds=100)),
+                    ("h", "g", "y", 3, T0 + dt.timedelta(seconds=100)))
+    rows = []
+    for i in range(3000):
+        seq = 10 + i * 977
+        at = T0 + dt.timedelta(seconds=i)
+        if i % 500 == 499:
+            rows.append(cmd(seq, "EXPIRE", "k", ttl=0, at=at))
+        elif i % 3 == 0:
+            rows.append(cmd(seq, "SETEX", "k", value=f"v{i}", ttl=5, at=at))
+        else:
+            rows.append(cmd(seq, "expire", "k", ttl=4, at=at))
+    rows += [cmd(5, "EXPIRE", "h", ttl=1000, at=T0 + dt.timedelta(seconds=99)),
+             cmd(3_000_000, "SETEX", "h", value="p", ttl=10**6, at=T0 + dt.timedelta(seconds=200))]
+    cmds = commands(spark, *rows)
+    as_of = "2026-03-01 00:50:00"
+
+    def rows_of(df):
+        return {tuple(norm(x) for x in r) for r in df.collect()}
+
+    scan = rows_of(keyed.expire_as_of(entries, cmds, as_of))
+    fold = rows_of(keyed.expire_as_of(entries, cmds, as_of, method="fold"))
+    assert scan == fold
