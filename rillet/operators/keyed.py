@@ -311,15 +311,17 @@ def _expiry_free(entries: DataFrame, live: DataFrame) -> DataFrame:
     return plain.unionByName(hashes).withColumn("expires_at", F.lit(None).cast("timestamp"))
 
 
-def replay(entries: DataFrame, commands: DataFrame, aggregate_expiry_free: bool = True) -> DataFrame:
+def replay(entries: DataFrame, commands: DataFrame, aggregate_expiry_free: bool | None = None) -> DataFrame:
     """Apply the whole command log in ``seq`` order and return the final table.
 
     SET, SETEX and DEL replace a key's whole state, so for every key only its
     last such command and what follows it matter: older commands and the key's
     original rows are pruned with one aggregate and a join.  Reads change
-    nothing and are dropped up front.  Keys whose remaining commands cannot
-    meet an expiry are finished with aggregates (``_expiry_free``); the rest
-    go through the per-key fold.  Expiry is checked against each command's own
+    nothing and are dropped up front.  When some key is hot (or
+    ``aggregate_expiry_free`` is true), keys whose remaining commands cannot
+    meet an expiry are finished with aggregates (``_expiry_free``), so a hot
+    key never lands in one task; everything else goes through the per-key
+    fold.  Expiry is checked against each command's own
     ``issued_at`` and finally against the last command's, which equals the
     stated rule when ``issued_at`` rises with ``seq``.
     """
@@ -333,6 +335,8 @@ def replay(entries: DataFrame, commands: DataFrame, aggregate_expiry_free: bool
             .where(F.col("reset_seq").isNull() | (F.col("seq") >= F.col("reset_seq"))))
     touched = writes.select("kv_key").distinct()
     final = F.timestamp_micros(F.lit(int(last)))
+    if aggregate_expiry_free is None:
+        aggregate_expiry_free = _has_hot_key(live)
     if aggregate_expiry_free:
         flags = (live.groupBy("kv_key")
                  .agg(F.bool_or(F.col("command").isin("SETEX", "EXPIRE")
@@ -361,6 +365,19 @@ def _untouched(entries: DataFrame, touched: DataFrame, final: Column) -> DataFra
 
 _NEVER = 2**62  # expiry of a key that never expires, in microseconds
 
+# Commands per key from which a key counts as hot: hot keys are finished with
+# aggregates and bucketed scans instead of the one-task-per-key fold.
+HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS_CONF = "rillet.keyed.hotKeyRows"
+
+
+def _has_hot_key(commands: DataFrame) -> bool:
+    """Whether any key has at least the hot-key number of commands (one small aggregate)."""
+    spark = commands.sparkSession
+    limit = int(spark.conf.get(HOT_KEY_ROWS_CONF, str(HOT_KEY_ROWS)))
+    top = commands.groupBy("kv_key").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return top is not None and top >= limit
+
 
 def _expire_by_scan(entries: DataFrame, cmds: DataFrame, as_of_ts: Column) -> DataFrame:
     """SETEX/EXPIRE commands of touched keys applied without a per-key fold.
@@ -409,7 +426,7 @@ def _expire_by_scan(entries: DataFrame, cmds: DataFrame, as_of_ts: Column) -> Da
     return kept.unionByName(plain_new)
 
 
-def expire_as_of(entries: DataFrame, commands: DataFrame, as_of: str, method: str = "scan") -> DataFrame:
+def expire_as_of(entries: DataFrame, commands: DataFrame, as_of: str, method: str = "auto") -> DataFrame:
     """Apply SETEX and EXPIRE issued up to ``as_of`` and keep rows alive at ``as_of``.
 
     SETEX sets the key's plain row and its expiry; EXPIRE sets the expiry of an
@@ -417,7 +434,8 @@ def expire_as_of(entries: DataFrame, commands: DataFrame, as_of: str, method: st
     first.  Keys without such commands only need the final expiry filter.
     ``method='scan'`` evaluates the command chains with ordered neighbours and
     aggregates (hot keys are split); ``method='fold'`` replays each key in
-    order.  Both compare expiry with each command's own ``issued_at``.
+    order; ``'auto'`` scans only when some key is hot.  Both compare expiry
+    with each command's own ``issued_at``.
     """
     instant = datetime.fromisoformat(as_of).replace(tzinfo=timezone.utc)
     as_of_ts = F.lit(instant)
@@ -425,6 +443,8 @@ def expire_as_of(entries: DataFrame, commands: DataFrame, as_of: str, method: st
             .withColumn("command", F.upper("command")))
     touched = cmds.select("kv_key").distinct()
     mine = entries.join(touched, "kv_key", "left_semi")
+    if method == "auto":
+        method = "scan" if _has_hot_key(cmds) else "fold"
     if method == "scan":
         changed = _expire_by_scan(mine, cmds, as_of_ts)
     else:

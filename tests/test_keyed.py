@@ -140,14 +140,16 @@ def test_replay_and_expire_match_literal_replay(spark, scale):
 
     expected = _literal_replay(entries, cmds, True, cmds[-1][6])
     assert rows(keyed_jobs.keyed_command_replay(spark, folder)) == normed(expected)
+    e = spark.read.parquet(f"{folder}/kv_entries.parquet")
+    c = spark.read.parquet(f"{folder}/kv_commands.parquet")
+    assert rows(keyed.replay(e, c, aggregate_expiry_free=True)) == normed(expected)
 
     as_of = dt.datetime(2026, 3, 5, tzinfo=UTC)
     chosen = [c for c in cmds if c[1].upper() in ("SETEX", "EXPIRE") and c[6] <= as_of]
     expected = {r for r in _literal_replay(entries, chosen, False, as_of)}
     assert rows(keyed_jobs.keyed_expire(spark, folder)) == normed(expected)
-    e = spark.read.parquet(f"{folder}/kv_entries.parquet")
-    c = spark.read.parquet(f"{folder}/kv_commands.parquet")
-    assert rows(keyed.expire_as_of(e, c, "2026-03-05 00:00:00", method="fold")) == normed(expected)
+    for method in ("fold", "scan"):
+        assert rows(keyed.expire_as_of(e, c, "2026-03-05 00:00:00", method=method)) == normed(expected)
 
 
 def test_aggregate_path_equals_fold_on_hot_keys(spark):
@@ -170,7 +172,7 @@ def test_aggregate_path_equals_fold_on_hot_keys(spark):
     def rows_of(df):
         return {tuple(norm(x) for x in r) for r in df.collect()}
 
-    fast = rows_of(keyed.replay(entries, cmds))
+    fast = rows_of(keyed.replay(entries, cmds, aggregate_expiry_free=True))
     slow = rows_of(keyed.replay(entries, cmds, aggregate_expiry_free=False))
     assert fast == slow
     values = {(k, f): v for k, f, v, _, _ in fast}
@@ -202,6 +204,12 @@ def test_expire_scan_on_a_hot_key(spark):
     def rows_of(df):
         return {tuple(norm(x) for x in r) for r in df.collect()}
 
-    scan = rows_of(keyed.expire_as_of(entries, cmds, as_of))
+    scan = rows_of(keyed.expire_as_of(entries, cmds, as_of, method="scan"))
     fold = rows_of(keyed.expire_as_of(entries, cmds, as_of, method="fold"))
     assert scan == fold
+    spark.conf.set(keyed.HOT_KEY_ROWS_CONF, "1000")
+    try:
+        assert rows_of(keyed.expire_as_of(entries, cmds, as_of)) == scan
+        assert keyed._has_hot_key(cmds)
+    finally:
+        spark.conf.unset(keyed.HOT_KEY_ROWS_CONF)
