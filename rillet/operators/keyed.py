@@ -10,9 +10,11 @@ with joins and aggregations instead of one store call per key.
 
 from __future__ import annotations
 
+import sys
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -229,6 +231,15 @@ def _fold_partition(batches, setex_replaces: bool, final_us: int):
     yield pd.DataFrame(out, columns=columns).astype({"expires_us": "Int64"})
 
 
+def _ship_with_tasks() -> None:
+    """Serialize this module's fold code into the tasks themselves.
+
+    Python workers then need pandas but not this package on their path, so
+    the replay runs wherever the driver can import it.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _fold(entries: DataFrame, commands: DataFrame, setex_replaces: bool, final_us: int) -> DataFrame:
     """Replay commands per key: shuffle by key, sort, and fold each partition in one pass.
 
@@ -248,6 +259,7 @@ def _fold(entries: DataFrame, commands: DataFrame, setex_replaces: bool, final_u
     # their union as partitioned too and drop a plain repartition("kv_key"),
     # although the union's partitions need not line up.  A derived key always
     # gets its own exchange, which puts all rows of a key in one partition.
+    _ship_with_tasks()
     ordered = (table.unionByName(cmds).repartition(F.xxhash64("kv_key"))
                .sortWithinPartitions("kv_key", "src", "seq"))
     folded = ordered.mapInPandas(lambda it: _fold_partition(it, setex_replaces, final_us), _FOLD_SCHEMA)
