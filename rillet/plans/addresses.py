@@ -72,21 +72,16 @@ def address_nonnull_counts(spark: SparkSession, folder: str) -> DataFrame:
             .orderBy(*pair_order()))
 
 
-def export_json(df: DataFrame, path: str) -> None:
-    write_json_lines(df, path, mode="overwrite")
+def customer_json_export(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """Export the customers as JSON lines into this run's folder and read them back.
 
-
-def customer_json_export(spark: SparkSession, folder: str, out_path: str | None = None,
-                         runs: int = 2) -> DataFrame:
-    """Export the customers as JSON lines (replacing earlier output) and read them back.
-
-    The export runs ``runs`` times into the same folder to show that a later
-    export replaces the earlier one rather than adding to it.
+    The export runs ``runs`` times into the same (own) folder: every export
+    after the first replaces the previous one rather than adding to it.
     """
-    out_path = out_path or new_run_dir(spark, "customer-json") + "/export"
+    out_path = new_run_dir(spark, "customer-json") + "/export"
     customers = _customers(spark, folder)
-    for _ in range(runs):
-        export_json(customers, out_path)
+    for i in range(runs):
+        write_json_lines(customers, out_path, mode="overwrite" if i else "errorifexists")
     return read_json_lines(spark, out_path, CUSTOMER_SCHEMA)
 
 
@@ -100,13 +95,14 @@ def customer_table_export(spark: SparkSession, folder: str, table: str | None =
         table = f"{db}.customers"
     customers = _customers(spark, folder)
     for _ in range(runs):
-        replace_table(customers, table, f"{run_dir}/customers")
+        replace_table(customers, table)
     return spark.table(table).select(*CUSTOMER_COLUMNS)
 
 
-def customer_csv_roundtrip(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Write the customers as header CSV and read them back with the job's CSV options."""
-    out_path = out_path or new_run_dir(spark, "customer-csv") + "/csv"
+def customer_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the customers as header CSV into this run's folder and read them back
+    with the job's CSV options."""
+    out_path = new_run_dir(spark, "customer-csv") + "/csv"
     write_csv(_customers(spark, folder), out_path)
     return read_csv_strings(spark, out_path, CUSTOMER_SCHEMA)
 

@@ -178,7 +178,7 @@ def _with_ids(counts: DataFrame, first_id: int) -> DataFrame:
 
 
 def run_area_job(spark: SparkSession, folder: str, table: str, mode: str = "overwrite",
-                 table_path: str | None = None, quarantine_path: str | None = None,
+                 quarantine_path: str | None = None,
                  jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """Rule check, log parse with quarantine, lookup, count and result-table write.
 
@@ -187,14 +187,16 @@ def run_area_job(spark: SparkSession, folder: str, table: str, mode: str = "over
     write and the count share one JSON parse.  ``mode`` is ``overwrite``
     (replace the table) or ``append`` (add this run's rows, ids continuing
     after the largest id present).  With ``jdbc_url`` the table is a database
-    table written through Spark's JDBC writer, else a catalog table.
+    table written through Spark's JDBC writer, else a managed catalog table.
+    Rejected lines go to ``quarantine_path``, a new folder (by default one
+    under this run's scratch folder).
     """
     index = _index(spark, folder)
     run_dir = new_run_dir(spark, "area-job")
     quarantine_path = quarantine_path or f"{run_dir}/quarantine"
     parsed = parse_log_lines(read_table(spark, folder, "access_log")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+        parsed.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
         counts = count_areas(index, parsed.where(F.col("reason").isNull()))
         first_id = 1
         if mode == "append":
@@ -206,9 +208,9 @@ def run_area_job(spark: SparkSession, folder: str, table: str, mode: str = "over
         if jdbc_url:
             write_jdbc(result, jdbc_url, table, mode, jdbc_properties)
         elif mode == "append":
-            append_table(result, table, table_path)
+            append_table(result, table)
         else:
-            replace_table(result, table, table_path)
+            replace_table(result, table)
     finally:
         parsed.unpersist()
     if jdbc_url:
@@ -226,7 +228,7 @@ def area_hits_job(spark: SparkSession, folder: str) -> DataFrame:
     """The area job end to end, replacing ``area_sum`` in a fresh database."""
     run_dir = new_run_dir(spark, "area-hits-job")
     table = f"{_fresh_database(spark, run_dir)}.area_sum"
-    return run_area_job(spark, folder, table, "overwrite", table_path=f"{run_dir}/area_sum")
+    return run_area_job(spark, folder, table, "overwrite")
 
 
 def area_sum_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +236,7 @@ def area_sum_append(spark: SparkSession, folder: str) -> DataFrame:
     run_dir = new_run_dir(spark, "area-sum-append")
     table = f"{_fresh_database(spark, run_dir)}.area_sum"
     for _ in range(2):
-        out = run_area_job(spark, folder, table, "append", table_path=f"{run_dir}/area_sum")
+        out = run_area_job(spark, folder, table, "append")
     return out
 
 

@@ -22,29 +22,27 @@ def write_text_new(df: DataFrame, column: str, path: str) -> None:
     df.select(column).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Header CSV.  Pass ``mode='overwrite'`` only for a folder this job owns."""
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """JSON lines; null columns are left out of their objects."""
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """JSON lines; null columns are left out of their objects.
+
+    Pass ``mode='overwrite'`` only for a folder this job owns.
+    """
     df.write.mode(mode).option("ignoreNullFields", "true").json(path)
 
 
-def replace_table(df: DataFrame, table: str, path: str | None = None) -> None:
-    """Replace a catalog table's contents (stored at ``path`` when given)."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
+def replace_table(df: DataFrame, table: str) -> None:
+    """Replace a managed catalog table's contents (its storage belongs to the catalog)."""
+    df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
-def append_table(df: DataFrame, table: str, path: str | None = None) -> None:
-    """Append rows to a catalog table, creating it on first use."""
-    writer = df.write.mode("append").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
+def append_table(df: DataFrame, table: str) -> None:
+    """Append rows to a managed catalog table, creating it on first use."""
+    df.write.mode("append").format("parquet").saveAsTable(table)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str,
