@@ -14,7 +14,7 @@ from rillet.plans import geo
 from tests.brute import UNKNOWN, Rules, parse_line
 from tests.conftest import table_folder
 
-FIXTURE_RULES = [
+SAMPLE_RULES = [
     "x|x|16777216|16777471|x|x|North|Avon",
     "x|x|16777728|16908287|x|x|North||x",
     "x|x|1033625059|1033625059|x|x|东省|江市",
@@ -25,10 +25,10 @@ def lines_df(spark, lines):
     return spark.createDataFrame([(i + 1, s) for i, s in enumerate(lines)], "line_no long, line string")
 
 
-def test_lookup_on_fixture_rules(spark):
+def test_lookup_on_sample_rules(spark):
     cases = {16777216: "NorthAvon", 16777471: "NorthAvon", 16777472: UNKNOWN, 16842752: "North",
              1033625059: "东省江市", 0: UNKNOWN, 4294967295: UNKNOWN}
-    for order in (FIXTURE_RULES, list(reversed(FIXTURE_RULES))):
+    for order in (SAMPLE_RULES, list(reversed(SAMPLE_RULES))):
         index = RangeIndex(require_valid(lines_df(spark, order)))
         pts = spark.createDataFrame([(k,) for k in cases], "ip_num long")
         got = index.lookup(pts).select(
