@@ -179,7 +179,8 @@ def _with_ids(counts: DataFrame, first_id: int) -> DataFrame:
 
 def run_area_job(spark: SparkSession, folder: str, table: str, mode: str = "overwrite",
                  quarantine_path: str | None = None,
-                 jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+                 jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None,
+                 database_assigns_ids: bool = False) -> DataFrame:
     """Rule check, log parse with quarantine, lookup, count and result-table write.
 
     The rules are validated before anything is written.  Parsed log rows are
@@ -189,7 +190,9 @@ def run_area_job(spark: SparkSession, folder: str, table: str, mode: str = "over
     after the largest id present).  With ``jdbc_url`` the table is a database
     table written through Spark's JDBC writer, else a managed catalog table.
     Rejected lines go to ``quarantine_path``, a new folder (by default one
-    under this run's scratch folder).
+    under this run's scratch folder).  With ``database_assigns_ids`` the
+    ``id`` column is left out of JDBC writes so that the database's own
+    auto-increment column fills it.
     """
     index = _index(spark, folder)
     run_dir = new_run_dir(spark, "area-job")
@@ -199,14 +202,15 @@ def run_area_job(spark: SparkSession, folder: str, table: str, mode: str = "over
         parsed.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
         counts = count_areas(index, parsed.where(F.col("reason").isNull()))
         first_id = 1
-        if mode == "append":
+        if mode == "append" and not database_assigns_ids:
             existing = (spark.read.jdbc(jdbc_url, table, properties=jdbc_properties or {}) if jdbc_url
                         else (spark.table(table) if spark.catalog.tableExists(table) else None))
             if existing is not None:
                 first_id = (existing.agg(F.max("id")).first()[0] or 0) + 1
         result = _with_ids(counts, first_id)
         if jdbc_url:
-            write_jdbc(result, jdbc_url, table, mode, jdbc_properties)
+            rows = result.drop("id") if database_assigns_ids else result
+            write_jdbc(rows, jdbc_url, table, mode, jdbc_properties)
         elif mode == "append":
             append_table(result, table)
         else:
