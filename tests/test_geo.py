@@ -184,3 +184,28 @@ def test_server_reports_match_brute_force(spark, brute_geo):
     assert got == dict(hits)
     rejects = collections.Counter((f.split("/")[0], reason) for f, _, reason, _, _ in parsed if reason)
     assert {(r.server, r.reason): r.lines for r in geo.rejects_by_server(spark, folder).collect()} == dict(rejects)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_overlap_validation_matches_pairwise_check(spark, seed):
+    rnd = random.Random(seed)
+    ranges = []
+    for _ in range(120):
+        kind = rnd.random()
+        start = rnd.randrange(0, 2**32 - 1)
+        if kind < 0.1:
+            length = rnd.randrange(2**24, 2**31)          # spans many /16 buckets
+        elif kind < 0.5:
+            length = rnd.randrange(0, 2**16)              # within one or two buckets
+        else:
+            length = rnd.randrange(0, 2**20)
+        ranges.append((start, min(start + length, 2**32 - 1)))
+    ranges += [ranges[3], (ranges[7][1], ranges[7][1] + 5)]  # an exact copy and a touching range
+    lines = [f"a|b|{s}|{e}|c|d|P|C" for s, e in ranges]
+    expected = set()
+    for i, (s1, e1) in enumerate(ranges):
+        for j, (s2, e2) in enumerate(ranges):
+            if i != j and s1 <= e2 and s2 <= e1:
+                expected.add(i + 1)
+    got = {r.line_no for r in validate_rules(lines_df(spark, lines)).collect() if r.reason == "overlap"}
+    assert got == expected
