@@ -20,7 +20,7 @@ from rillet.operators.ranges import (DEFAULT_BROADCAST_ROWS, UNKNOWN_AREA, Range
 from rillet.operators.ranking import top_n
 from rillet.session import new_run_dir
 from rillet.sinks.files import append_table, replace_table, write_jdbc
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, table_path
 
 # Nominal entries (log2) of the theta sketches that estimate distinct clients:
 # exact up to 16,384 distinct addresses, about 0.8% relative error beyond.
@@ -56,11 +56,44 @@ def _accepted(spark: SparkSession, folder: str) -> DataFrame:
 
 # Session setting that overrides how many bucketed rule rows may be broadcast.
 BROADCAST_ROWS_CONF = "rillet.range.broadcastRows"
+# Session setting: "false" re-validates the rules for every job.
+REUSE_VALIDATED_CONF = "rillet.range.reuseValidated"
+
+_validated: dict[tuple, RangeIndex] = {}
+
+
+def _files_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Path, length and modification time of every file under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    items = []
+    while files.hasNext():
+        status = files.next()
+        items.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(items))
 
 
 def _index(spark: SparkSession, folder: str) -> RangeIndex:
+    """The validated range index of the folder's rules.
+
+    Validation and sizing run once per version of the rule files in a
+    session: the index is kept under a fingerprint of the files (paths,
+    lengths, modification times), so any change to the rules validates again.
+    """
     limit = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    return RangeIndex(require_valid(_rule_lines(spark, folder)), broadcast_rows=limit)
+    reuse = spark.conf.get(REUSE_VALIDATED_CONF, "true").lower() == "true"
+    key = None
+    if reuse:
+        key = (spark.sparkContext.applicationId, id(spark), limit,
+               _files_fingerprint(spark, table_path(folder, "ip_rule_lines")))
+        if key in _validated:
+            return _validated[key]
+    index = RangeIndex(require_valid(_rule_lines(spark, folder)), broadcast_rows=limit)
+    if key is not None:
+        _validated[key] = index
+    return index
 
 
 def load_ip_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -209,3 +209,18 @@ def test_overlap_validation_matches_pairwise_check(spark, seed):
                 expected.add(i + 1)
     got = {r.line_no for r in validate_rules(lines_df(spark, lines)).collect() if r.reason == "overlap"}
     assert got == expected
+
+
+def test_validated_index_is_reused_until_the_rules_change(spark):
+    run = geo.new_run_dir(spark, "test-index-reuse")
+    lines_df(spark, SAMPLE_RULES).write.parquet(f"{run}/ip_rule_lines.parquet")
+    first = geo._index(spark, run)
+    assert geo._index(spark, run) is first
+    extra = spark.createDataFrame([(4, "x|x|1|2|x|x|A|b")], "line_no long, line string")
+    extra.write.mode("append").parquet(f"{run}/ip_rule_lines.parquet")
+    second = geo._index(spark, run)
+    assert second is not first and second.rows == first.rows + 1
+    clash = spark.createDataFrame([(5, "x|x|1|5|x|x|A|b")], "line_no long, line string")
+    clash.write.mode("append").parquet(f"{run}/ip_rule_lines.parquet")
+    with pytest.raises(ValueError):
+        geo._index(spark, run)
