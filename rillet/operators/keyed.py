@@ -18,7 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.ordered import with_previous
+from rillet.operators.ordered import with_previous, with_running
+from rillet.session import materialize
 
 TABLE_COLUMNS = ["kv_key", "field", "value", "seq"]
 # APPEND values are concatenated in chunks of 2^20 consecutive sequence numbers
@@ -288,7 +289,7 @@ def _expiry_free(entries: DataFrame, live: DataFrame) -> DataFrame:
     """
     start_cmd = live.where(F.col("seq") == F.col("reset_seq"))
     rest = live.where(F.col("reset_seq").isNull() | (F.col("seq") > F.col("reset_seq")))
-    plain_start = (start_cmd.where(F.col("command") == "SET").select("kv_key", "value", "seq")
+    plain_start = (start_cmd.where(F.col("command").isin("SET", "SETEX")).select("kv_key", "value", "seq")
                    .unionByName(entries.join(live.where(F.col("reset_seq").isNull()).select("kv_key").distinct(),
                                              "kv_key", "left_semi")
                                 .where(F.col("field").isNull()).select("kv_key", "value", "seq")))
@@ -323,6 +324,97 @@ def _expiry_free(entries: DataFrame, live: DataFrame) -> DataFrame:
     return plain.unionByName(hashes).withColumn("expires_at", F.lit(None).cast("timestamp"))
 
 
+def _with_expiry(entries: DataFrame, live: DataFrame, final_us: int) -> DataFrame:
+    """Final rows of keys whose remaining commands involve expiry, without a per-key fold.
+
+    ``live`` holds each key's commands from its last SET/SETEX/DEL on (with
+    ``reset_seq``), or all of them.  Command times are taken to rise with
+    ``seq``.  The EXPIRE commands cut a key's commands into gaps.  In gap
+    ``g`` the key, if alive after the gap's opening EXPIRE (or at the start),
+    dies at the first command whose time reaches that expiry; a non-EXPIRE
+    command that finds the key dead re-creates it without expiry, so no
+    further death happens in the gap.  Whether each EXPIRE takes effect is
+    therefore a boolean function of whether the previous one did, and the
+    chain of these functions is evaluated with running counts and a forward
+    fill (``with_running``).  The key's last life starts at its last death;
+    its values follow the expiry-free rules (``_expiry_free``) and its expiry
+    is that of the last EXPIRE that took effect in it.
+    """
+    never = F.lit(_NEVER)
+    t = F.unix_micros("issued_at")
+    ops = (live.where(~((F.col("command") == "EXPIRE") & F.col("ttl_seconds").isNull()))
+           .withColumn("t", t))
+    # Start of the remaining commands: the reset command, or the table rows.
+    reset = ops.where(F.col("seq") == F.col("reset_seq")).select(
+        "kv_key", F.col("command").isin("SET", "SETEX").alias("alive0"),
+        F.when(F.col("command") == "SETEX", F.coalesce(F.col("t") + F.col("ttl_seconds") * 1_000_000, never))
+         .otherwise(never).alias("x0"))
+    no_reset = ops.where(F.col("reset_seq").isNull()).select("kv_key").distinct()
+    table = entries.groupBy("kv_key").agg(F.max(F.unix_micros("expires_at")).alias("x"), F.lit(True).alias("rows"))
+    from_table = no_reset.join(table, "kv_key", "left").select(
+        "kv_key", F.coalesce("rows", F.lit(False)).alias("alive0"), F.coalesce("x", never).alias("x0"))
+    start = reset.unionByName(from_table)
+    # Gap number of every later command: EXPIREs seen so far (an EXPIRE closes the gap before it).
+    rest = ops.where(F.col("reset_seq").isNull() | (F.col("seq") > F.col("reset_seq")))
+    rest = materialize(with_running(rest.withColumn("is_exp", (F.col("command") == "EXPIRE").cast("long")),
+                                    ["kv_key"], "seq", sums={"gap": "is_exp"}), "replay-gaps")
+    start = materialize(start, "replay-start")
+    exps = rest.where(F.col("is_exp") == 1).select(
+        "kv_key", F.col("gap").alias("j"), F.col("seq").alias("e_seq"), F.col("t").alias("e_t"),
+        (F.col("t") + F.col("ttl_seconds") * 1_000_000).alias("x"))
+    gap_x = (start.select("kv_key", F.lit(0).cast("long").alias("g"), F.col("x0").alias("xg"))
+             .unionByName(exps.select("kv_key", F.col("j").alias("g"), F.col("x").alias("xg"))))
+    inside = (rest.where(F.col("is_exp") == 0).select("kv_key", F.col("gap").alias("g"), "seq", "t")
+              .join(gap_x, ["kv_key", "g"])
+              .groupBy("kv_key", "g")
+              .agg(F.count(F.lit(1)).alias("n_inside"),
+                   F.min(F.when(F.col("t") >= F.col("xg"), F.col("seq"))).alias("first_due")))
+    closing = exps.select("kv_key", (F.col("j") - 1).alias("g"), F.col("e_seq").alias("next_seq"),
+                          F.col("e_t").alias("next_t"))
+    gaps = (gap_x.join(inside, ["kv_key", "g"], "left").join(closing, ["kv_key", "g"], "left")
+            .withColumn("death", F.coalesce("first_due",
+                                            F.when(F.col("next_t") >= F.col("xg"), F.col("next_seq"))))
+            .withColumn("inside", F.coalesce(F.col("n_inside") > 0, F.lit(False)))
+            .withColumn("keeps", F.coalesce(F.col("death") != F.col("next_seq"), F.lit(True))))
+    gaps = materialize(gaps, "replay-gap-deaths")
+    # Gap g maps "EXPIRE g took effect" to "EXPIRE g+1 takes effect": alive -> keeps,
+    # dead -> inside (a command inside re-creates the key).  Constant maps reset the chain.
+    steps = gaps.where(F.col("next_seq").isNotNull()).select(
+        "kv_key", (F.col("g") + 1).alias("j"), F.col("next_seq").alias("seq"),
+        F.when(F.col("inside") & F.col("keeps"), F.lit(True))
+         .when(~F.col("inside") & ~F.col("keeps"), F.lit(False)).alias("const"),
+        (F.col("inside") & ~F.col("keeps")).cast("long").alias("flip"))
+    steps = with_running(steps, ["kv_key"], "seq", sums={"flips": "flip"})
+    steps = materialize(with_running(steps.withColumn("c", F.when(F.col("const").isNotNull(),
+                                                                  F.struct("const", F.col("flips").alias("at")))),
+                                     ["kv_key"], "seq", lasts={"last_const": "c"}), "replay-chain")
+    applied = (steps.join(start.select("kv_key", "alive0"), "kv_key")
+               .select("kv_key", F.col("j").alias("g"),
+                       F.when(F.col("last_const").isNotNull(),
+                              F.col("last_const.const") != (((F.col("flips") - F.col("last_const.at")) % 2) == 1))
+                        .otherwise(F.col("alive0") != ((F.col("flips") % 2) == 1)).alias("applied"))
+               .unionByName(start.select("kv_key", F.lit(0).cast("long").alias("g"), F.col("alive0").alias("applied"))))
+    applied = materialize(applied, "replay-applied")
+    deaths = (gaps.join(applied, ["kv_key", "g"]).where(F.col("applied") & F.col("death").isNotNull())
+              .groupBy("kv_key").agg(F.max("death").alias("last_death")))
+    last_x = (exps.join(applied.where(F.col("g") > 0).withColumnRenamed("g", "j"), ["kv_key", "j"])
+              .where("applied").join(deaths, "kv_key", "left")
+              .where(F.col("last_death").isNull() | (F.col("e_seq") > F.col("last_death")))
+              .groupBy("kv_key").agg(F.max_by("x", "e_seq").alias("last_x")))
+    final_x = (start.join(deaths, "kv_key", "left").join(last_x, "kv_key", "left")
+               .select("kv_key", F.coalesce("last_x", F.when(F.col("last_death").isNull(), F.col("x0")), never)
+                       .alias("x_end"), "last_death"))
+    # Values of the last life: from the start when the key never died, else re-created after its death.
+    values_in = (ops.where(F.col("command") != "EXPIRE").join(final_x.select("kv_key", "last_death"), "kv_key")
+                 .where(F.col("last_death").isNull() | (F.col("seq") >= F.col("last_death")))
+                 .withColumn("reset_seq", F.when(F.col("last_death").isNull(), F.col("reset_seq")))
+                 .drop("last_death", "t"))
+    survivors = entries.join(deaths, "kv_key", "left_anti")
+    rows = _expiry_free(survivors, values_in).drop("expires_at")
+    return (rows.join(final_x.where(F.col("x_end") > F.lit(final_us)), "kv_key")
+            .select(*TABLE_COLUMNS, F.when(F.col("x_end") != never, F.timestamp_micros("x_end")).alias("expires_at")))
+
+
 def replay(entries: DataFrame, commands: DataFrame, aggregate_expiry_free: bool | None = None) -> DataFrame:
     """Apply the whole command log in ``seq`` order and return the final table.
 
@@ -351,14 +443,19 @@ def replay(entries: DataFrame, commands: DataFrame, aggregate_expiry_free: bool
         aggregate_expiry_free = _has_hot_key(live)
     if aggregate_expiry_free:
         flags = (live.groupBy("kv_key")
-                 .agg(F.bool_or(F.col("command").isin("SETEX", "EXPIRE")
-                                | ((F.col("command") == "HSET") & F.col("field").isNull())).alias("sets_expiry"),
+                 .agg(F.bool_or(F.col("command").isin("SETEX", "EXPIRE")).alias("sets_expiry"),
+                      F.bool_or((F.col("command") == "HSET") & F.col("field").isNull()).alias("odd_hset"),
                       F.max("reset_seq").alias("reset_seq"))
                  .join(entries.groupBy("kv_key").agg(F.max("expires_at").alias("x")), "kv_key", "left"))
-        free = flags.where(~F.col("sets_expiry") & (F.col("reset_seq").isNotNull() | F.col("x").isNull())).select("kv_key")
+        free = flags.where(~F.col("sets_expiry") & ~F.col("odd_hset")
+                           & (F.col("reset_seq").isNotNull() | F.col("x").isNull())).select("kv_key")
+        timed = flags.where(~F.col("odd_hset")).select("kv_key").join(free, "kv_key", "left_anti")
         simple = _expiry_free(entries.join(free, "kv_key", "left_semi"), live.join(free, "kv_key", "left_semi"))
-        live = live.join(free, "kv_key", "left_anti")
-        folded_keys = touched.join(free, "kv_key", "left_anti")
+        simple = simple.unionByName(_with_expiry(entries.join(timed, "kv_key", "left_semi"),
+                                                 live.join(timed, "kv_key", "left_semi"), int(last)))
+        handled = flags.where(~F.col("odd_hset")).select("kv_key")
+        live = live.join(handled, "kv_key", "left_anti")
+        folded_keys = touched.join(handled, "kv_key", "left_anti")
     else:
         simple = None
         folded_keys = touched

@@ -61,3 +61,16 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the scratch root."""
     return f"{scratch_root(spark)}/rillet-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` to a fresh folder under the scratch root and read it back.
+
+    Cuts the lineage (and the size of the logical plan) of multi-step
+    computations; the files sit on the shared scratch folder, so the result
+    survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -213,3 +213,33 @@ def test_expire_scan_on_a_hot_key(spark):
         assert keyed._has_hot_key(cmds)
     finally:
         spark.conf.unset(keyed.HOT_KEY_ROWS_CONF)
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13, 14, 15])
+def test_split_replay_matches_literal_replay_on_random_logs(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    # Made-up table and command log: a hot key plus a few others, with lifetimes short
+    # enough that keys lapse and come back many times.
+    entries_rows = [("hot", None, "h0", 1, T0 + dt.timedelta(seconds=30)), ("hash", "f", "x", 2, None),
+                    ("hash", "g", "y", 3, None), ("plain", None, "p", 4, T0 + dt.timedelta(seconds=5))]
+    names = ["SET", "SETNX", "SETEX", "APPEND", "DEL", "EXPIRE", "HSET", "GET"]
+    weights = [3, 3, 4, 8, 1, 6, 5, 2]
+    rows, seq, now = [], 100, T0
+    for _ in range(600):
+        key = "hot" if rnd.random() < 0.6 else rnd.choice(["hash", "plain", "new1", "new2"])
+        name = rnd.choices(names, weights)[0]
+        now += dt.timedelta(seconds=rnd.choice([0, 1, 1, 2, 5]))
+        ttl = rnd.choice([1, 2, 3, 5, 8, 20]) if name in ("SETEX", "EXPIRE") else None
+        field = rnd.choice(["a", "b"]) if name == "HSET" else None
+        rows.append((seq, name if rnd.random() < 0.9 else name.lower(), key, field, f"v{seq}", ttl, now))
+        seq += rnd.choice([1, 3, 40000])
+    entries = table(spark, *entries_rows)
+    cmds = commands(spark, *rows)
+    expected = _literal_replay(entries_rows, rows, True, rows[-1][6])
+
+    def rows_of(df):
+        return {tuple(norm(x) for x in r) for r in df.collect()}
+
+    split = rows_of(keyed.replay(entries, cmds, aggregate_expiry_free=True))
+    assert split == {tuple(norm(x) for x in r) for r in expected}

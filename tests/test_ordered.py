@@ -19,3 +19,18 @@ def test_with_previous_matches_a_plain_window(spark):
     w = Window.partitionBy("g").orderBy("s")
     want = {(r.g, r.s): r.p for r in df.select("g", "s", F.lag("v").over(w).alias("p")).collect()}
     assert got == want
+
+
+def test_with_running_matches_plain_windows(spark):
+    from rillet.operators.ordered import with_running
+    rnd = random.Random(5)
+    seqs = rnd.sample(range(0, 4000), 1200)
+    rows = [("hot" if i % 4 else f"k{i % 7}", s, rnd.randrange(5), None if rnd.random() < 0.7 else rnd.randrange(50))
+            for i, s in enumerate(seqs)]
+    df = spark.createDataFrame(rows, "g string, s long, v long, m long")
+    got = {(r.g, r.s): (r.total, r.lastm)
+           for r in with_running(df, ["g"], "s", sums={"total": "v"}, lasts={"lastm": "m"}, bucket_bits=5).collect()}
+    w = Window.partitionBy("g").orderBy("s").rowsBetween(Window.unboundedPreceding, 0)
+    want = {(r.g, r.s): (r.t, r.l) for r in df.select(
+        "g", "s", F.sum("v").over(w).alias("t"), F.last("m", ignorenulls=True).over(w).alias("l")).collect()}
+    assert got == want
