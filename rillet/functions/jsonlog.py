@@ -42,15 +42,20 @@ def parse_clientip(line: Column | str) -> Column:
                     F.when(is_object, parsed["clientip"]).alias("clientip"))
 
 
-def with_clientip(df: DataFrame, line: str = "line") -> DataFrame:
+def with_clientip(df: DataFrame, line: str = "line", extra: tuple[str, ...] = ()) -> DataFrame:
     """``df`` plus ``is_object`` and ``clientip`` columns judged as in ``parse_clientip``.
 
-    The JSON parse sits alone behind a one-row generator, so it runs once per
+    ``extra`` names further top-level members to extract as strings (same
+    rules as ``clientip``; null for lines that are not one JSON object).  The
+    JSON parse sits alone behind a one-row generator, so it runs once per
     line however many later columns and filters use its result.  (A parsed
     struct is null only for blank input, which the shape check rejects.)
     """
-    parsed = df.select("*", once(F.from_json(F.col(line), _SCHEMA, _OPTIONS)).alias("_j_clientip", "_j_corrupt"))
+    schema = "clientip STRING, " + "".join(f"`{f}` STRING, " for f in extra) + "_corrupt_record STRING"
+    names = ["_j_clientip", *[f"_j_{f}" for f in extra], "_j_corrupt"]
+    parsed = df.select("*", once(F.from_json(F.col(line), schema, _OPTIONS)).alias(*names))
     shaped = F.col(line).rlike("^" + _JSON_SPACE + "\\{.*\\}" + _JSON_SPACE + "\\z")
     is_object = F.coalesce(shaped, F.lit(False)) & F.col("_j_corrupt").isNull()
     return parsed.select(*[F.col(c) for c in df.columns], is_object.alias("is_object"),
-                         F.when(is_object, F.col("_j_clientip")).alias("clientip"))
+                         F.when(is_object, F.col("_j_clientip")).alias("clientip"),
+                         *[F.when(is_object, F.col(f"_j_{f}")).alias(f) for f in extra])

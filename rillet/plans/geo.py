@@ -299,3 +299,20 @@ def rejects_by_server(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected log lines per web server and reason, to find the writers of bad lines."""
     parsed = parse_access_log(spark, folder).where(F.col("reason").isNotNull())
     return parsed.groupBy(_server().alias("server"), "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def area_hits_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted hits per area and hour of the request's own ``time`` field.
+
+    The hour comes from the JSON ``time`` member (ISO 8601 with an offset),
+    not from the log file's name, so lines written late still count in the
+    hour they were served; a missing or unreadable time gives a null hour.
+    """
+    log = read_table(spark, folder, "access_log").select("line")
+    j = with_clientip(log, "line", extra=("time",)).drop("line")
+    ip = with_ip_number(j, "clientip", "ip_num").where(F.col("is_object") & F.col("ip_num").isNotNull())
+    hits = ip.select("ip_num", F.date_trunc("hour", F.try_to_timestamp(F.col("time"))).alias("hour"))
+    index = _index(spark, folder)
+    area = area_label(F.col("province"), F.col("city"), F.col("matched"))
+    return (index.lookup(hits).groupBy(area.alias("area"), "hour")
+            .agg(F.count(F.lit(1)).alias("hits")))

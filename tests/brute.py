@@ -29,6 +29,18 @@ def ip_number(text: str):
     return (a << 24) + (b << 16) + (c << 8) + d
 
 
+def json_object(line: str):
+    """The line's JSON object (last duplicate member wins, names may be unquoted), or None."""
+    s = line.strip(" \t\r\n")
+    if not (s.startswith("{") and s.endswith("}")):
+        return None
+    try:
+        obj = json.loads(_UNQUOTED.sub(r'\1"\2":', s), object_pairs_hook=dict)
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
 def parse_line(line: str):
     """(reason, clientip, ip_num) for one access-log line."""
     s = line.strip(" \t\r\n")

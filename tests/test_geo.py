@@ -224,3 +224,26 @@ def test_validated_index_is_reused_until_the_rules_change(spark):
     clash.write.mode("append").parquet(f"{run}/ip_rule_lines.parquet")
     with pytest.raises(ValueError):
         geo._index(spark, run)
+
+
+def test_area_hits_by_hour_match_brute_force(spark, brute_geo):
+    import datetime as dt
+
+    from tests.brute import json_object
+    folder, rules, parsed = brute_geo
+    lines = duckdb.connect().execute(f"select log_file, line_no, line from '{folder}/access_log.parquet'").fetchall()
+    expected = collections.Counter()
+    for (_, _, line), (_, _, reason, _, ip) in zip(lines, parsed):
+        if reason is not None:
+            continue
+        value = json_object(line).get("time")
+        hour = None
+        if isinstance(value, str):
+            try:
+                ts = dt.datetime.fromisoformat(value).astimezone(dt.timezone.utc).replace(tzinfo=None)
+                hour = ts.replace(minute=0, second=0, microsecond=0)
+            except ValueError:
+                hour = None
+        expected[(rules.area(ip), hour)] += 1
+    got = {(r.area, r.hour): r.hits for r in geo.area_hits_by_hour(spark, folder).collect()}
+    assert got == dict(expected)
