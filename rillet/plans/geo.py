@@ -316,3 +316,22 @@ def area_hits_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     area = area_label(F.col("province"), F.col("city"), F.col("matched"))
     return (index.lookup(hits).groupBy(area.alias("area"), "hour")
             .agg(F.count(F.lit(1)).alias("hits")))
+
+
+def late_log_lines(spark: SparkSession, folder: str, min_lag_seconds: int = 3600) -> DataFrame:
+    """Per server: lines whose request time lies at least ``min_lag_seconds`` before the
+    start of the hour in their log file's name, and the largest such lag.
+
+    Log files are named ``<server>/access-YYYYMMDDHH.log`` after the hour they
+    were written; a line served earlier than that was written late.  The
+    largest lag is the lateness a streaming count keyed on request time must
+    tolerate.  Lines without a readable time or file hour are left out.
+    """
+    log = read_table(spark, folder, "access_log").select("log_file", "line")
+    j = with_clientip(log, "line", extra=("time",)).drop("line")
+    file_hour = F.try_to_timestamp(F.regexp_extract("log_file", "access-([0-9]{10})\\.log$", 1),
+                                   F.lit("yyyyMMddHH"))
+    lag = F.unix_seconds(file_hour) - F.unix_seconds(F.try_to_timestamp(F.col("time")))
+    lagged = j.select(_server().alias("server"), lag.alias("lag")).where(F.col("lag") >= min_lag_seconds)
+    return lagged.groupBy("server").agg(F.count(F.lit(1)).alias("late_lines"),
+                                        F.max("lag").alias("max_lag_seconds"))

@@ -247,3 +247,31 @@ def test_area_hits_by_hour_match_brute_force(spark, brute_geo):
         expected[(rules.area(ip), hour)] += 1
     got = {(r.area, r.hour): r.hits for r in geo.area_hits_by_hour(spark, folder).collect()}
     assert got == dict(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_late_log_lines_match_brute_force(spark, scale):
+    import datetime as dt
+    import re as _re
+
+    from tests.brute import json_object
+    folder = table_folder(scale)
+    rows = duckdb.connect().execute(f"select log_file, line from '{folder}/access_log.parquet'").fetchall()
+    expected: dict = {}
+    for log_file, line in rows:
+        obj = json_object(line)
+        m = _re.search(r"access-([0-9]{10})\.log$", log_file)
+        if obj is None or m is None or not isinstance(obj.get("time"), str):
+            continue
+        try:
+            served = dt.datetime.fromisoformat(obj["time"]).astimezone(dt.timezone.utc)
+        except ValueError:
+            continue
+        written = dt.datetime.strptime(m.group(1), "%Y%m%d%H").replace(tzinfo=dt.timezone.utc)
+        lag = int(written.timestamp()) - int(served.timestamp())
+        if lag >= 3600:
+            server = log_file.split("/")[0]
+            n, worst = expected.get(server, (0, lag))
+            expected[server] = (n + 1, max(worst, lag))
+    got = {r.server: (r.late_lines, r.max_lag_seconds) for r in geo.late_log_lines(spark, folder).collect()}
+    assert got == expected and got
