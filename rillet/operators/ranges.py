@@ -151,7 +151,14 @@ class RangeIndex:
              .alias("_bucket"),
             F.col("start_num").alias("_start"), F.col("end_num").alias("_end"),
             F.col("province").alias("_province"), F.col("city").alias("_city"))
-        self.rows = self.buckets.count()
+        # Bucketed rows = sum of bucket spans, computed without exploding anything.
+        # Disjoint rules span at most one bucket more than there are buckets in total.
+        span = F.shiftright("end_num", shift) - F.shiftright("start_num", shift) + 1
+        stats = rules.agg(F.count(F.lit(1)).alias("n"),
+                          F.coalesce(F.sum(F.greatest(span, F.lit(0))), F.lit(0)).alias("rows")).first()
+        if stats.rows > stats.n + (1 << (32 - shift)):
+            raise ValueError("range rules overlap: their buckets exceed what disjoint rules can span")
+        self.rows = int(stats.rows)
         self.broadcast = self.rows <= broadcast_rows
 
     def lookup(self, points: DataFrame, point_col: str = "ip_num") -> DataFrame:

@@ -275,3 +275,10 @@ def test_late_log_lines_match_brute_force(spark, scale):
             expected[server] = (n + 1, max(worst, lag))
     got = {r.server: (r.late_lines, r.max_lag_seconds) for r in geo.late_log_lines(spark, folder).collect()}
     assert got == expected and got
+
+
+def test_range_index_refuses_wide_overlapping_rules(spark):
+    # Made-up rules: many copies of one range that covers most of the address space.
+    rules = spark.createDataFrame([(0, 2**32 - 1, "P", "C")] * 3, "start_num long, end_num long, province string, city string")
+    with pytest.raises(ValueError):
+        RangeIndex(rules)
