@@ -213,7 +213,7 @@ def _with_ids(counts: DataFrame, first_id: int) -> DataFrame:
 def run_area_job(spark: SparkSession, folder: str, table: str, mode: str = "overwrite",
                  quarantine_path: str | None = None,
                  jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None,
-                 database_assigns_ids: bool = False) -> DataFrame:
+                 database_assigns_ids: bool = False, on_error: str = "quarantine") -> DataFrame:
     """Rule check, log parse with quarantine, lookup, count and result-table write.
 
     The rules are validated before anything is written.  Parsed log rows are
@@ -225,14 +225,24 @@ def run_area_job(spark: SparkSession, folder: str, table: str, mode: str = "over
     Rejected lines go to ``quarantine_path``, a new folder (by default one
     under this run's scratch folder).  With ``database_assigns_ids`` the
     ``id`` column is left out of JDBC writes so that the database's own
-    auto-increment column fills it.
+    auto-increment column fills it.  ``on_error='fail'`` makes any rejected
+    log line fail the job before anything is written, instead of
+    quarantining it.
     """
     index = _index(spark, folder)
     run_dir = new_run_dir(spark, "area-job")
     quarantine_path = quarantine_path or f"{run_dir}/quarantine"
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     parsed = parse_log_lines(read_table(spark, folder, "access_log")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
+        rejected = parsed.where(F.col("reason").isNotNull())
+        if on_error == "fail":
+            first = rejected.select("log_file", "line_no", "reason").limit(1).collect()
+            if first:
+                r = first[0]
+                raise ValueError(f"rejected log line {r.log_file}:{r.line_no} ({r.reason})")
+        rejected.write.mode("errorifexists").parquet(quarantine_path)
         counts = count_areas(index, parsed.where(F.col("reason").isNull()))
         first_id = 1
         if mode == "append" and not database_assigns_ids:

@@ -282,3 +282,11 @@ def test_range_index_refuses_wide_overlapping_rules(spark):
     rules = spark.createDataFrame([(0, 2**32 - 1, "P", "C")] * 3, "start_num long, end_num long, province string, city string")
     with pytest.raises(ValueError):
         RangeIndex(rules)
+
+
+def test_area_job_can_fail_on_bad_lines(spark):
+    run = geo.new_run_dir(spark, "test-strict")
+    db = geo._fresh_database(spark, run)
+    with pytest.raises(ValueError, match="rejected log line"):
+        geo.run_area_job(spark, table_folder("odd"), f"{db}.area_sum", on_error="fail")
+    assert not spark.catalog.tableExists(f"{db}.area_sum")
