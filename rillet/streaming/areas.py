@@ -35,7 +35,13 @@ def running_area_hits(log_stream: DataFrame, index: RangeIndex, out_path: str, q
               .option("checkpointLocation", f"{checkpoint}/totals"))
     if processing_time:
         return run_to_end(rejects, processing_time), run_to_end(counts, processing_time)
-    return run_to_end(rejects), run_to_end(counts)
+    queries = [w.trigger(availableNow=True).start() for w in (rejects, counts)]
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+    return queries
 
 
 def running_area_result(spark: SparkSession, out_path: str) -> DataFrame:
