@@ -86,8 +86,11 @@ def _index(spark: SparkSession, folder: str) -> RangeIndex:
     reuse = spark.conf.get(REUSE_VALIDATED_CONF, "true").lower() == "true"
     key = None
     if reuse:
-        key = (spark.sparkContext.applicationId, id(spark), limit,
-               _files_fingerprint(spark, table_path(folder, "ip_rule_lines")))
+        try:
+            key = (spark.sparkContext.applicationId, id(spark), limit,
+                   _files_fingerprint(spark, table_path(folder, "ip_rule_lines")))
+        except Exception:
+            key = None  # no file system access from here: validate every time
         if key in _validated:
             return _validated[key]
     index = RangeIndex(require_valid(_rule_lines(spark, folder)), broadcast_rows=limit)
