@@ -161,9 +161,10 @@ class _KeyFold:
         if expires_us is not None:
             self.expires = expires_us
 
-    def command(self, cmd, field, value, seq, ttl_seconds, now) -> None:
+    def command(self, cmd, field, value, seq, ttl_seconds, now, check) -> None:
+        """Apply one command issued at ``now``; expiry is checked against ``check``."""
         state = self.state
-        if state and self.expires is not None and self.expires <= now:
+        if state and self.expires is not None and self.expires <= check:
             state.clear()
             self.expires = None
         plain = None in state
@@ -210,9 +211,9 @@ def _fold_partition(batches, setex_replaces: bool, final_us: int):
     out: list[tuple] = []
     columns = ["kv_key", "field", "value", "seq", "expires_us"]
     for pdf in batches:
-        for key, src, seq, command, field, value, ttl, issued, expires in zip(
+        for key, src, seq, command, field, value, ttl, issued, expires, check in zip(
                 pdf["kv_key"], pdf["src"], pdf["seq"], pdf["command"], pdf["field"], pdf["value"],
-                pdf["ttl_seconds"], pdf["issued_us"], pdf["expires_us"]):
+                pdf["ttl_seconds"], pdf["issued_us"], pdf["expires_us"], pdf["check_us"]):
             if current is None or key != current.key:
                 if current is not None:
                     out.extend(current.rows(final_us))
@@ -223,7 +224,8 @@ def _fold_partition(batches, setex_replaces: bool, final_us: int):
                 current.entry(field, value, int(seq), None if expires is None else int(expires))
             else:
                 ttl = _none(ttl)
-                current.command(command, field, value, int(seq), None if ttl is None else int(ttl), int(issued))
+                current.command(command, field, value, int(seq), None if ttl is None else int(ttl), int(issued),
+                                int(check))
         if len(out) >= 10_000:
             yield pd.DataFrame(out, columns=columns).astype({"expires_us": "Int64"})
             out = []
@@ -232,6 +234,21 @@ def _fold_partition(batches, setex_replaces: bool, final_us: int):
     yield pd.DataFrame(out, columns=columns).astype({"expires_us": "Int64"})
 
 
+def with_check_time(commands: DataFrame) -> DataFrame:
+    """``commands`` plus ``check_us``: the latest ``issued_at`` (microseconds) of any
+    command up to and including this one in ``seq`` order.
+
+    Expired keys are dropped before every command of the log; a key whose
+    expiry was set by an earlier command is gone before command ``c`` exactly
+    when some command in between, ``c`` included, was issued at or after its
+    expiry, which is ``check_us >= expiry`` whenever that expiry lies after
+    every time issued before it was set.  The running maximum is computed
+    per bucket of sequence numbers, so no task sees the whole log.
+    """
+    return with_running(commands.withColumn("_issued_us", F.unix_micros("issued_at")), [], "seq",
+                        maxes={"check_us": "_issued_us"}).drop("_issued_us")
+
+
 def _ship_with_tasks() -> None:
     """Serialize this module's fold code into the tasks themselves.
 
@@ -250,11 +267,12 @@ def _fold(entries: DataFrame, commands: DataFrame, setex_replaces: bool, final_u
     table = entries.select(
         "kv_key", F.lit(0).alias("src"), "seq", F.lit(None).cast("string").alias("command"),
         "field", "value", F.lit(None).cast("long").alias("ttl_seconds"),
-        F.lit(None).cast("long").alias("issued_us"), F.unix_micros("expires_at").alias("expires_us"))
+        F.lit(None).cast("long").alias("issued_us"), F.unix_micros("expires_at").alias("expires_us"),
+        F.lit(None).cast("long").alias("check_us"))
     cmds = commands.select(
         "kv_key", F.lit(1).alias("src"), "seq", F.upper("command").alias("command"),
         "field", "value", "ttl_seconds", F.unix_micros("issued_at").alias("issued_us"),
-        F.lit(None).cast("long").alias("expires_us"))
+        F.lit(None).cast("long").alias("expires_us"), "check_us")
     # Partition on a hash of the key rather than the key itself: when both
     # inputs already arrive hash-partitioned by kv_key, the planner may treat
     # their union as partitioned too and drop a plain repartition("kv_key"),
@@ -360,17 +378,17 @@ def _with_expiry(entries: DataFrame, live: DataFrame, final_us: int) -> DataFram
                                     ["kv_key"], "seq", sums={"gap": "is_exp"}), "replay-gaps")
     start = materialize(start, "replay-start")
     exps = rest.where(F.col("is_exp") == 1).select(
-        "kv_key", F.col("gap").alias("j"), F.col("seq").alias("e_seq"), F.col("t").alias("e_t"),
+        "kv_key", F.col("gap").alias("j"), F.col("seq").alias("e_seq"), F.col("check_us").alias("e_check"),
         (F.col("t") + F.col("ttl_seconds") * 1_000_000).alias("x"))
     gap_x = (start.select("kv_key", F.lit(0).cast("long").alias("g"), F.col("x0").alias("xg"))
              .unionByName(exps.select("kv_key", F.col("j").alias("g"), F.col("x").alias("xg"))))
-    inside = (rest.where(F.col("is_exp") == 0).select("kv_key", F.col("gap").alias("g"), "seq", "t")
+    inside = (rest.where(F.col("is_exp") == 0).select("kv_key", F.col("gap").alias("g"), "seq", "check_us")
               .join(gap_x, ["kv_key", "g"])
               .groupBy("kv_key", "g")
               .agg(F.count(F.lit(1)).alias("n_inside"),
-                   F.min(F.when(F.col("t") >= F.col("xg"), F.col("seq"))).alias("first_due")))
+                   F.min(F.when(F.col("check_us") >= F.col("xg"), F.col("seq"))).alias("first_due")))
     closing = exps.select("kv_key", (F.col("j") - 1).alias("g"), F.col("e_seq").alias("next_seq"),
-                          F.col("e_t").alias("next_t"))
+                          F.col("e_check").alias("next_t"))
     gaps = (gap_x.join(inside, ["kv_key", "g"], "left").join(closing, ["kv_key", "g"], "left")
             .withColumn("death", F.coalesce("first_due",
                                             F.when(F.col("next_t") >= F.col("xg"), F.col("next_seq"))))
@@ -408,7 +426,7 @@ def _with_expiry(entries: DataFrame, live: DataFrame, final_us: int) -> DataFram
     values_in = (ops.where(F.col("command") != "EXPIRE").join(final_x.select("kv_key", "last_death"), "kv_key")
                  .where(F.col("last_death").isNull() | (F.col("seq") >= F.col("last_death")))
                  .withColumn("reset_seq", F.when(F.col("last_death").isNull(), F.col("reset_seq")))
-                 .drop("last_death", "t"))
+                 .drop("last_death", "t", "check_us"))
     survivors = entries.join(deaths, "kv_key", "left_anti")
     rows = _expiry_free(survivors, values_in).drop("expires_at")
     return (rows.join(final_x.where(F.col("x_end") > F.lit(final_us)), "kv_key")
@@ -429,8 +447,9 @@ def replay(entries: DataFrame, commands: DataFrame, aggregate_expiry_free: bool
     ``issued_at`` and finally against the last command's, which equals the
     stated rule when ``issued_at`` rises with ``seq``.
     """
-    writes = commands.withColumn("command", F.upper("command")).where(F.col("command").isin(*_WRITES))
-    last = commands.agg(F.max_by(F.unix_micros("issued_at"), "seq")).first()[0]
+    last = commands.agg(F.max(F.unix_micros("issued_at"))).first()[0]
+    writes = (with_check_time(commands).withColumn("command", F.upper("command"))
+              .where(F.col("command").isin(*_WRITES)))
     if last is None:
         return entries.select(*TABLE_COLUMNS, "expires_at")
     resets = (writes.where(F.col("command").isin(*_RESETS))
@@ -504,7 +523,7 @@ def _expire_by_scan(entries: DataFrame, cmds: DataFrame, as_of_ts: Column) -> Da
     # An EXPIRE without a lifetime changes nothing; a SETEX without one never expires.
     t = F.unix_micros("issued_at")
     c = (cmds.where(~((F.col("command") == "EXPIRE") & F.col("ttl_seconds").isNull()))
-         .select("kv_key", "seq", "command", "value", t.alias("t"),
+         .select("kv_key", "seq", "command", "value", F.col("check_us").alias("t"),
                  F.coalesce(t + F.col("ttl_seconds") * 1_000_000, never).alias("exp")))
     c = with_previous(c, ["kv_key"], "seq", ["exp"])
     start = entries.groupBy("kv_key").agg(F.max(F.unix_micros("expires_at")).alias("x0"),
@@ -548,8 +567,8 @@ def expire_as_of(entries: DataFrame, commands: DataFrame, as_of: str, method: st
     """
     instant = datetime.fromisoformat(as_of).replace(tzinfo=timezone.utc)
     as_of_ts = F.lit(instant)
-    cmds = (commands_named(commands, "SETEX", "EXPIRE").where(F.col("issued_at") <= as_of_ts)
-            .withColumn("command", F.upper("command")))
+    cmds = with_check_time(commands_named(commands, "SETEX", "EXPIRE").where(F.col("issued_at") <= as_of_ts)
+                           .withColumn("command", F.upper("command")))
     touched = cmds.select("kv_key").distinct()
     mine = entries.join(touched, "kv_key", "left_semi")
     if method == "auto":

@@ -38,33 +38,40 @@ def with_previous(df: DataFrame, keys: list[str], order: str, cols: list[str],
 
 
 def with_running(df: DataFrame, keys: list[str], order: str, sums: dict[str, str] | None = None,
-                 lasts: dict[str, str] | None = None, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+                 lasts: dict[str, str] | None = None, maxes: dict[str, str] | None = None,
+                 bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """``df`` plus running values per group in ``order`` (each row included).
 
     ``sums`` maps an output name to a numeric column: its running total.
     ``lasts`` maps an output name to a column: its last non-null value so far.
+    ``maxes`` maps an output name to a column: its running maximum.
+    With no ``keys`` the whole table is one group, still split by bucket.
     Rows are processed per (group, order bucket); each bucket starts from the
     totals and last values of the group's earlier buckets, taken from a
     per-bucket summary, so hot groups are split like in ``with_previous``.
     """
-    sums, lasts = sums or {}, lasts or {}
+    sums, lasts, maxes = sums or {}, lasts or {}, maxes or {}
     bucketed = df.withColumn("_bucket", F.shiftright(F.col(order), bucket_bits))
     upto = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = bucketed.select(
         "*",
         *[F.sum(c).over(upto).alias(f"_sum_{n}") for n, c in sums.items()],
-        *[F.last(c, ignorenulls=True).over(upto).alias(f"_last_{n}") for n, c in lasts.items()])
+        *[F.last(c, ignorenulls=True).over(upto).alias(f"_last_{n}") for n, c in lasts.items()],
+        *[F.max(c).over(upto).alias(f"_max_{n}") for n, c in maxes.items()])
     summary = bucketed.groupBy(*keys, "_bucket").agg(
         F.lit(0).alias("_dummy"),
         *[F.sum(c).alias(f"_tot_{n}") for n, c in sums.items()],
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_tail_{n}") for n, c in lasts.items()])
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_tail_{n}") for n, c in lasts.items()],
+        *[F.max(c).alias(f"_top_{n}") for n, c in maxes.items()])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         *keys, "_bucket",
         *[F.coalesce(F.sum(f"_tot_{n}").over(before), F.lit(0)).alias(f"_carry_sum_{n}") for n in sums],
-        *[F.last(f"_tail_{n}", ignorenulls=True).over(before).alias(f"_carry_last_{n}") for n in lasts])
+        *[F.last(f"_tail_{n}", ignorenulls=True).over(before).alias(f"_carry_last_{n}") for n in lasts],
+        *[F.max(f"_top_{n}").over(before).alias(f"_carry_max_{n}") for n in maxes])
     joined = local.join(carried, [*keys, "_bucket"], "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"_carry_sum_{n}") + F.coalesce(F.col(f"_sum_{n}"), F.lit(0))).alias(n) for n in sums],
-        *[F.coalesce(F.col(f"_last_{n}"), F.col(f"_carry_last_{n}")).alias(n) for n in lasts])
+        *[F.coalesce(F.col(f"_last_{n}"), F.col(f"_carry_last_{n}")).alias(n) for n in lasts],
+        *[F.greatest(F.col(f"_max_{n}"), F.col(f"_carry_max_{n}")).alias(n) for n in maxes])

@@ -243,3 +243,39 @@ def test_split_replay_matches_literal_replay_on_random_logs(spark, seed):
 
     split = rows_of(keyed.replay(entries, cmds, aggregate_expiry_free=True))
     assert split == {tuple(norm(x) for x in r) for r in expected}
+
+
+@pytest.mark.parametrize("seed", [21, 22, 23])
+def test_replay_with_times_going_backwards(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    # Made-up log whose issue times jitter backwards by up to 3 s while lifetimes are at
+    # least 4 s: expiry must follow "drop expired keys before every command" exactly.
+    entries_rows = [("hot", None, "h0", 1, T0 + dt.timedelta(seconds=40)), ("hash", "f", "x", 2, None)]
+    names = ["SET", "SETNX", "SETEX", "APPEND", "DEL", "EXPIRE", "HSET", "GET"]
+    weights = [3, 3, 4, 8, 1, 6, 5, 6]
+    rows, seq, clock = [], 100, T0
+    for _ in range(500):
+        key = "hot" if rnd.random() < 0.6 else rnd.choice(["hash", "k1", "k2"])
+        name = rnd.choices(names, weights)[0]
+        clock += dt.timedelta(seconds=rnd.choice([0, 1, 2, 3]))
+        at = clock - dt.timedelta(seconds=rnd.choice([0, 0, 1, 3]))
+        ttl = rnd.choice([4, 5, 8, 13]) if name in ("SETEX", "EXPIRE") else None
+        field = rnd.choice(["a", "b"]) if name == "HSET" else None
+        rows.append((seq, name, key, field, f"v{seq}", ttl, at))
+        seq += rnd.choice([1, 2, 50000])
+    entries = table(spark, *entries_rows)
+    cmds = commands(spark, *rows)
+
+    def rows_of(df):
+        return {tuple(norm(x) for x in r) for r in df.collect()}
+
+    expected = {tuple(norm(x) for x in r) for r in _literal_replay(entries_rows, rows, True, rows[-1][6])}
+    assert rows_of(keyed.replay(entries, cmds, aggregate_expiry_free=False)) == expected
+    assert rows_of(keyed.replay(entries, cmds, aggregate_expiry_free=True)) == expected
+    as_of = rows[len(rows) // 2][6]
+    chosen = [c for c in rows if c[1] in ("SETEX", "EXPIRE") and c[6] <= as_of]
+    want = {tuple(norm(x) for x in r) for r in _literal_replay(entries_rows, chosen, False, as_of)}
+    for method in ("fold", "scan"):
+        got = rows_of(keyed.expire_as_of(entries, cmds, as_of.strftime("%Y-%m-%d %H:%M:%S.%f"), method=method))
+        assert got == want, method

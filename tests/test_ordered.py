@@ -34,3 +34,16 @@ def test_with_running_matches_plain_windows(spark):
     want = {(r.g, r.s): (r.t, r.l) for r in df.select(
         "g", "s", F.sum("v").over(w).alias("t"), F.last("m", ignorenulls=True).over(w).alias("l")).collect()}
     assert got == want
+
+
+def test_running_max_over_the_whole_table(spark):
+    from rillet.operators.ordered import with_running
+    rnd = random.Random(8)
+    rows = [(s, rnd.randrange(1000)) for s in rnd.sample(range(0, 3000), 900)]
+    df = spark.createDataFrame(rows, "s long, v long")
+    got = {r.s: r.top for r in with_running(df, [], "s", maxes={"top": "v"}, bucket_bits=6).collect()}
+    best, want = -1, {}
+    for s, v in sorted(rows):
+        best = max(best, v)
+        want[s] = best
+    assert got == want
