@@ -100,14 +100,17 @@ def _index(spark: SparkSession, folder: str) -> RangeIndex:
 
 
 def load_ip_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rules (line number, first and last address, province, city) from the rule lines."""
     return load_rules(_rule_lines(spark, folder))
 
 
 def validate_ip_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule line that breaks the range-table rules, with its reason; empty when valid."""
     return validate_rules(_rule_lines(spark, folder))
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every access-log row judged: client address, its number, or the reason for rejecting it."""
     return parse_log_lines(read_table(spark, folder, "access_log"))
 
 
@@ -154,10 +157,12 @@ def count_areas(index: RangeIndex, accepted: DataFrame) -> DataFrame:
 
 
 def area_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted hits per area label, the unknown area included."""
     return count_areas(_index(spark, folder), _accepted(spark, folder))
 
 
 def area_counts_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits per area for areas a rule covers (the unknown area left out)."""
     return area_counts(spark, folder).where(F.col("area") != F.lit(UNKNOWN_AREA))
 
 
@@ -168,6 +173,7 @@ def top_known_areas(spark: SparkSession, folder: str, n: int = 10, start: int =
 
 
 def geolocate_distinct_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Province and city (or not found) for every distinct accepted client address."""
     addresses = _accepted(spark, folder).select("ip_num").distinct()
     located = _index(spark, folder).lookup(addresses)
     return located.select("ip_num", number_to_dotted("ip_num").alias("dotted"),
@@ -186,6 +192,7 @@ def client_hits_top(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 
 def unmatched_client_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted client addresses no rule covers, with their hits: gaps in the range table."""
     labelled = _index(spark, folder).label_counts(_accepted(spark, folder))
     unmatched = labelled.where(~F.col("matched"))
     return (unmatched.groupBy("ip_num").agg(F.sum("hits").cast("bigint").alias("hits"))

@@ -15,42 +15,52 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after all SET, SETEX and HSET commands (largest ``seq`` wins per key and field)."""
     return keyed.upsert(*_inputs(spark, folder))
 
 
 def keyed_insert_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after SETNX: absent keys get their first SETNX value."""
     return keyed.insert_absent(*_inputs(spark, folder))
 
 
 def keyed_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers to GET and HGET commands from the table, null on a miss."""
     return keyed.lookup(*_inputs(spark, folder))
 
 
 def keyed_exists(spark: SparkSession, folder: str) -> DataFrame:
+    """EXISTS commands whose key has a row in the table."""
     return keyed.exists(*_inputs(spark, folder))
 
 
 def keyed_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """The table without the keys of any DEL command."""
     return keyed.delete(*_inputs(spark, folder))
 
 
 def keyed_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after APPEND commands in ``seq`` order (hash keys untouched)."""
     return keyed.append(*_inputs(spark, folder))
 
 
 def keyed_expire(spark: SparkSession, folder: str, as_of: str = EXPIRY_AS_OF) -> DataFrame:
+    """Rows alive at ``as_of`` after the SETEX and EXPIRE commands issued up to then."""
     return keyed.expire_as_of(*_inputs(spark, folder), as_of)
 
 
 def keyed_field_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hash key's field-to-value map after the bulk writes."""
     return keyed.field_maps(keyed.upsert(*_inputs(spark, folder)))
 
 
 def keyed_hash_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers to HGETALL commands: the map of the key's fields (empty when none)."""
     return keyed.hash_reads(*_inputs(spark, folder))
 
 
 def keyed_command_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after replaying the whole command log in order, expiry included."""
     return keyed.replay(*_inputs(spark, folder))
 
 

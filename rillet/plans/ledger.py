@@ -18,31 +18,38 @@ def _commits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Half-open offset range and distinct records per topic partition of the whole log."""
     return offsets.offset_ranges(_records(spark, folder))
 
 
 def offset_ledger_export(spark: SparkSession, folder: str, group: str = "wordcount-live") -> DataFrame:
+    """Ledger entries (key, field, next offset as text) a group writes after reading the whole log."""
     return offsets.ledger_entries(offsets.offset_ranges(_records(spark, folder)), group)
 
 
 def ledger_latest_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Current next offset per group, topic and partition: the latest write wins, rewinds included."""
     return offsets.latest_offsets(_commits(spark, folder))
 
 
 def resume_start_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each group resumes in every partition of its topics (ledger, else the log start)."""
     return offsets.resume_positions(_records(spark, folder), offsets.latest_offsets(_commits(spark, folder)))
 
 
 def records_to_resume(spark: SparkSession, folder: str, group: str = "area-loader") -> DataFrame:
+    """The distinct records ``group`` still has to consume from its resume positions."""
     positions = resume_start_offsets(spark, folder).where(F.col("group_id") == F.lit(group))
     return offsets.records_from(_records(spark, folder), positions)
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Offset distance and pending distinct records behind each committed position."""
     return offsets.lag_per_partition(_records(spark, folder), offsets.latest_offsets(_commits(spark, folder)))
 
 
 def ledger_rewinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger writes that moved a position backwards, with the offsets before and after."""
     return offsets.rewinds(_commits(spark, folder))
 
 

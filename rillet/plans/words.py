@@ -55,6 +55,7 @@ def word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per token of every text line, with its file, line and 1-based position."""
     lines = read_table(spark, folder, "word_files")
     return lines.select("file_name", "line_no",
                         F.posexplode(split_tokens("line")).alias("pos", "token")).select(
@@ -76,6 +77,7 @@ def topic_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct words (theta sketch) and the exact number of tokens."""
     t = tokens(read_table(spark, folder, "word_files"), "line")
     return t.agg(distinct_estimate(F.col("word")).cast("double").alias("words"),
                  F.count(F.lit(1)).alias("tokens"))
