@@ -40,4 +40,5 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_jdbc(spark: SparkSession, url: str, table: str,
               properties: dict[str, str] | None = None) -> DataFrame:
+    """A database table through Spark's JDBC source (filters and columns pushed down)."""
     return spark.read.jdbc(url, table, properties=properties or {})

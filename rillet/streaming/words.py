@@ -50,6 +50,7 @@ def per_batch_counts(stream: DataFrame, text: Column, batch_time: Column, out_pa
 
 
 def per_batch_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """``batch_time, word, count`` from the batch folders (pieces of one tick summed)."""
     batches = read_batches(spark, out_path, BATCH_COUNT_SCHEMA)
     return batches.groupBy("batch_time", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
@@ -64,6 +65,7 @@ def running_counts(stream: DataFrame, text: Column, out_path: str, checkpoint: s
 
 
 def running_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """Final ``word, count``: each word's total from the last batch that changed it."""
     return latest_per_key(read_batches(spark, out_path, COUNT_SCHEMA), ["word"], ["count"])
 
 
@@ -94,6 +96,7 @@ def sliding_counts(stream: DataFrame, text: Column, time_col: str, out_path: str
 
 
 def sliding_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """Final count per window and word: the value from the last batch that changed it."""
     return latest_per_key(read_batches(spark, out_path, WINDOW_COUNT_SCHEMA),
                           ["window_start", "word"], ["window_end", "count"]).select(
         "window_start", "window_end", "word", "count")
