@@ -355,3 +355,20 @@ def late_log_lines(spark: SparkSession, folder: str, min_lag_seconds: int = 3600
     lagged = j.select(_server().alias("server"), lag.alias("lag")).where(F.col("lag") >= min_lag_seconds)
     return lagged.groupBy("server").agg(F.count(F.lit(1)).alias("late_lines"),
                                         F.max("lag").alias("max_lag_seconds"))
+
+
+def status_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted hits per area and HTTP status class (``2xx`` ... ``5xx``), to spot failing regions.
+
+    The class comes from the JSON ``status`` member; anything that is not a
+    three-digit status gives the class ``other``.
+    """
+    log = read_table(spark, folder, "access_log").select("line")
+    j = with_clientip(log, "line", extra=("status",)).drop("line")
+    ip = with_ip_number(j, "clientip", "ip_num").where(F.col("is_object") & F.col("ip_num").isNotNull())
+    status_class = (F.when(F.col("status").rlike("^[1-5][0-9][0-9]\\z"), F.concat(F.substring("status", 1, 1), F.lit("xx")))
+                    .otherwise(F.lit("other")))
+    hits = ip.select("ip_num", status_class.alias("status_class"))
+    area = area_label(F.col("province"), F.col("city"), F.col("matched"))
+    return (_index(spark, folder).lookup(hits).groupBy(area.alias("area"), "status_class")
+            .agg(F.count(F.lit(1)).alias("hits")))

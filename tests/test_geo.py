@@ -290,3 +290,22 @@ def test_area_job_can_fail_on_bad_lines(spark):
     with pytest.raises(ValueError, match="rejected log line"):
         geo.run_area_job(spark, table_folder("odd"), f"{db}.area_sum", on_error="fail")
     assert not spark.catalog.tableExists(f"{db}.area_sum")
+
+
+def test_status_by_area_matches_brute_force(spark, brute_geo):
+    import json as _json
+    import re as _re
+
+    from tests.brute import json_object
+    folder, rules, parsed = brute_geo
+    lines = duckdb.connect().execute(f"select log_file, line_no, line from '{folder}/access_log.parquet'").fetchall()
+    expected = collections.Counter()
+    for (_, _, line), (_, _, reason, _, ip) in zip(lines, parsed):
+        if reason is not None:
+            continue
+        value = json_object(line).get("status")
+        text = None if value is None else (value if isinstance(value, str) else _json.dumps(value))
+        cls = text[0] + "xx" if text is not None and _re.fullmatch(r"[1-5][0-9][0-9]", text) else "other"
+        expected[(rules.area(ip), cls)] += 1
+    got = {(r.area, r.status_class): r.hits for r in geo.status_by_area(spark, folder).collect()}
+    assert got == dict(expected)
