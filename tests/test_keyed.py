@@ -1,4 +1,7 @@
-"""Keyed-table operators: hand-made cases and a literal replay of the command log."""
+"""Keyed-table operators: hand-made cases and a literal replay of the command log.
+
+Every table built in this file is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Previous-row lookup within groups, split into order buckets."""
+"""Previous-row lookup within groups, split into order buckets.
+
+Every table built in this file is made up for the tests.
+"""
 
 from __future__ import annotations
 

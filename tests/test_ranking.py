@@ -1,4 +1,7 @@
-"""Top-n with ranks and a start offset."""
+"""Top-n with ranks and a start offset.
+
+Every table built in this file is made up for the tests.
+"""
 
 from __future__ import annotations
 
