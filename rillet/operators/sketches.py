@@ -11,13 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_estimate(col: Column, lg_nominal_entries: int = 16) -> Column:
+def distinct_estimate(col: Column, lg_nominal_entries: int = 16, strings: bool = False) -> Column:
     """Theta-sketch distinct count.
 
     Exact up to 2^lg_nominal_entries distinct values; beyond that the relative
     standard error is about 1 / sqrt(2^lg_nominal_entries) (0.4% at 16).
+    The sketch skips empty strings, so for a string column (``strings=True``)
+    the empty string is counted separately as one more value when present.
     """
-    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_nominal_entries))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_nominal_entries))
+    if strings:
+        estimate = estimate + F.coalesce(F.max(F.when(col == F.lit(""), F.lit(1))), F.lit(0))
+    return estimate
 
 
 def frequent_items(df: DataFrame, item: str, min_share: float, report_share: float,

@@ -79,7 +79,7 @@ def topic_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct words (theta sketch) and the exact number of tokens."""
     t = tokens(read_table(spark, folder, "word_files"), "line")
-    return t.agg(distinct_estimate(F.col("word")).cast("double").alias("words"),
+    return t.agg(distinct_estimate(F.col("word"), strings=True).cast("double").alias("words"),
                  F.count(F.lit(1)).alias("tokens"))
 
 

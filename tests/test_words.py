@@ -25,6 +25,8 @@ def test_approx_distinct_words_within_two_percent(spark, exact_counts):
     row = words.approx_distinct_words(spark, folder).collect()[0]
     assert row.tokens == sum(counts.values())
     assert abs(row.words - len(counts)) <= 0.02 * len(counts)
+    if len(counts) < 65_536:
+        assert row.words == len(counts)  # exact below the sketch's nominal size, "" included
 
 
 def test_heavy_hitters_bounds(spark, exact_counts):
