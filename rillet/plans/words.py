@@ -185,3 +185,37 @@ SELECT to_timestamp(((SELECT CAST(floor(max(epoch_us(arrived_at)) / 2000000) AS
        word, CAST(sum(w) AS BIGINT) AS total
 FROM weighted GROUP BY word HAVING sum(w) > 0
 """
+
+
+def word_file_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Text files whose lines repeat an earlier file's lines exactly: ``file_name, original,
+    lines, delay_seconds``.
+
+    Every file gets a content fingerprint (line count and two order-independent
+    sums of 64-bit line hashes), so files are matched by grouping, never in
+    pairs.  The first arrival per fingerprint is a partial aggregate; later
+    arrivals with the same fingerprint are redeliveries that a file stream
+    would count again.
+    """
+    lines = read_table(spark, folder, "word_files")
+    files = lines.groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("lines"),
+        F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash("line_no", "line").cast("decimal(38,0)")).alias("h2"))
+    fingerprint = ["lines", "h1", "h2"]
+    firsts = files.groupBy(*fingerprint).agg(
+        F.min_by(F.struct("file_name", "arrived_at"), F.struct("arrived_at", "file_name")).alias("first"))
+    return (files.join(firsts, fingerprint)
+            .where(F.col("file_name") != F.col("first.file_name"))
+            .select("file_name", F.col("first.file_name").alias("original"), "lines",
+                    (F.unix_seconds("arrived_at") - F.unix_seconds("first.arrived_at")).alias("delay_seconds")))
+
+
+def agent_event_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agent host and hour of arrival: events delivered more than once as identical rows,
+    and how many extra copies arrived."""
+    events = read_table(spark, folder, "agent_events")
+    copies = (events.groupBy("agent_host", "received_at", "event_time", "body")
+              .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
+    return (copies.groupBy("agent_host", F.date_trunc("hour", "received_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("events"), F.sum(F.col("copies") - 1).cast("bigint").alias("extra_copies")))

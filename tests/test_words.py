@@ -61,3 +61,40 @@ def test_window_of_running_totals_on_ticks(spark):
     assert got == {"a": 5, "b": 4, "c": 2}
     end = words.window_of_running_totals(df, "arrived_at", "line", 2).first().window_end
     assert end == t0 + dt.timedelta(seconds=6)
+
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_redeliveries_and_duplicates_match_brute_force(spark, scale):
+    import datetime as dt
+    folder = table_folder(scale)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    files: dict = {}
+    for name, arrived, line_no, line in con.execute(
+            f"select file_name, arrived_at, line_no, line from '{folder}/word_files.parquet'").fetchall():
+        f = files.setdefault(name, {"arrived": arrived, "lines": []})
+        f["arrived"] = min(f["arrived"], arrived)
+        f["lines"].append((line_no, line))
+    by_content: dict = {}
+    for name, f in files.items():
+        by_content.setdefault(tuple(sorted(f["lines"])), []).append((f["arrived"], name))
+    expected = {}
+    for group in by_content.values():
+        group.sort()
+        first_at, first = group[0]
+        for at, name in group[1:]:
+            expected[name] = (first, int((at - first_at).total_seconds()))
+    got = {r.file_name: (r.original, r.delay_seconds) for r in words.word_file_redeliveries(spark, folder).collect()}
+    assert got == expected
+    assert got or scale != "sf0.1"  # the larger table holds redelivered files
+    events = collections.Counter(con.execute(
+        f"select agent_host, received_at, event_time, body from '{folder}/agent_events.parquet'").fetchall())
+    want = collections.defaultdict(lambda: [0, 0])
+    for (host, received, _, _), n in events.items():
+        if n > 1:
+            hour = received.astimezone(dt.timezone.utc).replace(tzinfo=None, minute=0, second=0, microsecond=0)
+            want[(host, hour)][0] += 1
+            want[(host, hour)][1] += n - 1
+    got = {(r.agent_host, r.hour): [r.events, r.extra_copies] for r in words.agent_event_duplicates(spark, folder).collect()}
+    assert got == dict(want) and got
