@@ -146,8 +146,10 @@ class _KeyFold:
     """Fold one key's table rows and commands, in ``seq`` order, into its final rows.
 
     Before every command the key is dropped if its expiry is at or before the
-    command's time; after the last one, if it is at or before ``final_us``.
-    Only the key's current rows are held, never its command history.
+    command's check time (the latest issue time of the log so far, see
+    ``with_check_time``); after the last one, if it is at or before
+    ``final_us``.  Only the key's current rows are held, never its command
+    history.
     """
 
     def __init__(self, key: str, setex_replaces: bool):
