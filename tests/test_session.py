@@ -13,10 +13,19 @@ def test_scratch_folders_live_under_the_checkpoint_dir(spark):
 
 
 def test_build_session_keeps_existing_settings(spark):
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    same = build_session()
-    assert same.conf.get("spark.sql.session.timeZone") == "UTC"
-    assert same.conf.get("spark.sql.adaptive.enabled") == "true"
+    from rillet.session import DEFAULT_CONF
+    before = {k: spark.conf.get(k, None) for k in DEFAULT_CONF}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        same = build_session()
+        assert same.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "false"
+        assert same.conf.get("spark.sql.adaptive.enabled") == "true"
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def test_materialize_round_trips(spark):
