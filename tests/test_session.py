@@ -22,6 +22,8 @@ def test_build_session_keeps_existing_settings(spark):
         assert same.conf.get("spark.sql.adaptive.enabled") == "true"
     finally:
         for k, v in before.items():
+            if spark.conf.get(k, None) == v:
+                continue
             if v is None:
                 spark.conf.unset(k)
             else:
