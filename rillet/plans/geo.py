@@ -60,6 +60,7 @@ BROADCAST_ROWS_CONF = "rillet.range.broadcastRows"
 REUSE_VALIDATED_CONF = "rillet.range.reuseValidated"
 
 _validated: dict[tuple, RangeIndex] = {}
+_VALIDATED_KEPT = 8  # rule versions remembered per process, most recent first
 
 
 def _files_fingerprint(spark: SparkSession, path: str) -> tuple:
@@ -96,6 +97,8 @@ def _index(spark: SparkSession, folder: str) -> RangeIndex:
     index = RangeIndex(require_valid(_rule_lines(spark, folder)), broadcast_rows=limit)
     if key is not None:
         _validated[key] = index
+        while len(_validated) > _VALIDATED_KEPT:
+            _validated.pop(next(iter(_validated)))
     return index
 
 
