@@ -22,7 +22,11 @@ def data_dir() -> str:
 
 
 def table_folder(name: str) -> str:
-    return os.path.join(data_dir(), name)
+    """A table folder under ``TEST_DATA_DIR``; cases on the optional ``odd`` copy skip without it."""
+    path = os.path.join(data_dir(), name)
+    if name == "odd" and not os.path.isdir(path):
+        pytest.skip("no odd copy of the tables next to the scale folders")
+    return path
 
 
 @pytest.fixture(scope="session")
