@@ -309,3 +309,21 @@ def test_status_by_area_matches_brute_force(spark, brute_geo):
         expected[(rules.area(ip), cls)] += 1
     got = {(r.area, r.status_class): r.hits for r in geo.status_by_area(spark, folder).collect()}
     assert got == dict(expected)
+
+
+def test_geolocate_hits_rows_match_brute_force(spark, brute_geo):
+    folder, rules, parsed = brute_geo
+    expected = collections.Counter()
+    for f, n, reason, text, ip in parsed:
+        if reason is None:
+            r = rules.find(ip)
+            expected[(f, n, text, ip, r[2] if r else None, r[3] if r else None, rules.area(ip), r is not None)] += 1
+    got = collections.Counter(tuple(r) for r in geo.geolocate_hits(spark, folder).collect())
+    assert got == expected
+    texts = collections.Counter()
+    for _, _, reason, text, _ in parsed:
+        if text is not None:
+            texts[text] += 1
+    numbers = {r.clientip: (r.ip_num, r.valid) for r in geo.ip_to_number(spark, folder).collect()}
+    from tests.brute import ip_number
+    assert numbers == {t: (ip_number(t), ip_number(t) is not None) for t in texts}
