@@ -35,8 +35,9 @@ def jobs() -> dict:
 
 def main(argv: list[str] | None = None) -> None:
     registry = jobs()
-    parser = argparse.ArgumentParser(prog="python -m rillet", description="Run a rillet batch job.")
-    parser.add_argument("job", choices=sorted(registry))
+    parser = argparse.ArgumentParser(prog="python -m rillet", description="Run a rillet batch job.",
+                                     epilog="jobs: " + ", ".join(sorted(registry)))
+    parser.add_argument("job", choices=sorted(registry), metavar="job", help="name of the job to run")
     parser.add_argument("folder", help="folder of <table>.parquet inputs")
     parser.add_argument("--output", help="new folder to write the result to as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
