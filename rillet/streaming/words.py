@@ -32,7 +32,10 @@ def per_batch_counts(stream: DataFrame, text: Column, batch_time: Column, out_pa
     ``batch_time`` names the batch a row belongs to (the arrival tick).  Each
     micro-batch is counted by ``(batch_time, word)`` and written to its own
     folder; the first ``show_rows`` rows of it are printed.  Should one tick
-    straddle two micro-batches, reading the result sums the pieces.
+    straddle two micro-batches, reading the result sums the pieces.  For a
+    live socket, whose lines carry no time, pass ``F.current_timestamp()``
+    with ``processing_time`` set to the batch interval: every micro-batch is
+    then one tick of the processing clock.
     """
     hooks = hooks or BatchHooks()
     spark = stream.sparkSession
