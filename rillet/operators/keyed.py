@@ -293,8 +293,7 @@ def _expiry_free(entries: DataFrame, live: DataFrame) -> DataFrame:
 
     ``live`` holds, per key, the commands from its last SET/SETEX/DEL on (or
     all of them when there is none), with ``reset_seq``.  Without SETEX or
-    EXPIRE among them (nor an HSET without a field, which would put a plain
-    row into a hash), and with no expiry on the starting rows, no key can
+    EXPIRE among them, and with no expiry on the starting rows, no key can
     expire, and the sequential rules reduce to aggregates:
 
     * the starting state is the reset (SET: a plain row; DEL: nothing) or,
@@ -321,27 +320,52 @@ def _expiry_free(entries: DataFrame, live: DataFrame) -> DataFrame:
                .unionByName(hash_start.select("kv_key").distinct().select(
                    "kv_key", F.lit("hash").alias("kind"), F.lit(None).cast("string").alias("base"),
                    F.lit(None).cast("long").alias("base_seq"))))
-    creators = (rest.groupBy("kv_key").agg(F.min_by(F.struct("command", "value", "seq"), "seq").alias("c"))
+    creators = (rest.groupBy("kv_key").agg(F.min_by(F.struct("command", "field", "value", "seq"), "seq").alias("c"))
                 .join(started.select("kv_key"), "kv_key", "left_anti")
                 .select("kv_key",
-                        F.when(F.col("c.command") == "HSET", F.lit("hash")).otherwise(F.lit("plain")).alias("kind"),
-                        F.when(F.col("c.command") == "SETNX", F.col("c.value"))
+                        F.when((F.col("c.command") == "HSET") & F.col("c.field").isNotNull(), F.lit("hash"))
+                         .otherwise(F.lit("plain")).alias("kind"),
+                        F.when(F.col("c.command").isin("SETNX", "HSET"), F.col("c.value"))
                          .when(F.col("c.command") == "APPEND", F.lit("")).alias("base"),
-                        F.when(F.col("c.command").isin("SETNX", "APPEND"), F.col("c.seq")).alias("base_seq")))
+                        F.when(F.col("c.command") != "HSET", F.col("c.seq"))
+                         .when(F.col("c.field").isNull(), F.col("c.seq")).alias("base_seq")))
     kinds = started.unionByName(creators)
     appends = rest.where(F.col("command") == "APPEND").select("kv_key", "seq", "value")
-    appended = _concat_in_order(appends)
-    plain = (kinds.where(F.col("kind") == "plain").join(appended, "kv_key", "left")
-             .select("kv_key", F.lit(None).cast("string").alias("field"),
-                     F.when(F.col("appended").isNull(), F.col("base"))
-                      .otherwise(F.concat(F.coalesce("base", F.lit("")), F.col("appended"))).alias("value"),
-                     F.greatest("base_seq", "last_seq").alias("seq")))
-    hsets = rest.where(F.col("command") == "HSET").select("kv_key", "field", "value", "seq")
-    hashes = (hash_start.unionByName(hsets).join(kinds.where(F.col("kind") == "hash").select("kv_key"),
-                                                 "kv_key", "left_semi")
+
+    def with_appends(base: DataFrame, after: str | None) -> DataFrame:
+        """Plain rows: ``base`` followed by the key's APPEND values (after seq ``after``)."""
+        tail = appends
+        if after is not None:
+            tail = tail.join(base.select("kv_key", F.col(after).alias("_after")), "kv_key").where(
+                F.col("seq") > F.col("_after")).drop("_after")
+        appended = _concat_in_order(tail)
+        return (base.join(appended, "kv_key", "left")
+                .select("kv_key", F.lit(None).cast("string").alias("field"),
+                        F.when(F.col("appended").isNull(), F.col("base"))
+                         .otherwise(F.concat(F.coalesce("base", F.lit("")), F.col("appended"))).alias("value"),
+                        F.greatest("base_seq", "last_seq").alias("seq")))
+
+    plain = with_appends(kinds.where(F.col("kind") == "plain").select("kv_key", "base", "base_seq"), None)
+    # A hash key stops taking fields at its first HSET without a field: that adds a plain row,
+    # after which the key behaves as plain (later APPENDs go to that row).  A key that starts
+    # with a plain row as well never takes fields.
+    frozen = plain_start.select("kv_key").distinct().withColumn("frozen", F.lit(True))
+    cuts = (rest.where((F.col("command") == "HSET") & F.col("field").isNull()).groupBy("kv_key")
+            .agg(F.min_by(F.struct("value", "seq"), "seq").alias("cut")))
+    hash_keys = (kinds.where(F.col("kind") == "hash").select("kv_key").distinct()
+                 .join(frozen, "kv_key", "left").join(cuts, "kv_key", "left"))
+    updates = (rest.where((F.col("command") == "HSET") & F.col("field").isNotNull())
+               .select("kv_key", "field", "value", "seq")
+               .join(hash_keys.where(F.col("frozen").isNull()).select("kv_key", F.col("cut.seq").alias("cut_seq")),
+                     "kv_key")
+               .where(F.col("cut_seq").isNull() | (F.col("seq") < F.col("cut_seq"))).drop("cut_seq"))
+    hashes = (hash_start.join(hash_keys, "kv_key", "left_semi").unionByName(updates)
               .groupBy("kv_key", "field").agg(F.max_by(F.struct("value", "seq"), "seq").alias("w"))
               .select("kv_key", "field", "w.value", "w.seq"))
-    return plain.unionByName(hashes).withColumn("expires_at", F.lit(None).cast("timestamp"))
+    cut_rows = with_appends(
+        hash_keys.where(F.col("frozen").isNull() & F.col("cut").isNotNull())
+        .select("kv_key", F.col("cut.value").alias("base"), F.col("cut.seq").alias("base_seq")), "base_seq")
+    return plain.unionByName(hashes).unionByName(cut_rows).withColumn("expires_at", F.lit(None).cast("timestamp"))
 
 
 def _with_expiry(entries: DataFrame, live: DataFrame, final_us: int) -> DataFrame:
@@ -465,18 +489,15 @@ def replay(entries: DataFrame, commands: DataFrame, aggregate_expiry_free: bool
     if aggregate_expiry_free:
         flags = (live.groupBy("kv_key")
                  .agg(F.bool_or(F.col("command").isin("SETEX", "EXPIRE")).alias("sets_expiry"),
-                      F.bool_or((F.col("command") == "HSET") & F.col("field").isNull()).alias("odd_hset"),
                       F.max("reset_seq").alias("reset_seq"))
                  .join(entries.groupBy("kv_key").agg(F.max("expires_at").alias("x")), "kv_key", "left"))
-        free = flags.where(~F.col("sets_expiry") & ~F.col("odd_hset")
-                           & (F.col("reset_seq").isNotNull() | F.col("x").isNull())).select("kv_key")
-        timed = flags.where(~F.col("odd_hset")).select("kv_key").join(free, "kv_key", "left_anti")
+        free = flags.where(~F.col("sets_expiry") & (F.col("reset_seq").isNotNull() | F.col("x").isNull())).select("kv_key")
+        timed = flags.select("kv_key").join(free, "kv_key", "left_anti")
         simple = _expiry_free(entries.join(free, "kv_key", "left_semi"), live.join(free, "kv_key", "left_semi"))
         simple = simple.unionByName(_with_expiry(entries.join(timed, "kv_key", "left_semi"),
                                                  live.join(timed, "kv_key", "left_semi"), int(last)))
-        handled = flags.where(~F.col("odd_hset")).select("kv_key")
-        live = live.join(handled, "kv_key", "left_anti")
-        folded_keys = touched.join(handled, "kv_key", "left_anti")
+        live = live.join(flags.select("kv_key"), "kv_key", "left_anti")
+        folded_keys = touched.join(flags.select("kv_key"), "kv_key", "left_anti")
     else:
         simple = None
         folded_keys = touched

@@ -234,7 +234,7 @@ def test_split_replay_matches_literal_replay_on_random_logs(spark, seed):
         name = rnd.choices(names, weights)[0]
         now += dt.timedelta(seconds=rnd.choice([0, 1, 1, 2, 5]))
         ttl = rnd.choice([1, 2, 3, 5, 8, 20]) if name in ("SETEX", "EXPIRE") else None
-        field = rnd.choice(["a", "b"]) if name == "HSET" else None
+        field = rnd.choice(["a", "b", "a", "b", None]) if name == "HSET" else None
         rows.append((seq, name if rnd.random() < 0.9 else name.lower(), key, field, f"v{seq}", ttl, now))
         seq += rnd.choice([1, 3, 40000])
     entries = table(spark, *entries_rows)
