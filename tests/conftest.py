@@ -35,6 +35,7 @@ def spark():
 
     builder = (SparkSession.builder.master("local[4]").appName("rillet-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true"))
