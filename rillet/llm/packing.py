@@ -8,41 +8,61 @@ and its rest seeds the next window, so full windows hold no padding.
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 SHARD_TOKENS = 4_000_000
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 600_000
+#: Printable ASCII and accented letters, without the "<" that may start a special token.
+PLAIN = regex.compile(r"[!-;=-~À-ÖØ-öø-ÿ]*").fullmatch
 
 
 class Encoder(dict):
     """Token ids (little-endian 32-bit) of texts, remembering those of each space-free chunk.
 
-    The tokenizer splits at white space before anything else, so a text's ids are
-    those of its chunks in a row. ``__missing__`` runs the tokenizer for new chunks only.
+    For tokenizers that lower-case, drop white space and then split by a pattern: a
+    text's ids are those of its chunks in a row, and a chunk's those of its parts.
+    ``__missing__`` runs the tokenizer for new chunks, and for plain ones, which
+    normalisation only lower-cases, just its word model for new parts.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
+        self.split = regex.compile(split["pattern"]["Regex"]).findall
+        as_bytes = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = {ord(c): as_bytes(c)[0][0] for c in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
+        self.parts: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids if chunk else []
-        self[chunk] = packed = np.array(ids, "<u4").tobytes()
+        if PLAIN(chunk):
+            packed = b"".join([self.parts.get(p) or self._part(p) for p in self.split(chunk.lower())])
+        else:
+            packed = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        self[chunk] = packed
+        return packed
+
+    def _part(self, part: str) -> bytes:
+        self.parts[part] = packed = np.array([t.id for t in self.model.tokenize(part.translate(self.letters))], "<u4").tobytes()
         return packed
 
     def encode(self, text: str) -> bytes:
         if len(self) > CACHE_ENTRIES:
             self.clear()
-        return b"".join(map(self.__getitem__, re.split("[ \n]", text)))
+        if len(self.parts) > CACHE_ENTRIES:
+            self.parts.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 class Shard:

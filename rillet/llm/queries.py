@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import decontaminate, main_text, neighbours, packing, quality, secrets, toxicity
+from rillet.llm import decontaminate, jaccard, main_text, neighbours, packing, quality, repeats, secrets, toxicity
 from rillet.sources.tables import read_table
 
 #: Neighbours further than 1/RELAX of the current radius are skipped; see the recall test.
@@ -86,3 +86,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score_quality(model, docs.select("doc_id", "text"))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document, named by its smallest id."""
+    return jaccard.link_documents(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    length = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", length.alias("n_bytes"), (length - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
