@@ -7,20 +7,31 @@ from pyspark.sql import functions as F
 
 from rillet.functions.barrier import once
 
-_SCHEMA = "clientip STRING, _corrupt_record STRING"
-
 # Lenient only where the log writers are: unquoted field names.  Everything
 # else is strict JSON (no single quotes, no NaN, no comments).
 _OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "allowUnquotedFieldNames": "true",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowComments": "false",
 }
 
-_JSON_SPACE = "[ \\t\\r\\n]*"
+
+def _parse(line: Column, fields: tuple[str, ...]) -> Column:
+    """The line as the first of two array elements; the second marks its end.
+
+    A JSON parser stops after the first value.  In an array with an end mark,
+    trailing text or a second object leaves something other than two elements.
+    """
+    members = ", ".join(f"`{f}`: STRING" for f in (*fields, "_line_end"))
+    return F.from_json(F.concat(F.lit("["), line, F.lit(',{"_line_end":"1"}]')),
+                       f"ARRAY<STRUCT<{members}>>", _OPTIONS)
+
+
+def _is_object(parsed: Column) -> Column:
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull()
+                      & (F.get(parsed, F.lit(1))["_line_end"] == "1"), F.lit(False))
 
 
 def parse_clientip(line: Column | str) -> Column:
@@ -32,14 +43,10 @@ def parse_clientip(line: Column | str) -> Column:
     the member is missing or JSON null.
     """
     line = F.col(line) if isinstance(line, str) else line
-    parsed = F.from_json(line, _SCHEMA, _OPTIONS)
-    # The parser stops after the first value; require the line to end with
-    # the object's closing brace so that trailing text is rejected too.
-    shaped = line.rlike("^" + _JSON_SPACE + "\\{.*\\}" + _JSON_SPACE + "\\z")
-    is_object = (F.coalesce(shaped, F.lit(False)) & parsed.isNotNull()
-                 & parsed["_corrupt_record"].isNull())
+    parsed = _parse(line, ("clientip",))
+    is_object = _is_object(parsed)
     return F.struct(is_object.alias("is_object"),
-                    F.when(is_object, parsed["clientip"]).alias("clientip"))
+                    F.when(is_object, F.get(parsed, F.lit(0))["clientip"]).alias("clientip"))
 
 
 def with_clientip(df: DataFrame, line: str = "line", extra: tuple[str, ...] = ()) -> DataFrame:
@@ -48,14 +55,10 @@ def with_clientip(df: DataFrame, line: str = "line", extra: tuple[str, ...] = ()
     ``extra`` names further top-level members to extract as strings (same
     rules as ``clientip``; null for lines that are not one JSON object).  The
     JSON parse sits alone behind a one-row generator, so it runs once per
-    line however many later columns and filters use its result.  (A parsed
-    struct is null only for blank input, which the shape check rejects.)
+    line however many later columns and filters use its result.
     """
-    schema = "clientip STRING, " + "".join(f"`{f}` STRING, " for f in extra) + "_corrupt_record STRING"
-    names = ["_j_clientip", *[f"_j_{f}" for f in extra], "_j_corrupt"]
-    parsed = df.select("*", once(F.from_json(F.col(line), schema, _OPTIONS)).alias(*names))
-    shaped = F.col(line).rlike("^" + _JSON_SPACE + "\\{.*\\}" + _JSON_SPACE + "\\z")
-    is_object = F.coalesce(shaped, F.lit(False)) & F.col("_j_corrupt").isNull()
+    fields = ("clientip", *extra)
+    parsed = df.select("*", once(F.struct(_parse(F.col(line), fields).alias("items"))).alias("_json"))
+    is_object = _is_object(F.col("_json"))
     return parsed.select(*[F.col(c) for c in df.columns], is_object.alias("is_object"),
-                         F.when(is_object, F.col("_j_clientip")).alias("clientip"),
-                         *[F.when(is_object, F.col(f"_j_{f}")).alias(f) for f in extra])
+                         *[F.when(is_object, F.get("_json", F.lit(0))[f]).alias(f) for f in fields])

@@ -10,11 +10,8 @@ with joins and aggregations instead of one store call per key.
 
 from __future__ import annotations
 
-import sys
 from datetime import datetime, timezone
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,105 +134,10 @@ def hash_reads(entries: DataFrame, commands: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Ordered replay with expiry.
 
-_FOLD_SCHEMA = "kv_key string, field string, value string, seq long, expires_us long"
 _WRITES = ("SET", "SETNX", "SETEX", "APPEND", "DEL", "EXPIRE", "HSET")
 _RESETS = ("SET", "SETEX", "DEL")
 
 
-class _KeyFold:
-    """Fold one key's table rows and commands, in ``seq`` order, into its final rows.
-
-    Before every command the key is dropped if its expiry is at or before the
-    command's check time (the latest issue time of the log so far, see
-    ``with_check_time``); after the last one, if it is at or before
-    ``final_us``.  Only the key's current rows are held, never its command
-    history.
-    """
-
-    def __init__(self, key: str, setex_replaces: bool):
-        self.key = key
-        self.setex_replaces = setex_replaces
-        self.state: dict = {}
-        self.expires = None
-
-    def entry(self, field, value, seq, expires_us) -> None:
-        self.state[field] = (value, seq)
-        if expires_us is not None:
-            self.expires = expires_us
-
-    def command(self, cmd, field, value, seq, ttl_seconds, now, check) -> None:
-        """Apply one command issued at ``now``; expiry is checked against ``check``."""
-        state = self.state
-        if state and self.expires is not None and self.expires <= check:
-            state.clear()
-            self.expires = None
-        plain = None in state
-        if cmd == "SET" or (cmd == "SETNX" and not state):
-            state.clear()
-            state[None] = (value, seq)
-            self.expires = None
-        elif cmd == "SETEX":
-            if self.setex_replaces or not state:
-                state.clear()
-            state[None] = (value, seq)
-            self.expires = now + ttl_seconds * 1_000_000 if ttl_seconds is not None else None
-        elif cmd == "APPEND":
-            if not state:
-                state[None] = (value or "", seq)
-                self.expires = None
-            elif plain:
-                state[None] = ((state[None][0] or "") + (value or ""), seq)
-        elif cmd == "DEL":
-            state.clear()
-            self.expires = None
-        elif cmd == "EXPIRE":
-            if state and ttl_seconds is not None:
-                self.expires = now + ttl_seconds * 1_000_000
-        elif cmd == "HSET":
-            if not state:
-                self.expires = None
-            if not plain:
-                state[field] = (value, seq)
-
-    def rows(self, final_us: int) -> list[tuple]:
-        if self.expires is not None and self.expires <= final_us:
-            return []
-        return [(self.key, f, v, s, self.expires) for f, (v, s) in self.state.items()]
-
-
-def _none(v):
-    return None if v is None or v != v else v
-
-
-def _fold_partition(batches, setex_replaces: bool, final_us: int):
-    """Stream through rows sorted by (kv_key, src, seq), one key's state at a time."""
-    current: _KeyFold | None = None
-    out: list[tuple] = []
-    columns = ["kv_key", "field", "value", "seq", "expires_us"]
-    for pdf in batches:
-        for key, src, seq, command, field, value, ttl, issued, expires, check in zip(
-                pdf["kv_key"], pdf["src"], pdf["seq"], pdf["command"], pdf["field"], pdf["value"],
-                pdf["ttl_seconds"], pdf["issued_us"], pdf["expires_us"], pdf["check_us"]):
-            if current is None or key != current.key:
-                if current is not None:
-                    out.extend(current.rows(final_us))
-                current = _KeyFold(key, setex_replaces)
-            field, value = _none(field), _none(value)
-            if src == 0:
-                expires = _none(expires)
-                current.entry(field, value, int(seq), None if expires is None else int(expires))
-            else:
-                ttl = _none(ttl)
-                current.command(command, field, value, int(seq), None if ttl is None else int(ttl), int(issued),
-                                int(check))
-        if len(out) >= 10_000:
-            yield pd.DataFrame(out, columns=columns).astype({"expires_us": "Int64"})
-            out = []
-    if current is not None:
-        out.extend(current.rows(final_us))
-    yield pd.DataFrame(out, columns=columns).astype({"expires_us": "Int64"})
-
-
 def with_check_time(commands: DataFrame) -> DataFrame:
     """``commands`` plus ``check_us``: the latest ``issued_at`` (microseconds) of any
     command up to and including this one in ``seq`` order.
@@ -251,43 +153,6 @@ def with_check_time(commands: DataFrame) -> DataFrame:
                         maxes={"check_us": "_issued_us"}).drop("_issued_us")
 
 
-def _ship_with_tasks() -> None:
-    """Serialize this module's fold code into the tasks themselves.
-
-    Python workers then need pandas but not this package on their path, so
-    the replay runs wherever the driver can import it.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _fold(entries: DataFrame, commands: DataFrame, setex_replaces: bool, final_us: int) -> DataFrame:
-    """Replay commands per key: shuffle by key, sort, and fold each partition in one pass.
-
-    The sort is Spark's external sort, and the fold keeps one key's current
-    rows at a time, so memory never depends on how many commands a key has.
-    """
-    table = entries.select(
-        "kv_key", F.lit(0).alias("src"), "seq", F.lit(None).cast("string").alias("command"),
-        "field", "value", F.lit(None).cast("long").alias("ttl_seconds"),
-        F.lit(None).cast("long").alias("issued_us"), F.unix_micros("expires_at").alias("expires_us"),
-        F.lit(None).cast("long").alias("check_us"))
-    cmds = commands.select(
-        "kv_key", F.lit(1).alias("src"), "seq", F.upper("command").alias("command"),
-        "field", "value", "ttl_seconds", F.unix_micros("issued_at").alias("issued_us"),
-        F.lit(None).cast("long").alias("expires_us"), "check_us")
-    # Partition on a hash of the key rather than the key itself: when both
-    # inputs already arrive hash-partitioned by kv_key, the planner may treat
-    # their union as partitioned too and drop a plain repartition("kv_key"),
-    # although the union's partitions need not line up.  A derived key always
-    # gets its own exchange, which puts all rows of a key in one partition.
-    _ship_with_tasks()
-    ordered = (table.unionByName(cmds).repartition(F.xxhash64("kv_key"))
-               .sortWithinPartitions("kv_key", "src", "seq"))
-    folded = ordered.mapInPandas(lambda it: _fold_partition(it, setex_replaces, final_us), _FOLD_SCHEMA)
-    return folded.select("kv_key", "field", "value", "seq",
-                         F.timestamp_micros("expires_us").alias("expires_at"))
-
-
 def _expiry_free(entries: DataFrame, live: DataFrame) -> DataFrame:
     """Final rows of keys whose remaining commands can never meet an expiry.
 
@@ -369,7 +234,7 @@ def _expiry_free(entries: DataFrame, live: DataFrame) -> DataFrame:
 
 
 def _with_expiry(entries: DataFrame, live: DataFrame, final_us: int) -> DataFrame:
-    """Final rows of keys whose remaining commands involve expiry, without a per-key fold.
+    """Final rows of keys whose remaining commands involve expiry.
 
     ``live`` holds each key's commands from its last SET/SETEX/DEL on (with
     ``reset_seq``), or all of them.  Command times are taken to rise with
@@ -459,19 +324,16 @@ def _with_expiry(entries: DataFrame, live: DataFrame, final_us: int) -> DataFram
             .select(*TABLE_COLUMNS, F.when(F.col("x_end") != never, F.timestamp_micros("x_end")).alias("expires_at")))
 
 
-def replay(entries: DataFrame, commands: DataFrame, aggregate_expiry_free: bool | None = None) -> DataFrame:
+def replay(entries: DataFrame, commands: DataFrame) -> DataFrame:
     """Apply the whole command log in ``seq`` order and return the final table.
 
     SET, SETEX and DEL replace a key's whole state, so for every key only its
     last such command and what follows it matter: older commands and the key's
     original rows are pruned with one aggregate and a join.  Reads change
-    nothing and are dropped up front.  When some key is hot (or
-    ``aggregate_expiry_free`` is true), keys whose remaining commands cannot
-    meet an expiry are finished with aggregates (``_expiry_free``), so a hot
-    key never lands in one task; everything else goes through the per-key
-    fold.  Expiry is checked against each command's own
-    ``issued_at`` and finally against the last command's, which equals the
-    stated rule when ``issued_at`` rises with ``seq``.
+    nothing and are dropped up front.  Keys whose remaining commands cannot
+    meet an expiry are finished with aggregates (``_expiry_free``), the others
+    with running values over sequence buckets (``_with_expiry``), so a hot key
+    never lands in one task.
     """
     last = commands.agg(F.max(F.unix_micros("issued_at"))).first()[0]
     writes = (with_check_time(commands).withColumn("command", F.upper("command"))
@@ -482,29 +344,19 @@ def replay(entries: DataFrame, commands: DataFrame, aggregate_expiry_free: bool
               .groupBy("kv_key").agg(F.max("seq").alias("reset_seq")))
     live = (writes.join(resets, "kv_key", "left")
             .where(F.col("reset_seq").isNull() | (F.col("seq") >= F.col("reset_seq"))))
-    touched = writes.select("kv_key").distinct()
-    final = F.timestamp_micros(F.lit(int(last)))
-    if aggregate_expiry_free is None:
-        aggregate_expiry_free = _has_hot_key(live)
-    if aggregate_expiry_free:
-        flags = (live.groupBy("kv_key")
-                 .agg(F.bool_or(F.col("command").isin("SETEX", "EXPIRE")).alias("sets_expiry"),
-                      F.max("reset_seq").alias("reset_seq"))
-                 .join(entries.groupBy("kv_key").agg(F.max("expires_at").alias("x")), "kv_key", "left"))
-        free = flags.where(~F.col("sets_expiry") & (F.col("reset_seq").isNotNull() | F.col("x").isNull())).select("kv_key")
-        timed = flags.select("kv_key").join(free, "kv_key", "left_anti")
-        simple = _expiry_free(entries.join(free, "kv_key", "left_semi"), live.join(free, "kv_key", "left_semi"))
-        simple = simple.unionByName(_with_expiry(entries.join(timed, "kv_key", "left_semi"),
-                                                 live.join(timed, "kv_key", "left_semi"), int(last)))
-        live = live.join(flags.select("kv_key"), "kv_key", "left_anti")
-        folded_keys = touched.join(flags.select("kv_key"), "kv_key", "left_anti")
-    else:
-        simple = None
-        folded_keys = touched
-    live_entries = entries.join(resets, "kv_key", "left_anti").join(folded_keys, "kv_key", "left_semi")
-    folded = _fold(live_entries, live.drop("reset_seq"), setex_replaces=True, final_us=int(last))
-    result = _untouched(entries, touched, final).unionByName(folded)
-    return result.unionByName(simple) if simple is not None else result
+    flags = (live.groupBy("kv_key")
+             .agg(F.bool_or(F.col("command").isin("SETEX", "EXPIRE")).alias("sets_expiry"),
+                  F.max("reset_seq").alias("reset_seq"))
+             .join(entries.groupBy("kv_key").agg(F.max("expires_at").alias("x")), "kv_key", "left"))
+    free = flags.where(~F.col("sets_expiry") & (F.col("reset_seq").isNotNull() | F.col("x").isNull())).select("kv_key")
+    timed = flags.select("kv_key").join(free, "kv_key", "left_anti")
+
+    def parts(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return entries.join(keys, "kv_key", "left_semi"), live.join(keys, "kv_key", "left_semi")
+
+    untouched = _untouched(entries, writes.select("kv_key").distinct(), F.timestamp_micros(F.lit(int(last))))
+    return (untouched.unionByName(_expiry_free(*parts(free)))
+            .unionByName(_with_expiry(*parts(timed), int(last))))
 
 
 def _untouched(entries: DataFrame, touched: DataFrame, final: Column) -> DataFrame:
@@ -516,22 +368,9 @@ def _untouched(entries: DataFrame, touched: DataFrame, final: Column) -> DataFra
 
 _NEVER = 2**62  # expiry of a key that never expires, in microseconds
 
-# Commands per key from which a key counts as hot: hot keys are finished with
-# aggregates and bucketed scans instead of the one-task-per-key fold.
-HOT_KEY_ROWS = 100_000
-HOT_KEY_ROWS_CONF = "rillet.keyed.hotKeyRows"
-
-
-def _has_hot_key(commands: DataFrame) -> bool:
-    """Whether any key has at least the hot-key number of commands (one small aggregate)."""
-    spark = commands.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_ROWS_CONF, str(HOT_KEY_ROWS)))
-    top = commands.groupBy("kv_key").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return top is not None and top >= limit
-
 
 def _expire_by_scan(entries: DataFrame, cmds: DataFrame, as_of_ts: Column) -> DataFrame:
-    """SETEX/EXPIRE commands of touched keys applied without a per-key fold.
+    """SETEX/EXPIRE commands of touched keys applied.
 
     With only these two commands, a key is alive before command ``c`` when
     every check since its last SETEX passed (or, without one, since the
@@ -577,28 +416,16 @@ def _expire_by_scan(entries: DataFrame, cmds: DataFrame, as_of_ts: Column) -> Da
     return kept.unionByName(plain_new)
 
 
-def expire_as_of(entries: DataFrame, commands: DataFrame, as_of: str, method: str = "auto") -> DataFrame:
+def expire_as_of(entries: DataFrame, commands: DataFrame, as_of: str) -> DataFrame:
     """Apply SETEX and EXPIRE issued up to ``as_of`` and keep rows alive at ``as_of``.
 
     SETEX sets the key's plain row and its expiry; EXPIRE sets the expiry of an
     existing key.  Keys whose expiry has passed before a command are dropped
     first.  Keys without such commands only need the final expiry filter.
-    ``method='scan'`` evaluates the command chains with ordered neighbours and
-    aggregates (hot keys are split); ``method='fold'`` replays each key in
-    order; ``'auto'`` scans only when some key is hot.  Both compare expiry
-    with each command's own ``issued_at``.
     """
-    instant = datetime.fromisoformat(as_of).replace(tzinfo=timezone.utc)
-    as_of_ts = F.lit(instant)
+    as_of_ts = F.lit(datetime.fromisoformat(as_of).replace(tzinfo=timezone.utc))
     cmds = with_check_time(commands_named(commands, "SETEX", "EXPIRE").where(F.col("issued_at") <= as_of_ts)
                            .withColumn("command", F.upper("command")))
     touched = cmds.select("kv_key").distinct()
-    mine = entries.join(touched, "kv_key", "left_semi")
-    if method == "auto":
-        method = "scan" if _has_hot_key(cmds) else "fold"
-    if method == "scan":
-        changed = _expire_by_scan(mine, cmds, as_of_ts)
-    else:
-        final_us = int(instant.timestamp()) * 1_000_000 + instant.microsecond
-        changed = _fold(mine, cmds, setex_replaces=False, final_us=final_us)
+    changed = _expire_by_scan(entries.join(touched, "kv_key", "left_semi"), cmds, as_of_ts)
     return _untouched(entries, touched, as_of_ts).unionByName(changed)

@@ -47,19 +47,17 @@ def load_rules(lines: DataFrame) -> DataFrame:
     A line with fewer than eight fields or a bound that is not a decimal
     integer fails the job when the rules are computed.
     """
-    f = _fields(lines)
-
-    def bound(text: str) -> Column:
-        value = F.col(text).try_cast("bigint")
-        ok = (F.col("n_fields") >= MIN_FIELDS) & F.col(text).rlike("^[+-]?[0-9]+\\z") & value.isNotNull()
-        return F.when(ok, value).otherwise(F.raise_error(F.concat(
-            F.lit("bad rule line "), F.col("line_no").cast("string"),
-            F.lit(": need at least eight '|' fields with integer bounds"))).cast("bigint"))
-
-    return f.select(
+    def is_bound(text: str) -> Column:
+        return F.col(text).rlike("^[+-]?[0-9]+\\z") & F.col(text).try_cast("bigint").isNotNull()
+
+    # The check is a filter, so it runs whichever columns are asked for.
+    good = F.coalesce((F.col("n_fields") >= MIN_FIELDS) & is_bound("start_text") & is_bound("end_text"), F.lit(False))
+    bad = F.raise_error(F.concat(F.lit("bad rule line "), F.col("line_no").cast("string"),
+                                 F.lit(": need at least eight '|' fields with integer bounds")))
+    return _fields(lines).where(F.when(good, F.lit(True)).otherwise(bad.cast("boolean"))).select(
         F.col("line_no"),
-        bound("start_text").alias("start_num"),
-        bound("end_text").alias("end_num"),
+        F.col("start_text").try_cast("bigint").alias("start_num"),
+        F.col("end_text").try_cast("bigint").alias("end_num"),
         F.col("province"),
         F.col("city"),
     )

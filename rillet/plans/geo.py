@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +17,9 @@ from rillet.functions.jsonlog import with_clientip
 from rillet.operators.ranges import (DEFAULT_BROADCAST_ROWS, UNKNOWN_AREA, RangeIndex, area_label, load_rules,
                                      require_valid, validate_rules)
 from rillet.operators.ranking import top_n
-from rillet.session import new_run_dir
+from rillet.session import materialize, new_run_dir
 from rillet.sinks.files import append_table, replace_table, write_jdbc
-from rillet.sources.tables import read_table, table_path
+from rillet.sources.tables import read_table
 
 # Nominal entries (log2) of the theta sketches that estimate distinct clients:
 # exact up to 16,384 distinct addresses, about 0.8% relative error beyond.
@@ -56,50 +55,12 @@ def _accepted(spark: SparkSession, folder: str) -> DataFrame:
 
 # Session setting that overrides how many bucketed rule rows may be broadcast.
 BROADCAST_ROWS_CONF = "rillet.range.broadcastRows"
-# Session setting: "false" re-validates the rules for every job.
-REUSE_VALIDATED_CONF = "rillet.range.reuseValidated"
-
-_validated: dict[tuple, RangeIndex] = {}
-_VALIDATED_KEPT = 8  # rule versions remembered per process, most recent first
-
-
-def _files_fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Path, length and modification time of every file under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    items = []
-    while files.hasNext():
-        status = files.next()
-        items.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(items))
 
 
 def _index(spark: SparkSession, folder: str) -> RangeIndex:
-    """The validated range index of the folder's rules.
-
-    Validation and sizing run once per version of the rule files in a
-    session: the index is kept under a fingerprint of the files (paths,
-    lengths, modification times), so any change to the rules validates again.
-    """
+    """The range index of the folder's rules, which every job validates first."""
     limit = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    reuse = spark.conf.get(REUSE_VALIDATED_CONF, "true").lower() == "true"
-    key = None
-    if reuse:
-        try:
-            key = (spark.sparkContext.applicationId, id(spark), limit,
-                   _files_fingerprint(spark, table_path(folder, "ip_rule_lines")))
-        except Exception:
-            key = None  # no file system access from here: validate every time
-        if key in _validated:
-            return _validated[key]
-    index = RangeIndex(require_valid(_rule_lines(spark, folder)), broadcast_rows=limit)
-    if key is not None:
-        _validated[key] = index
-        while len(_validated) > _VALIDATED_KEPT:
-            _validated.pop(next(iter(_validated)))
-    return index
+    return RangeIndex(require_valid(_rule_lines(spark, folder)), broadcast_rows=limit)
 
 
 def load_ip_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,8 +191,8 @@ def run_area_job(spark: SparkSession, folder: str, table: str, mode: str = "over
     """Rule check, log parse with quarantine, lookup, count and result-table write.
 
     The rules are validated before anything is written.  Parsed log rows are
-    persisted once (only the narrow parsed columns) so that the quarantine
-    write and the count share one JSON parse.  ``mode`` is ``overwrite``
+    written once to the shared scratch folder (only the narrow parsed columns),
+    so that the quarantine write and the count share one JSON parse.  ``mode`` is ``overwrite``
     (replace the table) or ``append`` (add this run's rows, ids continuing
     after the largest id present).  With ``jdbc_url`` the table is a database
     table written through Spark's JDBC writer, else a managed catalog table.
@@ -247,32 +208,29 @@ def run_area_job(spark: SparkSession, folder: str, table: str, mode: str = "over
     quarantine_path = quarantine_path or f"{run_dir}/quarantine"
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    parsed = parse_log_lines(read_table(spark, folder, "access_log")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected = parsed.where(F.col("reason").isNotNull())
-        if on_error == "fail":
-            first = rejected.select("log_file", "line_no", "reason").limit(1).collect()
-            if first:
-                r = first[0]
-                raise ValueError(f"rejected log line {r.log_file}:{r.line_no} ({r.reason})")
-        rejected.write.mode("errorifexists").parquet(quarantine_path)
-        counts = count_areas(index, parsed.where(F.col("reason").isNull()))
-        first_id = 1
-        if mode == "append" and not database_assigns_ids:
-            existing = (spark.read.jdbc(jdbc_url, table, properties=jdbc_properties or {}) if jdbc_url
-                        else (spark.table(table) if spark.catalog.tableExists(table) else None))
-            if existing is not None:
-                first_id = (existing.agg(F.max("id")).first()[0] or 0) + 1
-        result = _with_ids(counts, first_id)
-        if jdbc_url:
-            rows = result.drop("id") if database_assigns_ids else result
-            write_jdbc(rows, jdbc_url, table, mode, jdbc_properties)
-        elif mode == "append":
-            append_table(result, table)
-        else:
-            replace_table(result, table)
-    finally:
-        parsed.unpersist()
+    parsed = materialize(parse_log_lines(read_table(spark, folder, "access_log")), "parsed-log")
+    rejected = parsed.where(F.col("reason").isNotNull())
+    if on_error == "fail":
+        first = rejected.select("log_file", "line_no", "reason").limit(1).collect()
+        if first:
+            r = first[0]
+            raise ValueError(f"rejected log line {r.log_file}:{r.line_no} ({r.reason})")
+    rejected.write.mode("errorifexists").parquet(quarantine_path)
+    counts = count_areas(index, parsed.where(F.col("reason").isNull()))
+    first_id = 1
+    if mode == "append" and not database_assigns_ids:
+        existing = (spark.read.jdbc(jdbc_url, table, properties=jdbc_properties or {}) if jdbc_url
+                    else (spark.table(table) if spark.catalog.tableExists(table) else None))
+        if existing is not None:
+            first_id = (existing.agg(F.max("id")).first()[0] or 0) + 1
+    result = _with_ids(counts, first_id)
+    if jdbc_url:
+        rows = result.drop("id") if database_assigns_ids else result
+        write_jdbc(rows, jdbc_url, table, mode, jdbc_properties)
+    elif mode == "append":
+        append_table(result, table)
+    else:
+        replace_table(result, table)
     if jdbc_url:
         return spark.read.jdbc(jdbc_url, table, properties=jdbc_properties or {})
     return spark.table(table)
@@ -352,8 +310,8 @@ def late_log_lines(spark: SparkSession, folder: str, min_lag_seconds: int = 3600
     """
     log = read_table(spark, folder, "access_log").select("log_file", "line")
     j = with_clientip(log, "line", extra=("time",)).drop("line")
-    file_hour = F.try_to_timestamp(F.regexp_extract("log_file", "access-([0-9]{10})\\.log$", 1),
-                                   F.lit("yyyyMMddHH"))
+    hour = F.regexp_extract("log_file", "access-([0-9]{10})\\.log$", 1)
+    file_hour = F.try_to_timestamp(F.concat(hour, F.lit("+0000")), F.lit("yyyyMMddHHxx"))  # named in UTC
     lag = F.unix_seconds(file_hour) - F.unix_seconds(F.try_to_timestamp(F.col("time")))
     lagged = j.select(_server().alias("server"), lag.alias("lag")).where(F.col("lag") >= min_lag_seconds)
     return lagged.groupBy("server").agg(F.count(F.lit(1)).alias("late_lines"),

@@ -44,8 +44,8 @@ def word_count_folder(spark: SparkSession, input_path: str, output_path: str) ->
     write_text_new(counts.select(count_line().alias("line")), "line", output_path)
     written = read_text_lines(spark, output_path)
     # Tokens may hold commas but never end in ",<digits>)": split at the last comma.
-    m = F.regexp_extract("value", "^\\((.*),([0-9]+)\\)\\z", 1)
-    c = F.regexp_extract("value", "^\\((.*),([0-9]+)\\)\\z", 2)
+    m = F.regexp_extract("value", "(?s)^\\((.*),([0-9]+)\\)\\z", 1)
+    c = F.regexp_extract("value", "(?s)^\\((.*),([0-9]+)\\)\\z", 2)
     return written.select(m.alias("word"), c.cast("bigint").alias("count"), F.col("value").alias("line"))
 
 
@@ -65,14 +65,13 @@ def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
 def topic_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words per topic over records counted once each; tombstones skipped.
 
-    Redelivered records are identical rows with the same identity, so one
-    ``dropDuplicates`` on the identity (a shuffle on the three keys, which
-    spreads evenly) removes them before tokenizing.
+    Redelivered records are identical rows, so ``distinct`` removes them
+    before tokenizing.
     """
     records = (read_table(spark, folder, "topic_records")
                .select("topic", "part_id", "msg_offset", "msg_value")
                .where(F.col("msg_value").isNotNull())
-               .dropDuplicates(["topic", "part_id", "msg_offset"]))
+               .distinct())
     return count_words(records, "msg_value", "topic")
 
 
@@ -110,9 +109,8 @@ def window_of_running_totals(lines: DataFrame, time_col: str, line_col: str,
     last_tick = ticks.agg(F.max("tick")).first()[0]
     if last_tick is None:
         return lines.sparkSession.createDataFrame([], "window_end TIMESTAMP, word STRING, total BIGINT")
-    per_tick = count_words(ticks, line_col, "tick")
     weight = F.least(F.lit(window_ticks), F.lit(last_tick) - F.col("tick") + 1)
-    return (per_tick.groupBy("word").agg(F.sum(F.col("count") * weight).cast("bigint").alias("total"))
+    return (tokens(ticks, line_col, "tick").groupBy("word").agg(F.sum(weight).cast("bigint").alias("total"))
             .where(F.col("total") > 0)
             .select(F.timestamp_seconds(F.lit((last_tick + 1) * TICK_SECONDS)).alias("window_end"),
                     "word", "total"))

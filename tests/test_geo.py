@@ -211,21 +211,37 @@ def test_overlap_validation_matches_pairwise_check(spark, seed):
     assert got == expected
 
 
-def test_validated_index_is_reused_until_the_rules_change(spark):
-    run = geo.new_run_dir(spark, "test-index-reuse")
+def test_every_job_validates_the_rules(spark):
+    run = geo.new_run_dir(spark, "test-index")
     lines_df(spark, SAMPLE_RULES).write.parquet(f"{run}/ip_rule_lines.parquet")
-    first = geo._index(spark, run)
-    assert geo._index(spark, run) is first
-    extra = spark.createDataFrame([(4, "x|x|1|2|x|x|A|b")], "line_no long, line string")
-    extra.write.mode("append").parquet(f"{run}/ip_rule_lines.parquet")
-    second = geo._index(spark, run)
-    assert second is not first and second.rows == first.rows + 1
-    clash = spark.createDataFrame([(5, "x|x|1|5|x|x|A|b")], "line_no long, line string")
+    geo._index(spark, run)
+    clash = spark.createDataFrame([(4, "x|x|1|2|x|x|A|b"), (5, "x|x|1|5|x|x|A|b")], "line_no long, line string")
     clash.write.mode("append").parquet(f"{run}/ip_rule_lines.parquet")
     with pytest.raises(ValueError):
         geo._index(spark, run)
 
 
+def test_short_rule_line_fails_whichever_columns_are_read(spark):
+    from rillet.operators.ranges import load_rules
+    rules = load_rules(spark.createDataFrame([(1, "x|x|1|2|x")], "line_no long, line string"))
+    for part in (rules, rules.select("province")):
+        with pytest.raises(Exception, match="bad rule line"):
+            part.count()
+
+
+def test_a_line_is_one_whole_json_object(spark):
+    from pyspark.sql import functions as F
+
+    from rillet.functions.jsonlog import parse_clientip, with_clientip
+    # Made-up log lines: joined objects and trailing text, then valid ones with unusual separators.
+    bad = ['{"clientip":"1.2.3.4"}{"clientip":"5.6.7.8"}', '{"clientip":"1.2.3.4"} junk}', '{"a":1},{"b":2}',
+           '{"a":1}] [{"b":2}', "", "  ", "[]", "7", '{"clientip":"1.2', "null"]
+    good = ['{"clientip":"1.2.3.4","ua":"a\u2028b\u0085c"}', ' {"clientip":"1.2.3.4"}\r', "{}", '{clientip:"1.2.3.4"}']
+    lines = spark.createDataFrame([(t, t in good) for t in bad + good], "line string, ok boolean")
+    assert with_clientip(lines).where(F.col("is_object") != F.col("ok")).collect() == []
+    assert lines.where(parse_clientip("line")["is_object"] != F.col("ok")).collect() == []
+
+
 def test_area_hits_by_hour_match_brute_force(spark, brute_geo):
     import datetime as dt
 

@@ -145,17 +145,22 @@ def test_replay_and_expire_match_literal_replay(spark, scale):
     assert rows(keyed_jobs.keyed_command_replay(spark, folder)) == normed(expected)
     e = spark.read.parquet(f"{folder}/kv_entries.parquet")
     c = spark.read.parquet(f"{folder}/kv_commands.parquet")
-    assert rows(keyed.replay(e, c, aggregate_expiry_free=True)) == normed(expected)
+    assert rows(keyed.replay(e, c)) == normed(expected)
 
     as_of = dt.datetime(2026, 3, 5, tzinfo=UTC)
     chosen = [c for c in cmds if c[1].upper() in ("SETEX", "EXPIRE") and c[6] <= as_of]
     expected = {r for r in _literal_replay(entries, chosen, False, as_of)}
     assert rows(keyed_jobs.keyed_expire(spark, folder)) == normed(expected)
-    for method in ("fold", "scan"):
-        assert rows(keyed.expire_as_of(e, c, "2026-03-05 00:00:00", method=method)) == normed(expected)
+    assert rows(keyed.expire_as_of(e, c, "2026-03-05 00:00:00")) == normed(expected)
 
 
-def test_aggregate_path_equals_fold_on_hot_keys(spark):
+def _log(cmds):
+    """Command rows in issue order, as the literal replay takes them."""
+    return [tuple(r) for r in cmds.orderBy("seq").select(
+        "seq", "command", "kv_key", "field", "value", "ttl_seconds", "issued_at").collect()]
+
+
+def test_replay_of_hot_keys_matches_literal_replay(spark):
     # A made-up command log: one hash key and one counter take most commands,
     # with resets, creations by SETNX/APPEND/HSET and kind mismatches mixed in.
     entries = table(spark, ("h", "f0", "x", 1, None), ("c", None, "0", 2, None),
@@ -175,9 +180,10 @@ def test_aggregate_path_equals_fold_on_hot_keys(spark):
     def rows_of(df):
         return {tuple(norm(x) for x in r) for r in df.collect()}
 
-    fast = rows_of(keyed.replay(entries, cmds, aggregate_expiry_free=True))
-    slow = rows_of(keyed.replay(entries, cmds, aggregate_expiry_free=False))
-    assert fast == slow
+    fast = rows_of(keyed.replay(entries, cmds))
+    expected = _literal_replay([tuple(r) for r in entries.select("kv_key", "field", "value", "seq", "expires_at").collect()],
+                               _log(cmds), True, max(r.issued_at for r in cmds.collect()))
+    assert fast == {tuple(norm(x) for x in r) for r in expected}
     values = {(k, f): v for k, f, v, _, _ in fast}
     assert values[("c", None)] == "0" + "".join(str(i % 10) for i in range(300))
     assert values[("p", None)] == "n1+" and values[("n", None)] == "a" and values[("s", None)] == "S!"
@@ -207,15 +213,10 @@ def test_expire_scan_on_a_hot_key(spark):
     def rows_of(df):
         return {tuple(norm(x) for x in r) for r in df.collect()}
 
-    scan = rows_of(keyed.expire_as_of(entries, cmds, as_of, method="scan"))
-    fold = rows_of(keyed.expire_as_of(entries, cmds, as_of, method="fold"))
-    assert scan == fold
-    spark.conf.set(keyed.HOT_KEY_ROWS_CONF, "1000")
-    try:
-        assert rows_of(keyed.expire_as_of(entries, cmds, as_of)) == scan
-        assert keyed._has_hot_key(cmds)
-    finally:
-        spark.conf.unset(keyed.HOT_KEY_ROWS_CONF)
+    chosen = [c for c in _log(cmds) if c[6] <= dt.datetime(2026, 3, 1, 0, 50)]
+    expected = _literal_replay([tuple(r) for r in entries.select("kv_key", "field", "value", "seq", "expires_at").collect()],
+                               chosen, False, dt.datetime(2026, 3, 1, 0, 50))
+    assert rows_of(keyed.expire_as_of(entries, cmds, as_of)) == {tuple(norm(x) for x in r) for r in expected}
 
 
 @pytest.mark.parametrize("seed", [11, 12, 13, 14, 15])
@@ -244,7 +245,7 @@ def test_split_replay_matches_literal_replay_on_random_logs(spark, seed):
     def rows_of(df):
         return {tuple(norm(x) for x in r) for r in df.collect()}
 
-    split = rows_of(keyed.replay(entries, cmds, aggregate_expiry_free=True))
+    split = rows_of(keyed.replay(entries, cmds))
     assert split == {tuple(norm(x) for x in r) for r in expected}
 
 
@@ -274,11 +275,8 @@ def test_replay_with_times_going_backwards(spark, seed):
         return {tuple(norm(x) for x in r) for r in df.collect()}
 
     expected = {tuple(norm(x) for x in r) for r in _literal_replay(entries_rows, rows, True, rows[-1][6])}
-    assert rows_of(keyed.replay(entries, cmds, aggregate_expiry_free=False)) == expected
-    assert rows_of(keyed.replay(entries, cmds, aggregate_expiry_free=True)) == expected
+    assert rows_of(keyed.replay(entries, cmds)) == expected
     as_of = rows[len(rows) // 2][6]
     chosen = [c for c in rows if c[1] in ("SETEX", "EXPIRE") and c[6] <= as_of]
     want = {tuple(norm(x) for x in r) for r in _literal_replay(entries_rows, chosen, False, as_of)}
-    for method in ("fold", "scan"):
-        got = rows_of(keyed.expire_as_of(entries, cmds, as_of.strftime("%Y-%m-%d %H:%M:%S.%f"), method=method))
-        assert got == want, method
+    assert rows_of(keyed.expire_as_of(entries, cmds, as_of.strftime("%Y-%m-%d %H:%M:%S.%f"))) == want

@@ -98,3 +98,10 @@ def test_redeliveries_and_duplicates_match_brute_force(spark, scale):
             want[(host, hour)][1] += n - 1
     got = {(r.agent_host, r.hour): [r.events, r.extra_copies] for r in words.agent_event_duplicates(spark, folder).collect()}
     assert got == dict(want) and got
+
+
+def test_word_count_folder_keeps_carriage_returns(spark):
+    run = new_run_dir(spark, "test-crlf")
+    spark.createDataFrame([("a b\r",), ("b\r",)], "value string").write.text(f"{run}/in")
+    got = {r.word: r["count"] for r in words.word_count_folder(spark, f"{run}/in", f"{run}/out").collect()}
+    assert got == {"a": 1, "b\r": 2}
