@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 SHARD_TOKENS = 4_000_000
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 300_000
 #: Printable ASCII and accented letters, without the "<" that may start a special token.
 PLAIN = regex.compile(r"[!-;=-~À-ÖØ-öø-ÿ]*").fullmatch
 
@@ -57,11 +57,14 @@ class Encoder(dict):
         self.parts[part] = packed = np.array([t.id for t in self.model.tokenize(part.translate(self.letters))], "<u4").tobytes()
         return packed
 
+    def forget(self) -> None:
+        """Free the remembered chunks, so that an idle worker process holds no memory."""
+        self.clear()
+        self.parts.clear()
+
     def encode(self, text: str) -> bytes:
-        if len(self) > CACHE_ENTRIES:
-            self.clear()
-        if len(self.parts) > CACHE_ENTRIES:
-            self.parts.clear()
+        if max(len(self), len(self.parts)) > CACHE_ENTRIES:
+            self.forget()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
@@ -200,6 +203,7 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_id: int = 2
                     yield from flush()
                     shard = Shard(size)
         yield from flush()
+        encoder.forget()
 
     return docs.select(F.col(f"`{id_col}`").cast("long"), F.col(f"`{text_col}`")).mapInArrow(pack_part, PIECES)
 
@@ -208,7 +212,7 @@ _encoders: dict[str, Encoder] = {}
 
 
 def _encoder(path: str) -> Encoder:
-    """One encoder per worker process, kept between tasks."""
+    """One tokenizer per worker process, kept between tasks."""
     if path not in _encoders:
         _encoders[path] = Encoder(path)
     return _encoders[path]
