@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.batches import text_batches
 from rillet.llm.hashing import ALPHANUMERIC, word_spans
 
 BLOCK_BYTES = 32 << 20  # benchmark text held by one automaton; more text takes more passes
@@ -196,7 +197,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     Null texts have no words; null items and items without words match nothing;
     repeated rows are judged one by one. Other columns pass through.
     """
-    result = docs
+    result = text_batches(docs)
     for n, rows in enumerate(_blocks(benchmark, item_id_col, item_text_col)):
         shared = docs.sparkSession.sparkContext.broadcast(rows)
         text = F.col(f"`{text_col}`").cast("binary")

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.llm.batches import text_batches
 from rillet.llm.components import connected_components
 from rillet.llm.hashing import shingles
 from rillet.session import materialize
@@ -137,7 +138,7 @@ def link_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     null or without words have no shingles and link with nothing. Rows with a null id
     keep it and take no part in links. Repeated rows repeat in the result.
     """
-    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"),
+    texts = text_batches(docs).select(F.col(f"`{id_col}`").cast("long").alias("doc_id"),
                         F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary").alias("text"))
     rarity = docs.sparkSession.sparkContext.broadcast(token_rarity(texts.select("text")))
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.batches import text_batches
+
 #: Elements that start a new line.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th
@@ -131,4 +133,4 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "
     def extract(markup: pa.Array) -> pa.Array:
         return pa.array([main_text(m.as_py() or "") for m in markup], pa.string())
 
-    return pages.withColumn(out_col, extract(F.col(f"`{html_col}`")))
+    return text_batches(pages).withColumn(out_col, extract(F.col(f"`{html_col}`")))

@@ -18,6 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.batches import text_batches
+
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 SHARD_TOKENS = 4_000_000
 CACHE_ENTRIES = 300_000
@@ -205,7 +207,7 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_id: int = 2
         yield from flush()
         encoder.forget()
 
-    return docs.select(F.col(f"`{id_col}`").cast("long"), F.col(f"`{text_col}`")).mapInArrow(pack_part, PIECES)
+    return text_batches(docs).select(F.col(f"`{id_col}`").cast("long"), F.col(f"`{text_col}`")).mapInArrow(pack_part, PIECES)
 
 
 _encoders: dict[str, Encoder] = {}

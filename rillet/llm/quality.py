@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.batches import text_batches
 from rillet.llm.hashing import NOT_SPACE, word_spans
 from rillet.llm.samples import labelled_sample
 
@@ -146,4 +147,4 @@ def score_quality(model: AttentionModel, docs: DataFrame, text: Column | None =
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.score(encode_passages(t.as_py() or b"")) for t in texts], pa.float64())
 
-    return docs.withColumn("score", score((F.col("text") if text is None else text).cast("binary")))
+    return text_batches(docs).withColumn("score", score((F.col("text") if text is None else text).cast("binary")))

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.llm.batches import text_batches
 from rillet.llm.hashing import SLICE, mix, prefix_sums, substring_hashes
 from rillet.session import materialize
 
@@ -123,7 +124,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     are treated alike.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary")
-    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), text.alias("text")).where("doc_id is not null")
+    texts = text_batches(docs).select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), text.alias("text")).where("doc_id is not null")
     spans = (repeated_spans(texts).groupBy(F.col("doc_id").alias("_repeats_id"))
              .agg(F.collect_set(F.struct("start", "end")).alias("_spans")))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.batches import text_batches
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, features: Column, rows: int,
                     id_col: str = "doc_id") -> DataFrame:
@@ -16,4 +18,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, features: Column, rows:
     total = labels.count()
     share = min(1.0, rows / total) if total else 1.0
     chosen = labels.where(F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.join(F.broadcast(chosen), id_col).withColumn("features", features)
+    return text_batches(docs).join(F.broadcast(chosen), id_col).withColumn("features", features)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.batches import text_batches
 from rillet.llm.samples import labelled_sample
 
 BITS, GRAM = 20, 5
@@ -136,5 +137,5 @@ def score_toxicity(docs: DataFrame, chain: Chain, categories: list[str], text_co
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.score(t.as_py() or b"") for t in texts], pa.list_(pa.float64()))
 
-    scored = docs.withColumn("_scores", score(F.col(f"`{text_col}`").cast("binary")))
+    scored = text_batches(docs).withColumn("_scores", score(F.col(f"`{text_col}`").cast("binary")))
     return scored.withColumns({f"p_{c}": F.col("_scores")[i] for i, c in enumerate(categories)}).drop("_scores")
