@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rillet.llm.batches import text_batches
 
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 1_500_000
 CACHE_ENTRIES = 300_000
 #: Printable ASCII and accented letters, without the "<" that may start a special token.
 PLAIN = regex.compile(r"[!-;=-~À-ÖØ-öø-ÿ]*").fullmatch
