@@ -9,6 +9,7 @@ and its rest seeds the next window, so full windows hold no padding.
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ SHARD_TOKENS = 1_500_000
 CACHE_ENTRIES = 300_000
 #: Printable ASCII and accented letters, without the "<" that may start a special token.
 PLAIN = regex.compile(r"[!-;=-~À-ÖØ-öø-ÿ]*").fullmatch
+SENTENCE_MARKS = frozenset(".,;:!?")
 
 
 class Encoder(dict):
@@ -49,14 +51,22 @@ class Encoder(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         if PLAIN(chunk):
-            packed = b"".join([self.parts.get(p) or self._part(p) for p in self.split(chunk.lower())])
+            lowered = chunk.lower()
+            word, mark = lowered[:-1], lowered[-1:]
+            if lowered.isalpha():
+                packed = self.parts.get(lowered) or self._part(lowered)
+            elif mark in SENTENCE_MARKS and word.isalpha():
+                packed = (self.parts.get(word) or self._part(word)) + (self.parts.get(mark) or self._part(mark))
+            else:
+                packed = b"".join([self.parts.get(p) or self._part(p) for p in self.split(lowered)])
         else:
             packed = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         self[chunk] = packed
         return packed
 
     def _part(self, part: str) -> bytes:
-        self.parts[part] = packed = np.array([t.id for t in self.model.tokenize(part.translate(self.letters))], "<u4").tobytes()
+        ids = [t.id for t in self.model.tokenize(part if part.isascii() else part.translate(self.letters))]
+        self.parts[part] = packed = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
     def forget(self) -> None:
@@ -65,8 +75,9 @@ class Encoder(dict):
         self.parts.clear()
 
     def encode(self, text: str) -> bytes:
-        if max(len(self), len(self.parts)) > CACHE_ENTRIES:
-            self.forget()
+        for cache in (self, self.parts):
+            if len(cache) > CACHE_ENTRIES:
+                cache.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
