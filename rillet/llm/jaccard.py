@@ -25,6 +25,8 @@ from rillet.session import materialize
 RARITY_BITS = 20
 BLOCK_SHINGLES = 4_000_000  # shingles of group members held by one task
 
+NO_SHINGLES = np.empty(0, np.uint64)
+
 
 def _buckets(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
@@ -97,8 +99,13 @@ class Block:
                 yield from ((self.ids[i], self.ids[j]) for j in self.linked(self.sets[i]) if j != i)
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    """Texts travel to their groups compressed; they are most of what the join moves."""
+    return pa.array([pa.compress(t.as_py(), "zstd", asbytes=True) for t in texts], pa.binary())
+
+
 def _open_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by group, members first: ``(grp, visitor, node, text)``; gives ``(node, root)``."""
+    """Rows sorted by group, members first: ``(grp, visitor, node, size, text)``; gives ``(node, root)``."""
     key, members, block, edges = None, [], None, []
 
     def close() -> None:
@@ -108,11 +115,11 @@ def _open_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
             edges.extend(block.inner_edges())
 
     for batch in batches:
-        for grp, visitor, node, text in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3), strict=True):
+        for grp, visitor, node, size, text in zip(*(c.to_pylist() for c in batch.columns[:4]), batch.column(4), strict=True):
             if grp != key:
                 close()
                 key, members, block = grp, [], None
-            tokens = shingles(text.as_py())
+            tokens = shingles(pa.decompress(text.as_buffer(), size, "zstd", asbytes=True)) if size else NO_SHINGLES
             if set_id(tokens) != node:  # another row with the same document id
                 continue
             if visitor:
@@ -179,16 +186,23 @@ def _group_edges(texts: DataFrame, shared: DataFrame, groups: DataFrame, percent
     opened = (shared.join(matrix, "token")
               .where((100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n")))
               .select("node", "n", "doc_id", "grp").distinct())
+    # Of two groups, the documents of the higher one visit the lower one: each pair meets once.
     own = groups.select("node", F.col("grp").alias("own"))
-    opened = opened.join(own, "node").withColumn("visitor", F.col("grp") != F.col("own"))
-    # Very large groups are split; every document of such a group visits the other parts.
+    opened = opened.join(own, "node").where("grp <= own").withColumn("visitor", F.col("grp") < F.col("own"))
+    # Very large groups are split; a document of such a group visits the parts below its own.
     sizes = (groups.groupBy("grp").agg(F.sum("n").alias("total"))
              .withColumn("parts", F.ceil(F.col("total") / BLOCK_SHINGLES)).drop("total"))
+    part = F.pmod("node", "parts")
     parts = (opened.join(sizes, "grp")
-             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .withColumn("visitor", F.col("visitor") | (F.pmod("node", "parts") != F.col("part")))
+             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("visitor"), F.col("parts") - 1).otherwise(part))))
+             .withColumn("visitor", F.col("visitor") | (part != F.col("part")))
              .select("doc_id", "node", "visitor", F.xxhash64("grp", "part").alias("grp")))
-    placed = (parts.join(texts, "doc_id").select("grp", "visitor", "node", "text")
+    parts = materialize(parts, "parts")
+    # A document alone in its group has nothing to be compared with, so its text stays where it is.
+    busy = parts.groupBy("grp").count().where("count > 1").select("grp")
+    parts = parts.join(busy, "grp", "left_semi")
+    packed = texts.select("doc_id", F.length("text").alias("size"), F.arrow_udf(_compressed, "binary")("text").alias("text"))
+    placed = (parts.join(packed, "doc_id").select("grp", "visitor", "node", "size", "text")
               .repartition("grp").sortWithinPartitions("grp", "visitor"))
     return placed.mapInArrow(lambda batches: _open_groups(batches, percent), "node long, root long")
 
