@@ -47,6 +47,15 @@ def test_packing_round_trip(spark):
     assert all(n == 256 or n & (n - 1) == 0 for n in windows.values())
 
 
+def test_encoder_equals_tokenizer_on_odd_texts():
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    letters = np.array(list("aZéÀß.,;!?'s <|>12ªº\u0300Σσ中-_\t\n\x00\x1f\x7f×÷"))
+    rng = np.random.default_rng(2)
+    for text in ["<|endoftext|>.", "it's. don't, a.. b.,", *("".join(rng.choice(letters, 30)) for _ in range(3000))]:
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
+
+
 def made_up_texts(n: int, marked: str, seed: int) -> tuple[list[bytes], np.ndarray]:
     rng = np.random.default_rng(seed)
     labels = rng.random(n) < 0.3
