@@ -3,7 +3,7 @@
 The passages come from a suffix order over a difference cover: sampled positions such
 that two equal strings of ``WINDOW`` bytes always hold sampled positions at the same
 offset. Sampled suffixes are named by their first bytes and, where those repeat, by
-their surroundings; equal names are adjacent after a distributed sort. Only where a
+their surroundings; the first document of each name is an aggregate. Only where a
 name is new but its first bytes are not are the strings around the sample compared.
 
 The cover is chosen by content (smallest hash of 16 bytes in each window), not by
@@ -16,8 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.batches import text_batches
@@ -69,50 +68,50 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["seed", "around", "doc_id", "at"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows around samples that a smaller document has too; rows sorted by seed, then document."""
-    key, first = None, {}
-    for batch in batches:
-        out: list[tuple[int, int, int]] = []
-        for seed, doc_id, at, left, around in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if seed != key:
-                key, first = seed, {}
-            begin = at - left
-            for i in range(len(around) - WINDOW + 1):
-                name = xxhash.xxh3_64_intdigest(around[i:i + WINDOW], i - left + REACH)
-                if first.setdefault(name, doc_id) < doc_id:
-                    if out and out[-1][0] == doc_id and out[-1][1] <= begin + i <= out[-1][2]:
-                        out[-1] = (doc_id, out[-1][1], max(out[-1][2], begin + i + WINDOW))
-                    else:
-                        out.append((doc_id, begin + i, begin + i + WINDOW))
-        if out:
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], ["doc_id", "start", "end"])
+def _first_docs(rows: DataFrame, *keys: str) -> DataFrame:
+    """The smallest document (``first``) of every key that several documents have."""
+    found = rows.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return materialize(found.drop("last"), "first-docs")
+
+
+def _part(text: str, start: Column, end: Column) -> Column:
+    return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``(doc_id, start, end)``: bytes in strings of ``WINDOW`` that start in a smaller document.
 
     ``texts`` has ``doc_id`` and ``text`` (binary), neither null. Spans may overlap.
+    Documents that share a string never have to meet in one task: the smallest one is
+    an aggregate, joined back.
     """
     samples = texts.mapInArrow(_sample, "seed long, around long, doc_id long, at long")
-    by_seed, by_name = Window.partitionBy("seed"), Window.partitionBy("seed", "around")
-    named = (samples.withColumn("first", F.min("doc_id").over(by_name))
-             .withColumns({"low": F.min("doc_id").over(by_seed), "high": F.max("doc_id").over(by_seed),
-                           "one": F.min("around").over(by_seed), "other": F.max("around").over(by_seed)})
-             .where("low <> high and (first < doc_id or one <> other)")
-             .select("seed", "around", "doc_id", "at", (F.col("first") < F.col("doc_id")).alias("known")))
-    named = materialize(named, "samples")
-    size = F.lit(WINDOW)
-    known = named.where("known").select("doc_id", "at")
-    # A name's first document is compared with the other names of its seed.
-    fresh = named.where("not known").select("seed", "doc_id", "at")
-    left = F.least("at", F.lit(REACH))
-    bytes_around = F.substring("text", (F.col("at") - left + 1).cast("int"), (left + size).cast("int"))
-    around = (fresh.join(texts, "doc_id").select("seed", "doc_id", "at", left.alias("left"), bytes_around.alias("near"))
-              .repartition("seed").sortWithinPartitions("seed", "doc_id"))
-    compared = around.mapInArrow(_compare, "doc_id long, start long, end long")
-    whole = known.select("doc_id", F.greatest(F.col("at") - REACH, F.lit(0)).alias("start"), (F.col("at") + size).alias("end"))
-    return whole.union(compared)
+    samples = materialize(samples.join(_first_docs(samples, "seed").select("seed"), "seed"), "samples")
+    named = samples.join(_first_docs(samples, "seed", "around"), ["seed", "around"], "left")
+    known = named.where("first < doc_id").select("doc_id", F.greatest(F.col("at") - REACH, F.lit(0)).alias("start"),
+                                                 (F.col("at") + WINDOW).alias("end"))
+
+    # A name's first document is compared with the other names of its seed. The strings
+    # around a sample that start early all hold the bytes before it, the others those
+    # after it; only where these repeat are the strings themselves compared.
+    at, half = F.col("at"), REACH // 2
+    low = F.greatest(at - REACH, F.lit(0))
+    near = (named.where("first is null or first = doc_id").select("doc_id", "at").join(texts, "doc_id")
+            .select("doc_id", low.alias("low"), (at - low).alias("at"), _part("text", low, at + WINDOW).alias("near")))
+    near = materialize(near, "surroundings")
+    early = F.struct(F.xxhash64(_part("near", at - half, at + SEED)).alias("core"), F.lit(0).cast("long").alias("skip"),
+                     _part("near", F.lit(0), at - half + WINDOW).alias("near"))
+    skip = F.greatest(at - half + 1, F.lit(0))
+    late = F.struct(F.xxhash64(_part("near", at, at - half + 1 + WINDOW)).alias("core"), skip.alias("skip"),
+                    _part("near", skip, at + WINDOW).alias("near"))
+    sides = (near.select("doc_id", "low", F.explode(F.when(at >= half, F.array(early, late)).otherwise(F.array(late))).alias("side"))
+             .select("doc_id", (F.col("low") + F.col("side.skip")).alias("low"), "side.core", "side.near")
+             .where(F.length("near") >= WINDOW))
+    sides = materialize(sides.join(_first_docs(sides, "core").select("core"), "core").drop("core"), "candidates")
+    strings = (sides.select("doc_id", "low", "near", F.explode(F.sequence(F.lit(0), F.length("near") - WINDOW)).alias("i"))
+               .select("doc_id", (F.col("low") + F.col("i")).alias("start"), F.xxhash64(_part("near", F.col("i"), F.col("i") + WINDOW)).alias("name")))
+    repeated = strings.join(_first_docs(strings, "name"), "name").where("first < doc_id")
+    return known.union(repeated.select("doc_id", "start", (F.col("start") + WINDOW).alias("end")))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
