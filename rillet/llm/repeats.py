@@ -50,7 +50,8 @@ def sample_suffixes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # A seed is sampled if it is the least of some window: the highest of the minima around it.
         edge = np.zeros(REACH, np.uint64)
         at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), REACH + 1, np.maximum) == seeds)
-        at = at[(at + low >= base) & (at + low < base + SLICE)]
+        end = base + SLICE if base + SLICE + WINDOW <= len(text) else len(text)  # the last slice keeps the rest
+        at = at[(at + low >= base) & (at + low < end)]
         left, right = np.maximum(at - REACH, 0), np.minimum(at + WINDOW, len(data))
         around = mix(substring_hashes(sums, left, right) + (at - left).astype(np.uint64))
         found.append((at + low, seeds[at] >> np.uint64(16), around))
