@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -26,37 +27,76 @@ OPAQUE = frozenset("script style noscript template svg math iframe object select
 #: Elements that hold no main text.
 ASIDE = frozenset("nav footer aside form button menu dialog".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that often stay open by mistake; their mark then ends where an article starts.
+LOOSE = frozenset("div section ul ol li nav a header".split())
 #: Words of a class, id or role that mark a part as no main text.
-MARKS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay
-|sidebar|side|widget|comments?|respond|replies|disqus|nav\w*|menu|breadcrumbs?|footer|header|masthead|toolbar|share|sharing|social
-|related|recommended|newsletter|subscribe|signup|login|search|pagination|pager|complementary|contentinfo)(?:$|[\s_-])""", re.I | re.X)
+MARKS = re.compile(r"""(?<![^\s_-])(?:(?P<talk>comments?|respond|replies|disqus|related|recommended)
+|(?P<extra>ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|share|sharing|social|newsletter|subscribe|signup|login)
+|(?P<header>header|masthead|banner)
+|(?P<layout>notices?|alert|overlay|sidebar|side|widget|nav\w*|menu|breadcrumbs?|footer|toolbar|search|pagination|pager
+|complementary|contentinfo))(?![^\s_-])""", re.I | re.X)
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b""", re.I)
 
 
+@dataclass(eq=False)
+class Part:
+    """An element that may hold no main text, for its ``kind``: element, talk (comments, related pages) or name.
+
+    ``article`` is the number of the first line of an article inside it.
+    """
+
+    name: str
+    kind: str
+    article: int | None = None
+    closed: bool = False
+
+    def holds(self, line: int) -> bool:
+        loose = not self.closed and self.kind != "talk" and self.name in LOOSE
+        return not loose or self.article is None or line < self.article
+
+
 @dataclass
 class Line:
-    """The text of a block; ``main`` if an article element holds it, ``dull`` if it has no weight."""
+    """The text of a block; ``main`` if an article element holds it, ``parts`` that may take its weight."""
 
     text: str
     main: bool
-    dull: bool
+    parts: list[Part]
     linked: int = 0
 
+    def weight(self, surge: int) -> int:
+        """Any line of an article is a surge; elsewhere one that is mostly links has no weight."""
+        return len(self.text) + surge if self.main else 0 if 2 * self.linked > len(self.text) else len(self.text)
+
+
+def part_kind(name: str, attributes: str, outer: set[str]) -> str | None:
+    """Why an element inside those named ``outer`` may hold no main text; None if nothing says so."""
+    found = [a.groups() for a in ATTRIBUTE.finditer(attributes)]
+    if name in ASIDE or name == "header" and not outer & {"article", "main"}:
+        return "element"
+    if name in ("html", "body"):
+        return None
+    if any(hidden for *_, hidden in found):
+        return "element"
+    values = [" ".join(filter(None, a[1:])) for a in found]
+    words = {m.lastgroup for v in values for m in MARKS.finditer(v)}
+    return "talk" if "talk" in words else "name" if words or "hidden" in values else None
+
 
 def page_lines(page: str) -> list[Line]:
     """Blocks of visible text in page order, with white space joined and references decoded."""
     lines: list[Line] = []
     parts: list[str] = []
     linked = 0
-    stack: list[tuple[str, bool]] = []  # open elements and whether each starts a part without weight
+    stack: list[tuple[str, Part | None]] = []  # open elements
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             main = any(name in ("article", "main") for name, _ in stack)
-            lines.append(Line(text, main, any(dull for _, dull in stack), linked))
+            lines.append(Line(text, main, [part for _, part in stack if part], linked))
         parts.clear()
         linked = 0
 
@@ -85,32 +125,50 @@ def page_lines(page: str) -> list[Line]:
         if tag[1]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
+                if part := stack[depth][1]:
+                    part.closed = True
                 del stack[depth:]
         elif name != "p":
-            values = [" ".join(filter(None, a.groups()[1:])) for a in ATTRIBUTE.finditer(tag[3])]
-            in_article = any(n in ("article", "main") for n, _ in stack)
-            dull = (name in ASIDE or name == "header" and not in_article
-                    or name not in ("html", "body") and any(v == "hidden" or MARKS.search(v) for v in values))
-            if name in ("article", "main") and not dull:  # an unclosed advert or menu ends here
-                stack[:] = [(n, d and n not in ("div", "section", "ul", "ol", "li", "nav", "a", "header")) for n, d in stack]
-            stack.append((name, dull))
+            if name in ("article", "main"):
+                for _, part in stack:
+                    if part and part.article is None:
+                        part.article = len(lines)
+            kind = part_kind(name, tag[3], {n for n, _ in stack})
+            stack.append((name, Part(name, kind) if kind else None))
     end_line()
+    for i, line in enumerate(lines):
+        line.parts = [part for part in line.parts if part.holds(i)]
     return lines
 
 
+def weighty(lines: list[Line], surge: int) -> set[int]:
+    """Numbers of the lines outside menus, adverts, comments and the like.
+
+    Comments can be longer than the text they are about; they lose their weight wherever
+    there is a surge of other text.
+    """
+    left = {i for i, line in enumerate(lines) if not any(part.kind == "element" for part in line.parts)}
+    for kind in ("talk", "name"):
+        inside, sizes = Counter(), Counter()
+        total = sum(lines[i].weight(surge) for i in left)
+        for i in left:
+            for part in lines[i].parts:
+                if part.kind == kind:
+                    sizes[part] += lines[i].weight(0)
+                    inside[part] += lines[i].weight(surge)
+        dull = {part for part, size in sizes.items() if kind == "name" or total - inside[part] >= surge}
+        left = {i for i in left if dull.isdisjoint(lines[i].parts)} or left
+    return left
+
+
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """The main text, blocks joined by an empty line; empty if there is none.
 
-    Where the page marks an article, only its lines have weight and any text is a
-    surge. Elsewhere lines that are mostly links have none, and the main text is the
-    stretch with the most text whose window sums stay above zero after a surge.
+    It is the stretch with the most text whose window sums stay above zero after a surge.
     """
     lines = page_lines(page)
-    marked = any(line.main and not line.dull for line in lines)
-    weights = [0 if line.dull or (marked and not line.main) or (not marked and 2 * line.linked > len(line.text))
-               else len(line.text) for line in lines]
-    if marked:
-        return "\n\n".join(line.text for line, w in zip(lines, weights, strict=True) if w)
+    left = weighty(lines, surge)
+    weights = [line.weight(surge) if i in left else 0 for i, line in enumerate(lines)]
     sums = [sum(weights[i:i + window]) for i in range(len(weights))]
     best, start = (0, 0, 0), None
     for i, total in enumerate([*sums, 0]):
@@ -119,9 +177,8 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
         elif start is not None and not total:
             best = max(best, (sum(weights[start:i]), -start, i))
             start = None
-    if not best[0]:  # a page too short for a surge
-        return "\n\n".join(line.text for line, w in zip(lines, weights, strict=True) if w)
-    return "\n\n".join(line.text for line, w in list(zip(lines, weights, strict=True))[-best[1]:best[2]] if w)
+    start, end = (-best[1], best[2]) if best[0] else (0, len(lines))  # all of a page too short for a surge
+    return "\n\n".join(line.text for line, w in zip(lines[start:end], weights[start:end], strict=True) if w)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
