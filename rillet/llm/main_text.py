@@ -164,20 +164,19 @@ def weighty(lines: list[Line], surge: int) -> set[int]:
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """The main text, blocks joined by an empty line; empty if there is none.
 
-    It is the stretch with the most text whose window sums stay above zero after a surge.
+    It reaches from the first surge of the window sums, with the lines right before it
+    (a headline, a date), to where they dive to zero after the last surge.
     """
     lines = page_lines(page)
     left = weighty(lines, surge)
     weights = [line.weight(surge) if i in left else 0 for i, line in enumerate(lines)]
     sums = [sum(weights[i:i + window]) for i in range(len(weights))]
-    best, start = (0, 0, 0), None
-    for i, total in enumerate([*sums, 0]):
-        if start is None and total >= surge:
-            start = i
-        elif start is not None and not total:
-            best = max(best, (sum(weights[start:i]), -start, i))
-            start = None
-    start, end = (-best[1], best[2]) if best[0] else (0, len(lines))  # all of a page too short for a surge
+    surges = [i for i, total in enumerate(sums) if total >= surge]
+    start, end = (surges[0], surges[-1]) if surges else (0, len(lines))  # all of a page too short for a surge
+    while start and weights[start - 1]:
+        start -= 1
+    while end < len(lines) and sums[end]:
+        end += 1
     return "\n\n".join(line.text for line, w in zip(lines[start:end], weights[start:end], strict=True) if w)
 
 
