@@ -81,6 +81,10 @@ def part_kind(name: str, attributes: str, outer: set[str]) -> str | None:
         return "element"
     values = [" ".join(filter(None, a[1:])) for a in found]
     words = {m.lastgroup for v in values for m in MARKS.finditer(v)}
+    if name == "article" or "article" in outer:  # its header and boxes are part of it
+        words -= {"header", "layout"}
+    elif "main" in outer:
+        words.discard("header")
     return "talk" if "talk" in words else "name" if words or "hidden" in values else None
 
 
@@ -144,8 +148,9 @@ def page_lines(page: str) -> list[Line]:
 def weighty(lines: list[Line], surge: int) -> set[int]:
     """Numbers of the lines outside menus, adverts, comments and the like.
 
-    Comments can be longer than the text they are about; they lose their weight wherever
-    there is a surge of other text.
+    A class name alone doesn't take the weight of most of the page's text, as it may
+    describe the whole page ("no-sidebar"). Comments can be longer than the text they
+    are about; they lose their weight wherever there is a surge of other text.
     """
     left = {i for i, line in enumerate(lines) if not any(part.kind == "element" for part in line.parts)}
     for kind in ("talk", "name"):
@@ -156,7 +161,7 @@ def weighty(lines: list[Line], surge: int) -> set[int]:
                 if part.kind == kind:
                     sizes[part] += lines[i].weight(0)
                     inside[part] += lines[i].weight(surge)
-        dull = {part for part, size in sizes.items() if kind == "name" or total - inside[part] >= surge}
+        dull = {part for part, size in sizes.items() if total - inside[part] >= (surge if kind == "talk" else size)}
         left = {i for i in left if dull.isdisjoint(lines[i].parts)} or left
     return left
 
