@@ -209,7 +209,13 @@ def _group_edges(texts: DataFrame, shared: DataFrame, groups: DataFrame, percent
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each linked group."""
-    links = link_documents(docs, percent, id_col, text_col)
-    rest = links.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(rest, id_col, "left_anti")
+    """``docs`` with one row, that of the smallest id, of each linked group.
+
+    Every row counts by itself, so ids may repeat or be null; rows without words all stay.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    links = link_documents(numbered, percent, "_row", text_col).withColumnRenamed("doc_id", "_row")
+    order = F.struct(F.col(f"`{id_col}`").isNull().alias("missing"), F.col(f"`{id_col}`").alias("id"), "_row")
+    ids = numbered.select("_row", order.alias("order"))
+    kept = links.join(ids, "_row").groupBy("component_id").agg(F.min("order").alias("order")).select("order._row")
+    return numbered.join(kept, "_row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
