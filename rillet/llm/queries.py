@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import decontaminate, jaccard, main_text, neighbours, packing, quality, repeats, secrets, toxicity
+from rillet.llm import (decontaminate, jaccard, main_text, neighbours, packing, quality, ranked_search, repeats, secrets,
+                        toxicity)
 from rillet.sources.tables import read_table
 
 #: Neighbours further than 1/RELAX of the current radius are skipped; see the recall test.
@@ -99,3 +100,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     length = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", length.alias("n_bytes"), (length - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to see where it may come from."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
