@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import (decontaminate, jaccard, main_text, neighbours, packing, quality, ranked_search, repeats, secrets,
-                        toxicity)
+                        token_alignment, toxicity)
 from rillet.sources.tables import read_table
 
 #: Neighbours further than 1/RELAX of the current radius are skipped; see the recall test.
@@ -105,3 +105,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, to see where it may come from."""
     return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def token_alignment_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return (token_alignment.TokenAligner(*files).align(read_table(spark, folder, "documents"))
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))

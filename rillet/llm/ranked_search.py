@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.batches import text_batches
+from rillet.llm.batches import ranges, text_batches, text_groups
 from rillet.llm.hashing import ALPHANUMERIC, word_spans
 from rillet.session import materialize
 
@@ -32,26 +32,6 @@ INDEX = "id long, n long, terms array<int>, tfs array<int>"
 FOUND = "item int, id long, score long"
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``start, start + 1, ...`` of every range, one after the other."""
-    ends = np.cumsum(lengths)
-    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-
-
-def _text_groups(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive texts of bounded total size, with the position of the first."""
-    first, group, size = 0, [], 0
-    for at, text in enumerate(texts):
-        text = text.as_py() or b""
-        if group and size + len(text) > TEXT_BYTES:
-            yield first, group
-            first, group, size = at, [], 0
-        group.append(text)
-        size += len(text)
-    if group:
-        yield first, group
-
-
 def index_documents(docs: DataFrame, vocabulary: np.ndarray, id_col: str, text_col: str) -> DataFrame:
     """``id, n, terms, tfs`` of every row: its number of words and its counts of known terms.
 
@@ -62,7 +42,8 @@ def index_documents(docs: DataFrame, vocabulary: np.ndarray, id_col: str, text_c
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = known.value
         for batch in batches:
-            for first, texts in _text_groups(batch.column(1)):
+            for first, texts in text_groups(batch.column(1), TEXT_BYTES):
+                texts = [t or b"" for t in texts]
                 ends = np.cumsum([len(t) + 1 for t in texts])
                 words, starts, _ = word_spans(b"\0".join(texts).lower(), ALPHANUMERIC)
                 owner = np.searchsorted(ends, starts, "right")
@@ -138,7 +119,7 @@ class StratifiedIndex:
     def search(self, terms: np.ndarray, weights: np.ndarray, best: Best, floor: tuple[int, int]) -> None:
         """Add to ``best`` the documents that may belong there, at or above ``floor``."""
         runs_per_term = self.pointers[terms + 1] - self.pointers[terms]
-        runs = _ranges(self.pointers[terms], runs_per_term)
+        runs = ranges(self.pointers[terms], runs_per_term)
         gains, stratum = np.repeat(weights, runs_per_term) * self.impacts[runs], self.stratum[runs]
         leads = self.leads[runs]
         bounds = np.zeros(self.strata, np.int64)
@@ -155,7 +136,7 @@ class StratifiedIndex:
             opened[order[at:end]] = True
             chosen = opened[stratum]
             counts = self.counts[runs[chosen]]
-            docs = self.docs[_ranges(self.starts[runs[chosen]], counts)]
+            docs = self.docs[ranges(self.starts[runs[chosen]], counts)]
             np.add.at(self.scores, docs, np.repeat(gains[chosen], counts))
             least, last = max((floor, best.floor()), key=lambda f: (f[0], -f[1]))
             found = np.flatnonzero(self.scores >= least)
