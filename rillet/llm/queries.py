@@ -11,20 +11,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import (decontaminate, jaccard, main_text, neighbours, packing, quality, ranked_search, repeats, secrets,
-                        token_alignment, toxicity)
+from rillet.llm import (decontaminate, jaccard, main_text, neighbours, packing, personal_data, quality, ranked_search, repeats,
+                        secrets, token_alignment, toxicity)
 from rillet.sources.tables import read_table
 
 #: Neighbours further than 1/RELAX of the current radius are skipped; see the recall test.
 RELAX = 1.15
 
 
+def _spans_of_kind(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts by kind and digests of the spans."""
     found = secrets.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
     spans = F.col("secret_spans")
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{rule.kind}")
-              for k, rule in enumerate(secrets.RULES)]
+    counts = [_spans_of_kind(spans, k).alias(f"n_{rule.kind}") for k, rule in enumerate(secrets.RULES)]
     digest = secrets.span_digest(spans)
     return found.select("doc_id", *counts, F.sha2(digest, 256).alias("base_sha256"), digest.alias("spans"))
 
@@ -112,3 +115,13 @@ def token_alignment_links(spark: SparkSession, folder: str) -> DataFrame:
     files = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     return (token_alignment.TokenAligner(*files).align(read_table(spark, folder, "documents"))
             .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, with the terms that disclose it: counts and spans."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    spans = F.col("personal_spans")
+    by_form = F.filter(spans, lambda s: s["kind"] < len(personal_data.KINDS))
+    counts = [_spans_of_kind(spans, n).alias(f"n_{kind.name}") for n, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_text(by_form), 256).alias("base_sha256"),
+                        personal_data.span_text(spans).alias("spans"))
