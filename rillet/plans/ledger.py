@@ -139,3 +139,23 @@ SELECT l.group_id, l.topic, l.part_id, l.until_offset, e.log_end, e.log_end - l.
         WHERE o.topic = l.topic AND o.part_id = l.part_id AND o.msg_offset >= l.until_offset) AS pending
 FROM latest l JOIN ends e ON e.topic = l.topic AND e.part_id = l.part_id
 """
+
+# A group that the ledger doesn't know, subscribing to two topics on 4 March.
+FIRST_START_SQL = """
+WITH starts AS (
+  SELECT topic, part_id, min(msg_offset) AS start_offset FROM topic_records
+  WHERE topic IN ('geo-hits', 'audit-trail') AND msg_time >= TIMESTAMPTZ '2026-03-04 00:00:00+00'
+  GROUP BY topic, part_id)
+SELECT DISTINCT r.topic, r.part_id, r.msg_offset,
+       'offset: ' || CAST(r.msg_offset AS VARCHAR) || ' value:' || coalesce(r.msg_value, 'null') AS line
+FROM topic_records r JOIN starts s ON s.topic = r.topic AND s.part_id = r.part_id
+WHERE r.msg_offset >= s.start_offset
+"""
+
+CONSUME_LIVE_SQL = "WITH " + _RESUME_SQL + """
+SELECT d.topic, d.part_id, min(d.msg_offset) AS first_offset, max(d.msg_offset) AS last_offset,
+       count(*) AS records, max(d.msg_offset) + 1 AS next_offset
+FROM distinct_records d JOIN resume r ON r.topic = d.topic AND r.part_id = d.part_id
+WHERE r.group_id = 'wordcount-live' AND d.msg_offset >= r.start_offset
+GROUP BY d.topic, d.part_id
+"""
