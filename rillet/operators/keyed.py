@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.ordered import with_previous, with_running
+from rillet.operators.lifetimes import NEVER, present_lives, with_reached_time
 from rillet.session import materialize
 
 TABLE_COLUMNS = ["kv_key", "field", "value", "seq"]
@@ -132,300 +132,103 @@ def hash_reads(entries: DataFrame, commands: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Ordered replay with expiry.
+# Ordered replay with expiry: which commands a key's present life consists of
+# comes from ``rillet.operators.lifetimes``, its values from aggregates.
 
 _WRITES = ("SET", "SETNX", "SETEX", "APPEND", "DEL", "EXPIRE", "HSET")
 _RESETS = ("SET", "SETEX", "DEL")
 
 
-def with_check_time(commands: DataFrame) -> DataFrame:
-    """``commands`` plus ``check_us``: the latest ``issued_at`` (microseconds) of any
-    command up to and including this one in ``seq`` order.
+def _live_commands(commands: DataFrame) -> DataFrame:
+    """Writes from each key's last SET, SETEX or DEL on, with ``reached_us`` and their deadlines.
 
-    Expired keys are dropped before every command of the log; a key whose
-    expiry was set by an earlier command is gone before command ``c`` exactly
-    when some command in between, ``c`` included, was issued at or after its
-    expiry, which is ``check_us >= expiry`` whenever that expiry lies after
-    every time issued before it was set.  The running maximum is computed
-    per bucket of sequence numbers, so no task sees the whole log.
+    ``has_reset`` tells whether there is such a command, which then comes first.
     """
-    return with_running(commands.withColumn("_issued_us", F.unix_micros("issued_at")), [], "seq",
-                        maxes={"check_us": "_issued_us"}).drop("_issued_us")
+    log = with_reached_time(commands).withColumn("command", F.upper("command")).where(F.col("command").isin(*_WRITES))
+    resets = (log.where(F.col("command").isin(*_RESETS)).groupBy("kv_key").agg(F.max("seq").alias("reset_seq")))
+    live = (log.join(resets, "kv_key", "left")
+            .where(F.col("reset_seq").isNull() | (F.col("seq") >= F.col("reset_seq"))))
+    expires = F.unix_micros("issued_at") + F.col("ttl_seconds") * 1_000_000
+    return live.select("kv_key", "field", "value", "seq", F.col("seq").alias("place"), "command", "reached_us",
+                       F.coalesce(F.when(F.col("command").isin("SETEX", "EXPIRE"), expires), F.lit(NEVER)).alias("expires_us"),
+                       F.col("reset_seq").isNotNull().alias("has_reset"))
 
 
-def _expiry_free(entries: DataFrame, live: DataFrame) -> DataFrame:
-    """Final rows of keys whose remaining commands can never meet an expiry.
+def _as_commands(entries: DataFrame) -> DataFrame:
+    """Table rows as HSETs before all commands; a plain row is one without a field, after the fields."""
+    return entries.select("kv_key", "field", "value", "seq",
+                          F.when(F.col("field").isNull(), F.lit(-1)).otherwise(F.lit(-2)).cast("long").alias("place"),
+                          F.lit("HSET").alias("command"), F.lit(-NEVER).alias("reached_us"))
 
-    ``live`` holds, per key, the commands from its last SET/SETEX/DEL on (or
-    all of them when there is none), with ``reset_seq``.  Without SETEX or
-    EXPIRE among them, and with no expiry on the starting rows, no key can
-    expire, and the sequential rules reduce to aggregates:
 
-    * the starting state is the reset (SET: a plain row; DEL: nothing) or,
-      without a reset, the table rows;
-    * an absent key is created by its first command: SETNX or APPEND make it
-      plain, HSET makes it a hash; other SETNX are then no-ops;
-    * a plain key's value is its base value followed by all APPEND values in
-      ``seq`` order; a hash key takes the latest HSET per field.
+def _final_rows(rows: DataFrame) -> DataFrame:
+    """``kv_key, field, value, seq`` that the writes of each key's present life leave.
 
-    These are partial aggregations, so a key that receives a third of all
-    commands is combined map-side like any other.
-    """
-    start_cmd = live.where(F.col("seq") == F.col("reset_seq"))
-    rest = live.where(F.col("reset_seq").isNull() | (F.col("seq") > F.col("reset_seq")))
-    plain_start = (start_cmd.where(F.col("command").isin("SET", "SETEX")).select("kv_key", "value", "seq")
-                   .unionByName(entries.join(live.where(F.col("reset_seq").isNull()).select("kv_key").distinct(),
-                                             "kv_key", "left_semi")
-                                .where(F.col("field").isNull()).select("kv_key", "value", "seq")))
-    hash_start = (entries.join(live.where(F.col("reset_seq").isNull()).select("kv_key").distinct(),
-                               "kv_key", "left_semi").where(F.col("field").isNotNull())
-                  .select("kv_key", "field", "value", "seq"))
-    started = (plain_start.select("kv_key", F.lit("plain").alias("kind"), F.col("value").alias("base"),
-                                  F.col("seq").alias("base_seq"))
-               .unionByName(hash_start.select("kv_key").distinct().select(
-                   "kv_key", F.lit("hash").alias("kind"), F.lit(None).cast("string").alias("base"),
-                   F.lit(None).cast("long").alias("base_seq"))))
-    creators = (rest.groupBy("kv_key").agg(F.min_by(F.struct("command", "field", "value", "seq"), "seq").alias("c"))
-                .join(started.select("kv_key"), "kv_key", "left_anti")
-                .select("kv_key",
-                        F.when((F.col("c.command") == "HSET") & F.col("c.field").isNotNull(), F.lit("hash"))
-                         .otherwise(F.lit("plain")).alias("kind"),
-                        F.when(F.col("c.command").isin("SETNX", "HSET"), F.col("c.value"))
-                         .when(F.col("c.command") == "APPEND", F.lit("")).alias("base"),
-                        F.when(F.col("c.command") != "HSET", F.col("c.seq"))
-                         .when(F.col("c.field").isNull(), F.col("c.seq")).alias("base_seq")))
-    kinds = started.unionByName(creators)
-    appends = rest.where(F.col("command") == "APPEND").select("kv_key", "seq", "value")
-
-    def with_appends(base: DataFrame, after: str | None) -> DataFrame:
-        """Plain rows: ``base`` followed by the key's APPEND values (after seq ``after``)."""
-        tail = appends
-        if after is not None:
-            tail = tail.join(base.select("kv_key", F.col(after).alias("_after")), "kv_key").where(
-                F.col("seq") > F.col("_after")).drop("_after")
-        appended = _concat_in_order(tail)
-        return (base.join(appended, "kv_key", "left")
-                .select("kv_key", F.lit(None).cast("string").alias("field"),
-                        F.when(F.col("appended").isNull(), F.col("base"))
-                         .otherwise(F.concat(F.coalesce("base", F.lit("")), F.col("appended"))).alias("value"),
-                        F.greatest("base_seq", "last_seq").alias("seq")))
-
-    plain = with_appends(kinds.where(F.col("kind") == "plain").select("kv_key", "base", "base_seq"), None)
-    # A hash key stops taking fields at its first HSET without a field: that adds a plain row,
-    # after which the key behaves as plain (later APPENDs go to that row).  A key that starts
-    # with a plain row as well never takes fields.
-    frozen = plain_start.select("kv_key").distinct().withColumn("frozen", F.lit(True))
-    cuts = (rest.where((F.col("command") == "HSET") & F.col("field").isNull()).groupBy("kv_key")
-            .agg(F.min_by(F.struct("value", "seq"), "seq").alias("cut")))
-    hash_keys = (kinds.where(F.col("kind") == "hash").select("kv_key").distinct()
-                 .join(frozen, "kv_key", "left").join(cuts, "kv_key", "left"))
-    updates = (rest.where((F.col("command") == "HSET") & F.col("field").isNotNull())
-               .select("kv_key", "field", "value", "seq")
-               .join(hash_keys.where(F.col("frozen").isNull()).select("kv_key", F.col("cut.seq").alias("cut_seq")),
-                     "kv_key")
-               .where(F.col("cut_seq").isNull() | (F.col("seq") < F.col("cut_seq"))).drop("cut_seq"))
-    hashes = (hash_start.join(hash_keys, "kv_key", "left_semi").unionByName(updates)
-              .groupBy("kv_key", "field").agg(F.max_by(F.struct("value", "seq"), "seq").alias("w"))
-              .select("kv_key", "field", "w.value", "w.seq"))
-    cut_rows = with_appends(
-        hash_keys.where(F.col("frozen").isNull() & F.col("cut").isNotNull())
-        .select("kv_key", F.col("cut.value").alias("base"), F.col("cut.seq").alias("base_seq")), "base_seq")
-    return plain.unionByName(hashes).unionByName(cut_rows).withColumn("expires_at", F.lit(None).cast("timestamp"))
-
-
-def _with_expiry(entries: DataFrame, live: DataFrame, final_us: int) -> DataFrame:
-    """Final rows of keys whose remaining commands involve expiry.
-
-    ``live`` holds each key's commands from its last SET/SETEX/DEL on (with
-    ``reset_seq``), or all of them.  Command times are taken to rise with
-    ``seq``.  The EXPIRE commands cut a key's commands into gaps.  In gap
-    ``g`` the key, if alive after the gap's opening EXPIRE (or at the start),
-    dies at the first command whose time reaches that expiry; a non-EXPIRE
-    command that finds the key dead re-creates it without expiry, so no
-    further death happens in the gap.  Whether each EXPIRE takes effect is
-    therefore a boolean function of whether the previous one did, and the
-    chain of these functions is evaluated with running counts and a forward
-    fill (``with_running``).  The key's last life starts at its last death;
-    its values follow the expiry-free rules (``_expiry_free``) and its expiry
-    is that of the last EXPIRE that took effect in it.
+    The first write makes the key plain or, if it sets a field, a hash.  A hash takes the
+    latest value per field until an HSET without a field adds a plain row.  From its first
+    plain row on, a key takes no more fields, and every APPEND adds to that row.  SETNX
+    only counts as a first write.  All steps are partial aggregates, so a key that
+    receives a third of all commands is combined map-side like any other.
     """
-    never = F.lit(_NEVER)
-    t = F.unix_micros("issued_at")
-    ops = (live.where(~((F.col("command") == "EXPIRE") & F.col("ttl_seconds").isNull()))
-           .withColumn("t", t))
-    # Start of the remaining commands: the reset command, or the table rows.
-    reset = ops.where(F.col("seq") == F.col("reset_seq")).select(
-        "kv_key", F.col("command").isin("SET", "SETEX").alias("alive0"),
-        F.when(F.col("command") == "SETEX", F.coalesce(F.col("t") + F.col("ttl_seconds") * 1_000_000, never))
-         .otherwise(never).alias("x0"))
-    no_reset = ops.where(F.col("reset_seq").isNull()).select("kv_key").distinct()
-    table = entries.groupBy("kv_key").agg(F.max(F.unix_micros("expires_at")).alias("x"), F.lit(True).alias("rows"))
-    from_table = no_reset.join(table, "kv_key", "left").select(
-        "kv_key", F.coalesce("rows", F.lit(False)).alias("alive0"), F.coalesce("x", never).alias("x0"))
-    start = reset.unionByName(from_table)
-    # Gap number of every later command: EXPIREs seen so far (an EXPIRE closes the gap before it).
-    rest = ops.where(F.col("reset_seq").isNull() | (F.col("seq") > F.col("reset_seq")))
-    rest = materialize(with_running(rest.withColumn("is_exp", (F.col("command") == "EXPIRE").cast("long")),
-                                    ["kv_key"], "seq", sums={"gap": "is_exp"}), "replay-gaps")
-    start = materialize(start, "replay-start")
-    exps = rest.where(F.col("is_exp") == 1).select(
-        "kv_key", F.col("gap").alias("j"), F.col("seq").alias("e_seq"), F.col("check_us").alias("e_check"),
-        (F.col("t") + F.col("ttl_seconds") * 1_000_000).alias("x"))
-    gap_x = (start.select("kv_key", F.lit(0).cast("long").alias("g"), F.col("x0").alias("xg"))
-             .unionByName(exps.select("kv_key", F.col("j").alias("g"), F.col("x").alias("xg"))))
-    inside = (rest.where(F.col("is_exp") == 0).select("kv_key", F.col("gap").alias("g"), "seq", "check_us")
-              .join(gap_x, ["kv_key", "g"])
-              .groupBy("kv_key", "g")
-              .agg(F.count(F.lit(1)).alias("n_inside"),
-                   F.min(F.when(F.col("check_us") >= F.col("xg"), F.col("seq"))).alias("first_due")))
-    closing = exps.select("kv_key", (F.col("j") - 1).alias("g"), F.col("e_seq").alias("next_seq"),
-                          F.col("e_check").alias("next_t"))
-    gaps = (gap_x.join(inside, ["kv_key", "g"], "left").join(closing, ["kv_key", "g"], "left")
-            .withColumn("death", F.coalesce("first_due",
-                                            F.when(F.col("next_t") >= F.col("xg"), F.col("next_seq"))))
-            .withColumn("inside", F.coalesce(F.col("n_inside") > 0, F.lit(False)))
-            .withColumn("keeps", F.coalesce(F.col("death") != F.col("next_seq"), F.lit(True))))
-    gaps = materialize(gaps, "replay-gap-deaths")
-    # Gap g maps "EXPIRE g took effect" to "EXPIRE g+1 takes effect": alive -> keeps,
-    # dead -> inside (a command inside re-creates the key).  Constant maps reset the chain.
-    steps = gaps.where(F.col("next_seq").isNotNull()).select(
-        "kv_key", (F.col("g") + 1).alias("j"), F.col("next_seq").alias("seq"),
-        F.when(F.col("inside") & F.col("keeps"), F.lit(True))
-         .when(~F.col("inside") & ~F.col("keeps"), F.lit(False)).alias("const"),
-        (F.col("inside") & ~F.col("keeps")).cast("long").alias("flip"))
-    steps = with_running(steps, ["kv_key"], "seq", sums={"flips": "flip"})
-    steps = materialize(with_running(steps.withColumn("c", F.when(F.col("const").isNotNull(),
-                                                                  F.struct("const", F.col("flips").alias("at")))),
-                                     ["kv_key"], "seq", lasts={"last_const": "c"}), "replay-chain")
-    applied = (steps.join(start.select("kv_key", "alive0"), "kv_key")
-               .select("kv_key", F.col("j").alias("g"),
-                       F.when(F.col("last_const").isNotNull(),
-                              F.col("last_const.const") != (((F.col("flips") - F.col("last_const.at")) % 2) == 1))
-                        .otherwise(F.col("alive0") != ((F.col("flips") % 2) == 1)).alias("applied"))
-               .unionByName(start.select("kv_key", F.lit(0).cast("long").alias("g"), F.col("alive0").alias("applied"))))
-    applied = materialize(applied, "replay-applied")
-    deaths = (gaps.join(applied, ["kv_key", "g"]).where(F.col("applied") & F.col("death").isNotNull())
-              .groupBy("kv_key").agg(F.max("death").alias("last_death")))
-    last_x = (exps.join(applied.where(F.col("g") > 0).withColumnRenamed("g", "j"), ["kv_key", "j"])
-              .where("applied").join(deaths, "kv_key", "left")
-              .where(F.col("last_death").isNull() | (F.col("e_seq") > F.col("last_death")))
-              .groupBy("kv_key").agg(F.max_by("x", "e_seq").alias("last_x")))
-    final_x = (start.join(deaths, "kv_key", "left").join(last_x, "kv_key", "left")
-               .select("kv_key", F.coalesce("last_x", F.when(F.col("last_death").isNull(), F.col("x0")), never)
-                       .alias("x_end"), "last_death"))
-    # Values of the last life: from the start when the key never died, else re-created after its death.
-    values_in = (ops.where(F.col("command") != "EXPIRE").join(final_x.select("kv_key", "last_death"), "kv_key")
-                 .where(F.col("last_death").isNull() | (F.col("seq") >= F.col("last_death")))
-                 .withColumn("reset_seq", F.when(F.col("last_death").isNull(), F.col("reset_seq")))
-                 .drop("last_death", "t", "check_us"))
-    survivors = entries.join(deaths, "kv_key", "left_anti")
-    rows = _expiry_free(survivors, values_in).drop("expires_at")
-    return (rows.join(final_x.where(F.col("x_end") > F.lit(final_us)), "kv_key")
-            .select(*TABLE_COLUMNS, F.when(F.col("x_end") != never, F.timestamp_micros("x_end")).alias("expires_at")))
-
-
-def replay(entries: DataFrame, commands: DataFrame) -> DataFrame:
+    sets_field = (F.col("command") == "HSET") & F.col("field").isNotNull()
+    adds_plain = (F.col("command") == "HSET") & F.col("field").isNull()
+    first = rows.groupBy("kv_key").agg(
+        F.min("place").alias("first"), F.min_by(sets_field, "place").alias("hash"),
+        F.min(F.when(adds_plain, F.col("place"))).alias("added"))
+    first = first.select("kv_key", F.when(F.col("hash"), F.col("added")).otherwise(F.col("first")).alias("base"))
+    is_base, appended = F.col("place") == F.col("base"), (F.col("command") == "APPEND") & (F.col("place") > F.col("base"))
+    before_base = sets_field & (F.col("base").isNull() | (F.col("place") < F.col("base")))
+    kept = (rows.join(first, "kv_key").where(is_base | appended | before_base)
+            .withColumn("plain", ~before_base).withColumn("field", F.when(~F.col("plain"), F.col("field"))))
+    text = F.when(F.col("plain"), F.struct(F.col("place").alias("k"), F.coalesce("value", F.lit("")).alias("v")))
+    # Plain values are joined per chunk of sequence numbers first, so no group collects all of a hot key.
+    pieces = (kept.groupBy("kv_key", "field", "plain", F.shiftright("place", APPEND_CHUNK_SHIFT).alias("chunk"))
+              .agg(_ordered_concat(F.collect_list(text)).alias("piece"), F.max("place").alias("last"),
+                   F.max_by(F.struct("value", "seq"), "place").alias("w"), F.count("*").alias("n"),
+                   F.bool_or(is_base & (F.col("command") != "APPEND") & F.col("value").isNull()).alias("null_base")))
+    piece = F.when(F.col("plain"), F.struct(F.col("chunk").alias("k"), F.col("piece").alias("v")))
+    whole = (pieces.groupBy("kv_key", "field", "plain")
+             .agg(_ordered_concat(F.collect_list(piece)).alias("text"), F.max_by("w", "last").alias("w"),
+                  (F.bool_or("null_base") & (F.sum("n") == 1)).alias("is_null")))
+    value = F.when(~F.col("plain"), F.col("w.value")).when(~F.col("is_null"), F.col("text"))
+    return whole.select("kv_key", "field", value.alias("value"), "w.seq")
+
+
+def replay(entries: DataFrame, commands: DataFrame, until: datetime | None = None) -> DataFrame:
     """Apply the whole command log in ``seq`` order and return the final table.
 
-    SET, SETEX and DEL replace a key's whole state, so for every key only its
-    last such command and what follows it matter: older commands and the key's
-    original rows are pruned with one aggregate and a join.  Reads change
-    nothing and are dropped up front.  Keys whose remaining commands cannot
-    meet an expiry are finished with aggregates (``_expiry_free``), the others
-    with running values over sequence buckets (``_with_expiry``), so a hot key
-    never lands in one task.
-    """
-    last = commands.agg(F.max(F.unix_micros("issued_at"))).first()[0]
-    writes = (with_check_time(commands).withColumn("command", F.upper("command"))
-              .where(F.col("command").isin(*_WRITES)))
-    if last is None:
-        return entries.select(*TABLE_COLUMNS, "expires_at")
-    resets = (writes.where(F.col("command").isin(*_RESETS))
-              .groupBy("kv_key").agg(F.max("seq").alias("reset_seq")))
-    live = (writes.join(resets, "kv_key", "left")
-            .where(F.col("reset_seq").isNull() | (F.col("seq") >= F.col("reset_seq"))))
-    flags = (live.groupBy("kv_key")
-             .agg(F.bool_or(F.col("command").isin("SETEX", "EXPIRE")).alias("sets_expiry"),
-                  F.max("reset_seq").alias("reset_seq"))
-             .join(entries.groupBy("kv_key").agg(F.max("expires_at").alias("x")), "kv_key", "left"))
-    free = flags.where(~F.col("sets_expiry") & (F.col("reset_seq").isNotNull() | F.col("x").isNull())).select("kv_key")
-    timed = flags.select("kv_key").join(free, "kv_key", "left_anti")
-
-    def parts(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return entries.join(keys, "kv_key", "left_semi"), live.join(keys, "kv_key", "left_semi")
-
-    untouched = _untouched(entries, writes.select("kv_key").distinct(), F.timestamp_micros(F.lit(int(last))))
-    return (untouched.unionByName(_expiry_free(*parts(free)))
-            .unionByName(_with_expiry(*parts(timed), int(last))))
+    Before each command, every key whose expiry is at or before its issue time is dropped,
+    also where issue times run backwards; after the last one, those expired at its issue
+    time (or at ``until``).  A lifetime that is null never ends.  ``seq`` is not negative.
 
-
-def _untouched(entries: DataFrame, touched: DataFrame, final: Column) -> DataFrame:
-    """Rows of keys no command touches, minus those expired at ``final``."""
-    return (entries.join(touched, "kv_key", "left_anti")
-            .where(F.col("expires_at").isNull() | (F.col("expires_at") > final))
-            .select(*TABLE_COLUMNS, "expires_at"))
-
-
-_NEVER = 2**62  # expiry of a key that never expires, in microseconds
-
-
-def _expire_by_scan(entries: DataFrame, cmds: DataFrame, as_of_ts: Column) -> DataFrame:
-    """SETEX/EXPIRE commands of touched keys applied.
-
-    With only these two commands, a key is alive before command ``c`` when
-    every check since its last SETEX passed (or, without one, since the
-    start, which needs existing rows): the check at ``c`` compares the
-    expiry set by the previous command, ``issued_at + ttl``, (or the rows'
-    own expiry for the first command) with ``c``'s time.  Each check needs
-    only the previous command (``with_previous``, which splits hot keys), and
-    the chains are boolean aggregates per key.  Hash fields survive only if
-    the key never died; the plain row is the last SETEX's, or the original.
+    SET, SETEX and DEL replace a key's whole state, so only a key's last such command
+    and what follows it matter; reads change nothing.  This remainder is written once.
+    Keys with lifetimes are cut down to their present life first (see ``lifetimes``), and
+    all values then come from partial aggregates, so that a hot key never lands in one task.
     """
-    never = F.lit(_NEVER)
-    # An EXPIRE without a lifetime changes nothing; a SETEX without one never expires.
-    t = F.unix_micros("issued_at")
-    c = (cmds.where(~((F.col("command") == "EXPIRE") & F.col("ttl_seconds").isNull()))
-         .select("kv_key", "seq", "command", "value", F.col("check_us").alias("t"),
-                 F.coalesce(t + F.col("ttl_seconds") * 1_000_000, never).alias("exp")))
-    c = with_previous(c, ["kv_key"], "seq", ["exp"])
-    start = entries.groupBy("kv_key").agg(F.max(F.unix_micros("expires_at")).alias("x0"),
-                                          F.lit(True).alias("exists"))
-    checked = (c.join(start, "kv_key", "left")
-               .withColumn("ok", F.when(F.col("prev_exp").isNotNull(), F.col("prev_exp") > F.col("t"))
-                           .otherwise(F.coalesce(F.col("exists"), F.lit(False))
-                                      & (F.col("x0").isNull() | (F.col("x0") > F.col("t"))))))
-    last_setex = (checked.where(F.col("command") == "SETEX").groupBy("kv_key")
-                  .agg(F.max_by(F.struct("value", "seq"), "seq").alias("s")))
-    per_key = (checked.join(last_setex, "kv_key", "left").groupBy("kv_key")
-               .agg(F.bool_and("ok").alias("never_died"),
-                    F.bool_and(F.col("s.seq").isNull() | (F.col("seq") <= F.col("s.seq")) | F.col("ok"))
-                     .alias("alive_since_setex"),
-                    F.first("s", ignorenulls=True).alias("s"),
-                    F.max_by("exp", "seq").alias("x_end")))
-    alive = per_key.where(
-        F.when(F.col("s").isNotNull(), F.col("alive_since_setex")).otherwise(F.col("never_died"))
-        & (F.col("x_end") > F.unix_micros(as_of_ts)))
-    expires = F.when(F.col("x_end") != never, F.timestamp_micros("x_end")).alias("expires_at")
-    plain_new = alive.where(F.col("s").isNotNull()).select(
-        "kv_key", F.lit(None).cast("string").alias("field"), F.col("s.value").alias("value"),
-        F.col("s.seq").alias("seq"), expires)
-    kept = (entries.join(alive.select("kv_key", "never_died", F.col("s.seq").alias("setex_seq"), "x_end"), "kv_key")
-            .where((F.col("field").isNotNull() & F.col("never_died"))
-                   | (F.col("field").isNull() & F.col("setex_seq").isNull()))
-            .select("kv_key", "field", "value", "seq", expires))
-    return kept.unionByName(plain_new)
+    end = commands.agg(F.max(F.unix_micros("issued_at")).alias("reached"),
+                       F.max_by(F.unix_micros("issued_at"), "seq").alias("last")).first()
+    if end.reached is None and until is None:
+        return entries.select(*TABLE_COLUMNS, "expires_at")
+    until_us = end.last if until is None else int(until.timestamp() * 1_000_000)
+    live = materialize(_live_commands(commands), "live-commands")
+    keys = live.groupBy("kv_key").agg(F.bool_or("has_reset").alias("has_reset"))
+    alive_at_end = F.col("expires_at").isNull() | (F.unix_micros("expires_at") > max(end.reached or until_us, until_us))
+    untouched = entries.join(keys, "kv_key", "left_anti").where(alive_at_end).select(*TABLE_COLUMNS, "expires_at")
+    started = entries.join(keys.where(~F.col("has_reset")).select("kv_key"), "kv_key", "left_semi")
+    lives = present_lives(started, live, commands, until_us, end.reached or until_us)
+    rows = (live.where(~F.col("command").isin("EXPIRE", "DEL")).select(*_as_commands(entries).columns)
+            .unionByName(_as_commands(started)).join(lives, "kv_key", "left")
+            .where(F.col("alive").isNull() | F.col("alive") & (
+                (F.col("reached_us") >= F.col("from_us")) | (F.col("place") >= F.col("from_seq")))))
+    expires = lives.select("kv_key", F.timestamp_micros("expires_us").alias("expires_at"))
+    return untouched.unionByName(_final_rows(rows).join(expires, "kv_key", "left"))
 
 
 def expire_as_of(entries: DataFrame, commands: DataFrame, as_of: str) -> DataFrame:
-    """Apply SETEX and EXPIRE issued up to ``as_of`` and keep rows alive at ``as_of``.
+    """Apply SETEX and EXPIRE issued up to ``as_of`` and keep the rows alive at ``as_of``.
 
-    SETEX sets the key's plain row and its expiry; EXPIRE sets the expiry of an
-    existing key.  Keys whose expiry has passed before a command are dropped
-    first.  Keys without such commands only need the final expiry filter.
+    SETEX replaces the whole key by one plain row; EXPIRE sets the expiry of an existing key.
     """
-    as_of_ts = F.lit(datetime.fromisoformat(as_of).replace(tzinfo=timezone.utc))
-    cmds = with_check_time(commands_named(commands, "SETEX", "EXPIRE").where(F.col("issued_at") <= as_of_ts)
-                           .withColumn("command", F.upper("command")))
-    touched = cmds.select("kv_key").distinct()
-    changed = _expire_by_scan(entries.join(touched, "kv_key", "left_semi"), cmds, as_of_ts)
-    return _untouched(entries, touched, as_of_ts).unionByName(changed)
+    until = datetime.fromisoformat(as_of).replace(tzinfo=timezone.utc)
+    return replay(entries, commands_named(commands, "SETEX", "EXPIRE").where(F.col("issued_at") <= F.lit(until)), until)

@@ -11,7 +11,7 @@ import heapq
 import duckdb
 import pytest
 
-from rillet.operators import keyed
+from rillet.operators import keyed, lifetimes
 from rillet.plans import keyed as keyed_jobs
 from tests.compare import norm
 from tests.conftest import table_folder
@@ -71,7 +71,34 @@ def test_expiry_lifetime(spark):
     assert ("a", None) not in as_dict(gone)
 
 
-def _literal_replay(entries, cmds, setex_replaces: bool, final_time):
+def test_expiry_that_lies_behind_an_earlier_command(spark):
+    # Made-up log: the second command was issued 50 s before the first.
+    times = [T0 + dt.timedelta(seconds=n) for n in (100, 50, 52)]
+    cmds = commands(spark, cmd(10, "SET", "a", value="1", at=times[0]), cmd(11, "SETEX", "k", value="v", ttl=5, at=times[1]),
+                    cmd(12, "APPEND", "k", value="+", at=times[2]))
+    got = {r.kv_key: (r.value, norm(r.expires_at)) for r in keyed.replay(table(spark), cmds).collect()}
+    assert got == {"a": ("1", None), "k": ("v+", norm(T0 + dt.timedelta(seconds=55)))}
+
+
+def test_setex_and_null_lifetimes(spark):
+    entries = table(spark, ("h", "f", "x", 1, None), ("k", None, "v", 2, T0 + dt.timedelta(seconds=60)))
+    cmds = commands(spark, cmd(10, "SETEX", "h", value="p", ttl=500, at=T0), cmd(11, "EXPIRE", "k", at=T0))
+    got = keyed.expire_as_of(entries, cmds, "2026-03-01 00:02:00").collect()
+    assert {(r.kv_key, r.field, r.value, norm(r.expires_at)) for r in got} == {
+        ("h", None, "p", norm(T0 + dt.timedelta(seconds=500))), ("k", None, "v", None)}
+
+
+def test_first_entry_reaching_a_value(spark):
+    import random
+    rnd = random.Random(4)
+    log = sorted((seq, rnd.choice([rnd.randrange(100), rnd.randrange(10**6)])) for seq in rnd.sample(range(200_000), 1500))
+    asked = [(seq, rnd.randrange(10**6 + 2000)) for seq, _ in log]
+    got = lifetimes.first_reaching(spark.createDataFrame(log, "seq long, us long"), spark.createDataFrame(asked, "seq long, us long"))
+    want = {(s, u): next((at for at, v in log if at > s and v >= u), None) for s, u in asked}
+    assert {(r.seq, r.us): r.due for r in got.collect()} == want
+
+
+def _literal_replay(entries, cmds, final_time):
     """Apply commands one by one to a dict store, removing expired keys first."""
     store, expiry, heap = {}, {}, []
     for k, f, v, s, e in entries:
@@ -87,9 +114,11 @@ def _literal_replay(entries, cmds, setex_replaces: bool, final_time):
                 store.pop(k, None)
                 expiry.pop(k, None)
 
-    def set_expiry(k, e):
-        expiry[k] = e
-        heapq.heappush(heap, (e, k))
+    def set_expiry(k, at, ttl):
+        expiry.pop(k, None)
+        if ttl is not None:
+            expiry[k] = at + dt.timedelta(seconds=ttl)
+            heapq.heappush(heap, (expiry[k], k))
 
     for seq, name, k, f, v, ttl, at in cmds:
         purge(at)
@@ -100,10 +129,8 @@ def _literal_replay(entries, cmds, setex_replaces: bool, final_time):
             store[k] = {None: (v, seq)}
             expiry.pop(k, None)
         elif name == "SETEX":
-            if setex_replaces or not rows:
-                store[k] = {}
-            store[k][None] = (v, seq)
-            set_expiry(k, at + dt.timedelta(seconds=ttl))
+            store[k] = {None: (v, seq)}
+            set_expiry(k, at, ttl)
         elif name == "APPEND":
             if not rows:
                 store[k] = {None: (v or "", seq)}
@@ -115,7 +142,7 @@ def _literal_replay(entries, cmds, setex_replaces: bool, final_time):
             expiry.pop(k, None)
         elif name == "EXPIRE":
             if rows:
-                set_expiry(k, at + dt.timedelta(seconds=ttl))
+                set_expiry(k, at, ttl)
         elif name == "HSET":
             if not rows:
                 store[k] = {}
@@ -141,7 +168,7 @@ def test_replay_and_expire_match_literal_replay(spark, scale):
     def normed(s):
         return {tuple(norm(x) for x in r) for r in s}
 
-    expected = _literal_replay(entries, cmds, True, cmds[-1][6])
+    expected = _literal_replay(entries, cmds, cmds[-1][6])
     assert rows(keyed_jobs.keyed_command_replay(spark, folder)) == normed(expected)
     e = spark.read.parquet(f"{folder}/kv_entries.parquet")
     c = spark.read.parquet(f"{folder}/kv_commands.parquet")
@@ -149,7 +176,7 @@ def test_replay_and_expire_match_literal_replay(spark, scale):
 
     as_of = dt.datetime(2026, 3, 5, tzinfo=UTC)
     chosen = [c for c in cmds if c[1].upper() in ("SETEX", "EXPIRE") and c[6] <= as_of]
-    expected = {r for r in _literal_replay(entries, chosen, False, as_of)}
+    expected = {r for r in _literal_replay(entries, chosen, as_of)}
     assert rows(keyed_jobs.keyed_expire(spark, folder)) == normed(expected)
     assert rows(keyed.expire_as_of(e, c, "2026-03-05 00:00:00")) == normed(expected)
 
@@ -182,7 +209,7 @@ def test_replay_of_hot_keys_matches_literal_replay(spark):
 
     fast = rows_of(keyed.replay(entries, cmds))
     expected = _literal_replay([tuple(r) for r in entries.select("kv_key", "field", "value", "seq", "expires_at").collect()],
-                               _log(cmds), True, max(r.issued_at for r in cmds.collect()))
+                               _log(cmds), max(r.issued_at for r in cmds.collect()))
     assert fast == {tuple(norm(x) for x in r) for r in expected}
     values = {(k, f): v for k, f, v, _, _ in fast}
     assert values[("c", None)] == "0" + "".join(str(i % 10) for i in range(300))
@@ -215,7 +242,7 @@ def test_expire_scan_on_a_hot_key(spark):
 
     chosen = [c for c in _log(cmds) if c[6] <= dt.datetime(2026, 3, 1, 0, 50)]
     expected = _literal_replay([tuple(r) for r in entries.select("kv_key", "field", "value", "seq", "expires_at").collect()],
-                               chosen, False, dt.datetime(2026, 3, 1, 0, 50))
+                               chosen, dt.datetime(2026, 3, 1, 0, 50))
     assert rows_of(keyed.expire_as_of(entries, cmds, as_of)) == {tuple(norm(x) for x in r) for r in expected}
 
 
@@ -240,7 +267,7 @@ def test_split_replay_matches_literal_replay_on_random_logs(spark, seed):
         seq += rnd.choice([1, 3, 40000])
     entries = table(spark, *entries_rows)
     cmds = commands(spark, *rows)
-    expected = _literal_replay(entries_rows, rows, True, rows[-1][6])
+    expected = _literal_replay(entries_rows, rows, rows[-1][6])
 
     def rows_of(df):
         return {tuple(norm(x) for x in r) for r in df.collect()}
@@ -250,11 +277,12 @@ def test_split_replay_matches_literal_replay_on_random_logs(spark, seed):
 
 
 @pytest.mark.parametrize("seed", [21, 22, 23])
-def test_replay_with_times_going_backwards(spark, seed):
+def test_replay_with_times_going_backwards(spark, monkeypatch, seed):
     import random
     rnd = random.Random(seed)
-    # Made-up log whose issue times jitter backwards by up to 3 s while lifetimes are at
-    # least 4 s: expiry must follow "drop expired keys before every command" exactly.
+    # Made-up log whose issue times jump backwards, often by more than the lifetimes, some of
+    # which are null or over at once: "drop expired keys before every command" holds exactly.
+    monkeypatch.setattr(lifetimes, "CHUNK_BITS", 17)
     entries_rows = [("hot", None, "h0", 1, T0 + dt.timedelta(seconds=40)), ("hash", "f", "x", 2, None)]
     names = ["SET", "SETNX", "SETEX", "APPEND", "DEL", "EXPIRE", "HSET", "GET"]
     weights = [3, 3, 4, 8, 1, 6, 5, 6]
@@ -263,8 +291,8 @@ def test_replay_with_times_going_backwards(spark, seed):
         key = "hot" if rnd.random() < 0.6 else rnd.choice(["hash", "k1", "k2"])
         name = rnd.choices(names, weights)[0]
         clock += dt.timedelta(seconds=rnd.choice([0, 1, 2, 3]))
-        at = clock - dt.timedelta(seconds=rnd.choice([0, 0, 1, 3]))
-        ttl = rnd.choice([4, 5, 8, 13]) if name in ("SETEX", "EXPIRE") else None
+        at = clock - dt.timedelta(seconds=rnd.choice([0, 0, 1, 3, 30, 200]))
+        ttl = rnd.choice([0, 1, 4, 8, 60, None]) if name in ("SETEX", "EXPIRE") else None
         field = rnd.choice(["a", "b"]) if name == "HSET" else None
         rows.append((seq, name, key, field, f"v{seq}", ttl, at))
         seq += rnd.choice([1, 2, 50000])
@@ -274,9 +302,9 @@ def test_replay_with_times_going_backwards(spark, seed):
     def rows_of(df):
         return {tuple(norm(x) for x in r) for r in df.collect()}
 
-    expected = {tuple(norm(x) for x in r) for r in _literal_replay(entries_rows, rows, True, rows[-1][6])}
+    expected = {tuple(norm(x) for x in r) for r in _literal_replay(entries_rows, rows, rows[-1][6])}
     assert rows_of(keyed.replay(entries, cmds)) == expected
     as_of = rows[len(rows) // 2][6]
     chosen = [c for c in rows if c[1] in ("SETEX", "EXPIRE") and c[6] <= as_of]
-    want = {tuple(norm(x) for x in r) for r in _literal_replay(entries_rows, chosen, False, as_of)}
+    want = {tuple(norm(x) for x in r) for r in _literal_replay(entries_rows, chosen, as_of)}
     assert rows_of(keyed.expire_as_of(entries, cmds, as_of.strftime("%Y-%m-%d %H:%M:%S.%f"))) == want
