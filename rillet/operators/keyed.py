@@ -162,7 +162,7 @@ def _as_commands(entries: DataFrame) -> DataFrame:
 
 
 def _final_rows(rows: DataFrame) -> DataFrame:
-    """``kv_key, field, value, seq`` that the writes of each key's present life leave.
+    """``kv_key, field, value, seq, expires_at`` that the writes of each key's present life leave.
 
     The first write makes the key plain or, if it sets a field, a hash.  A hash takes the
     latest value per field until an HSET without a field adds a plain row.  From its first
@@ -185,13 +185,15 @@ def _final_rows(rows: DataFrame) -> DataFrame:
     pieces = (kept.groupBy("kv_key", "field", "plain", F.shiftright("place", APPEND_CHUNK_SHIFT).alias("chunk"))
               .agg(_ordered_concat(F.collect_list(text)).alias("piece"), F.max("place").alias("last"),
                    F.max_by(F.struct("value", "seq"), "place").alias("w"), F.count("*").alias("n"),
+                   F.max("expires_us").alias("expires_us"),
                    F.bool_or(is_base & (F.col("command") != "APPEND") & F.col("value").isNull()).alias("null_base")))
     piece = F.when(F.col("plain"), F.struct(F.col("chunk").alias("k"), F.col("piece").alias("v")))
     whole = (pieces.groupBy("kv_key", "field", "plain")
              .agg(_ordered_concat(F.collect_list(piece)).alias("text"), F.max_by("w", "last").alias("w"),
+                  F.max("expires_us").alias("expires_us"),
                   (F.bool_or("null_base") & (F.sum("n") == 1)).alias("is_null")))
     value = F.when(~F.col("plain"), F.col("w.value")).when(~F.col("is_null"), F.col("text"))
-    return whole.select("kv_key", "field", value.alias("value"), "w.seq")
+    return whole.select("kv_key", "field", value.alias("value"), "w.seq", F.timestamp_micros("expires_us").alias("expires_at"))
 
 
 def replay(entries: DataFrame, commands: DataFrame, until: datetime | None = None) -> DataFrame:
@@ -221,8 +223,7 @@ def replay(entries: DataFrame, commands: DataFrame, until: datetime | None = Non
             .unionByName(_as_commands(started)).join(lives, "kv_key", "left")
             .where(F.col("alive").isNull() | F.col("alive") & (
                 (F.col("reached_us") >= F.col("from_us")) | (F.col("place") >= F.col("from_seq")))))
-    expires = lives.select("kv_key", F.timestamp_micros("expires_us").alias("expires_at"))
-    return untouched.unionByName(_final_rows(rows).join(expires, "kv_key", "left"))
+    return untouched.unionByName(_final_rows(rows))
 
 
 def expire_as_of(entries: DataFrame, commands: DataFrame, as_of: str) -> DataFrame:

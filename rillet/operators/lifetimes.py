@@ -193,6 +193,5 @@ def present_lives(entries: DataFrame, live: DataFrame, commands: DataFrame, unti
                .select(*order, "reached_us", "action", "due_us", "due_seq", "expires_us")
                .repartition("kv_key", "chunk").sortWithinPartitions(*order))
     summaries = chunked.mapInArrow(_summarise, SUMMARY)
-    followed = (summaries.repartition("kv_key").sortWithinPartitions("kv_key", "chunk")
-                .mapInArrow(lambda batches: _follow(batches, until_us, reached_us), PRESENT))
-    return materialize(followed, "present-lives")
+    return (summaries.repartition("kv_key").sortWithinPartitions("kv_key", "chunk")
+            .mapInArrow(lambda batches: _follow(batches, until_us, reached_us), PRESENT))
