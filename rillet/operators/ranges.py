@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.operators.ordered import with_previous, with_running
+
 # Area label the area job gives to a hit that no rule covers ("unknown area").
 UNKNOWN_AREA = "未知地域"
 
@@ -127,6 +129,25 @@ def require_valid(lines: DataFrame) -> DataFrame:
     return load_rules(lines)
 
 
+def compact_rules(rules: DataFrame) -> DataFrame:
+    """``start_num, end_num, province, city, rules``: disjoint rules with touching ranges of one place joined.
+
+    ``rules`` is how many were joined.  Two ranges touch when one begins right after the
+    other ends.  Every rule that doesn't continue the one before it begins a chain, and a running count of
+    these beginnings numbers the chains, so that one may span any number of buckets.
+    """
+    place = ["province", "city"]
+    ordered = with_previous(rules, [], "start_num", ["end_num", *place], DEFAULT_SHIFT)
+    continues = F.coalesce(F.col("prev_end_num") + 1 == F.col("start_num"), F.lit(False))
+    for c in place:
+        continues &= F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    begins = ordered.select("start_num", "end_num", *place, (~continues).cast("long").alias("begins"))
+    return (with_running(begins, [], "start_num", sums={"chain": "begins"}, bucket_bits=DEFAULT_SHIFT)
+            .groupBy("chain").agg(F.min("start_num").alias("start_num"), F.max("end_num").alias("end_num"),
+                                  *(F.min(c).alias(c) for c in place), F.count(F.lit(1)).alias("rules"))
+            .drop("chain"))
+
+
 def area_label(province: Column, city: Column, matched: Column) -> Column:
     """Province immediately followed by city, or the unknown-area label."""
     return F.when(matched, F.concat(province, city)).otherwise(F.lit(UNKNOWN_AREA))

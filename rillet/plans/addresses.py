@@ -35,6 +35,9 @@ LIMIT {n}
 """
 
 
+TOP_PAIRS_SCHEMA = "rank INT, customer_street STRING, customer_city STRING, count BIGINT"
+
+
 def top_address_pairs_csv(spark: SparkSession, csv_path: str, n: int = 10,
                           show: bool = True) -> DataFrame:
     """Read a customer CSV, register it for SQL and show its ``n`` busiest pairs.
@@ -44,10 +47,9 @@ def top_address_pairs_csv(spark: SparkSession, csv_path: str, n: int = 10,
     """
     view = f"customers_{uuid.uuid4().hex[:8]}"
     read_csv_strings(spark, csv_path, CUSTOMER_SCHEMA).createOrReplaceTempView(view)
-    top = spark.sql(TOP_PAIRS_SQL.format(view=view, n=int(n)))
-    from pyspark.sql import Window
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*pair_order())).cast("int"))
-    result = ranked.select("rank", "customer_street", "customer_city", "count")
+    top = spark.sql(TOP_PAIRS_SQL.format(view=view, n=int(n))).collect()
+    # The few rows are computed once, then shown and returned.
+    result = spark.createDataFrame([(rank, *row) for rank, row in enumerate(top, 1)], TOP_PAIRS_SCHEMA)
     if show:
         result.show(n, truncate=False)
     return result

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.ipv4 import number_to_dotted, with_ip_number
 from rillet.functions.jsonlog import with_clientip
-from rillet.operators.ranges import (DEFAULT_BROADCAST_ROWS, UNKNOWN_AREA, RangeIndex, area_label, load_rules,
-                                     require_valid, validate_rules)
+from rillet.operators.ranges import (DEFAULT_BROADCAST_ROWS, UNKNOWN_AREA, RangeIndex, area_label, compact_rules,
+                                     load_rules, require_valid, validate_rules)
 from rillet.operators.ranking import top_n
 from rillet.session import materialize, new_run_dir
 from rillet.sinks.files import append_table, replace_table, write_jdbc
@@ -24,6 +24,8 @@ from rillet.sources.tables import read_table
 # Nominal entries (log2) of the theta sketches that estimate distinct clients:
 # exact up to 16,384 distinct addresses, about 0.8% relative error beyond.
 CLIENT_SKETCH_LG_K = 14
+# The time member of a log line: date, time and offset from UTC.
+FULL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\z"
 
 
 def parse_log_lines(log: DataFrame) -> DataFrame:
@@ -73,6 +75,11 @@ def validate_ip_rules(spark: SparkSession, folder: str) -> DataFrame:
     return validate_rules(_rule_lines(spark, folder))
 
 
+def compact_ip_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid rules with touching ranges of the same place joined: a smaller table with the same lookups."""
+    return compact_rules(require_valid(_rule_lines(spark, folder)))
+
+
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every access-log row judged: client address, its number, or the reason for rejecting it."""
     return parse_log_lines(read_table(spark, folder, "access_log"))
@@ -155,11 +162,34 @@ def client_hits_top(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
         "hits")
 
 
+def area_visits(spark: SparkSession, folder: str, minutes: int = 30) -> DataFrame:
+    """Visits and clients per area, so that a few busy clients don't pass for a region's traffic.
+
+    A visit begins with a client's first hit and with each one more than ``minutes`` after the
+    hit before it, by the request's own time.  Hits without a full time with offset don't count.
+    Hits within the same ``minutes`` of the clock always belong together, so only the first and
+    last of each such stretch matter: a client has few of them, however many hits it sends.
+    """
+    log = with_clientip(read_table(spark, folder, "access_log").select("line"), "line", extra=("time",)).drop("line")
+    hits = with_ip_number(log, "clientip", "ip_num").where(
+        F.col("is_object") & F.col("ip_num").isNotNull() & F.col("time").rlike(FULL_TIME))
+    pause = minutes * 60_000_000
+    hits = hits.select("ip_num", F.unix_micros(F.try_to_timestamp("time")).alias("us")).where("us is not null")
+    stretches = (hits.groupBy("ip_num", F.floor(F.col("us") / pause).alias("stretch"))
+                 .agg(F.min("us").alias("first"), F.max("us").alias("last")))
+    before = F.lag("last").over(Window.partitionBy("ip_num").orderBy("stretch"))
+    begins = F.coalesce(F.col("first") - before > pause, F.lit(True)).cast("long")
+    clients = stretches.select("ip_num", begins.alias("begins")).groupBy("ip_num").agg(F.sum("begins").alias("visits"))
+    area = area_label(F.col("province"), F.col("city"), F.col("matched"))
+    return (_index(spark, folder).lookup(clients).groupBy(area.alias("area"))
+            .agg(F.sum("visits").alias("visits"), F.count(F.lit(1)).alias("clients")))
+
+
 def unmatched_client_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted client addresses no rule covers, with their hits: gaps in the range table."""
-    labelled = _index(spark, folder).label_counts(_accepted(spark, folder))
-    unmatched = labelled.where(~F.col("matched"))
-    return (unmatched.groupBy("ip_num").agg(F.sum("hits").cast("bigint").alias("hits"))
+    index, hits = _index(spark, folder), _accepted(spark, folder).select("ip_num")
+    located = index.lookup(hits).withColumn("hits", F.lit(1)) if index.broadcast else index.label_counts(hits)
+    return (located.where(~F.col("matched")).groupBy("ip_num").agg(F.sum("hits").cast("bigint").alias("hits"))
             .select("ip_num", number_to_dotted("ip_num").alias("dotted"), "hits"))
 
 
@@ -178,7 +208,6 @@ def approx_distinct_clients_per_area(spark: SparkSession, folder: str) -> DataFr
 
 def _with_ids(counts: DataFrame, first_id: int) -> DataFrame:
     """Number the (few, one per area) result rows from ``first_id``."""
-    from pyspark.sql import Window
     order = Window.orderBy(F.col("num").desc(), F.col("area"))
     return counts.select((F.row_number().over(order) + F.lit(first_id - 1)).cast("int").alias("id"),
                          "area", "num")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.operators import keyed
+from rillet.operators.ranking import top_n_per
 from rillet.sources.tables import read_table
 
 EXPIRY_AS_OF = "2026-03-05 00:00:00"
@@ -59,6 +61,18 @@ def keyed_hash_reads(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.hash_reads(*_inputs(spark, folder))
 
 
+def keyed_hot_keys(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` keys that each kind of command is issued for most, with their share of all commands.
+
+    Command names are compared without regard to case and keys exactly.  They show where
+    a replay has to split its work.
+    """
+    commands = read_table(spark, folder, "kv_commands")
+    counts = commands.groupBy(F.upper("command").alias("command"), "kv_key").agg(F.count(F.lit(1)).alias("commands"))
+    top = top_n_per(counts, ["command"], n, [F.desc("commands"), F.asc("kv_key")])
+    return top.select("command", "rank", "kv_key", "commands", (F.col("commands") / F.lit(commands.count())).alias("share"))
+
+
 def keyed_command_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The table after replaying the whole command log in order, expiry included."""
     return keyed.replay(*_inputs(spark, folder))
@@ -114,3 +128,10 @@ SELECT kv_key, field, value, seq FROM kv_entries
 WHERE NOT (field IS NULL AND kv_key IN (SELECT kv_key FROM upd))
 UNION ALL SELECT kv_key, field, value, seq FROM upd
 """
+
+HOT_KEYS_SQL = """
+WITH counts AS (SELECT upper(command) AS command, kv_key, count(*) AS commands FROM kv_commands GROUP BY ALL)
+SELECT command, CAST(row_number() OVER (PARTITION BY command ORDER BY commands DESC, kv_key) AS INTEGER) AS rank,
+       kv_key, commands, commands / (SELECT count(*) FROM kv_commands) AS share
+FROM counts QUALIFY rank <= 10
+"""

@@ -53,6 +53,16 @@ def ledger_rewinds(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.rewinds(_commits(spark, folder))
 
 
+def consumer_rereads(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records each group read again, per partition, to measure repeated consumption."""
+    return offsets.rereads(_records(spark, folder), _commits(spark, folder))
+
+
+def consumer_group_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Offsets gained and time since the previous write per ledger batch, to see which groups fall behind."""
+    return offsets.batch_advances(_commits(spark, folder))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names) that
 # states what each report returns; the tests compare the jobs with it.
 
@@ -159,3 +169,31 @@ FROM distinct_records d JOIN resume r ON r.topic = d.topic AND r.part_id = d.par
 WHERE r.group_id = 'wordcount-live' AND d.msg_offset >= r.start_offset
 GROUP BY d.topic, d.part_id
 """
+
+# Reads of every record one by one, from each pair of successive writes.
+CONSUMER_REREADS_SQL = "WITH " + _LEDGER_PARSED_SQL + """,
+reads AS (
+  SELECT group_id, topic, part_id, until_offset AS b,
+         lag(until_offset) OVER (PARTITION BY group_id, topic, part_id ORDER BY commit_id) AS a FROM typed),
+offs AS (SELECT DISTINCT topic, part_id, msg_offset FROM topic_records),
+times AS (
+  SELECT r.group_id, r.topic, r.part_id, o.msg_offset, count(*) AS n
+  FROM reads r JOIN offs o ON o.topic = r.topic AND o.part_id = r.part_id
+   AND o.msg_offset < r.b AND (r.a IS NULL OR o.msg_offset >= r.a)
+  GROUP BY ALL)
+SELECT l.group_id, l.topic, l.part_id, count(t.n) AS records, count(*) FILTER (t.n > 1) AS reread,
+       CAST(coalesce(sum(t.n - 1), 0) AS BIGINT) AS extra_reads
+FROM latest l LEFT JOIN times t ON t.group_id = l.group_id AND t.topic = l.topic AND t.part_id = l.part_id
+WHERE EXISTS (SELECT 1 FROM offs o WHERE o.topic = l.topic AND o.part_id = l.part_id)
+GROUP BY l.group_id, l.topic, l.part_id
+"""
+
+CONSUMER_GROUP_THROUGHPUT_SQL = "WITH " + _LEDGER_PARSED_SQL + """,
+w AS (
+  SELECT *, until_offset - lag(until_offset) OVER (PARTITION BY group_id, topic, part_id ORDER BY commit_id) AS gained,
+         epoch_us(committed_at) - epoch_us(lag(committed_at) OVER (PARTITION BY group_id, topic ORDER BY commit_id)) AS gap
+  FROM typed)
+SELECT group_id, topic, batch_id, CAST(sum(gained) AS BIGINT) AS advanced,
+       first(gap ORDER BY commit_id) AS gap_us
+FROM w GROUP BY group_id, topic, batch_id
+"""

@@ -16,6 +16,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+CSV_ROWS_PER_FILE = 500_000
+
 
 def write_text_new(df: DataFrame, column: str, path: str) -> None:
     """Write one string column as text lines; fail if ``path`` already exists."""
@@ -23,8 +25,11 @@ def write_text_new(df: DataFrame, column: str, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Header CSV.  Pass ``mode='overwrite'`` only for a folder this job owns."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    """Header CSV.  Pass ``mode='overwrite'`` only for a folder this job owns.
+
+    Values may hold line breaks, so a file is read by a single task: files are kept small.
+    """
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -78,11 +78,11 @@ def sliding_counts(stream: DataFrame, text: Column, time_col: str, out_path: str
                    processing_time: str | None = None):
     """Word counts in sliding event-time windows.
 
-    Without ``watermark`` every window stays open, so rows arriving hours late
-    still count (the complete result) and the state grows with the windows
-    seen; each batch emits the windows it changed.  With ``watermark`` the
-    state is bounded: windows are emitted once, when the watermark passes
-    their end, and rows older than the watermark are dropped.
+    Each batch emits the windows it changed, those still open included; ``sliding_result``
+    reads the last value of each back.  Without ``watermark`` every window stays open, so rows
+    arriving hours late still count (the complete result) and the state grows with the
+    windows seen.  With ``watermark`` the state is bounded: a window is forgotten once the
+    watermark passes its end, and rows that only belong to such windows are dropped.
     """
     timed = stream.where(F.col(time_col).isNotNull())
     if watermark:
@@ -92,8 +92,7 @@ def sliding_counts(stream: DataFrame, text: Column, time_col: str, out_path: str
               .agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "word", "count"))
-    mode = "append" if watermark else "update"
-    return run_to_end(counts.writeStream.outputMode(mode)
+    return run_to_end(counts.writeStream.outputMode("update")
                       .foreachBatch(batch_writer(out_path, hooks))
                       .option("checkpointLocation", checkpoint), processing_time)
 

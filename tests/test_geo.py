@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.operators.ranges import RangeIndex, load_rules, require_valid, validate_rules
+from rillet.operators.ranges import RangeIndex, compact_rules, load_rules, require_valid, validate_rules
 from rillet.plans import geo
 from tests.brute import UNKNOWN, Rules, parse_line
 from tests.conftest import table_folder
@@ -211,6 +211,73 @@ def test_overlap_validation_matches_pairwise_check(spark, seed):
     assert got == expected
 
 
+def joined_ranges(rules):
+    """Made by walking the sorted rules one by one."""
+    out = []
+    for start, end, *place in sorted(rules):
+        if out and out[-1][1] + 1 == start and out[-1][2] == place:
+            out[-1] = [out[-1][0], end, place, out[-1][3] + 1]
+        else:
+            out.append([start, end, place, 1])
+    return {(a, b, *place, n) for a, b, place, n in out}
+
+
+def test_compact_rules_join_chains_of_any_length(spark):
+    rnd = random.Random(6)
+    # Made-up rules: long runs of touching ranges over many buckets, with gaps and changes of place.
+    rules, at = [], 5
+    while at < 2**31:
+        place = rnd.choice([("Tal", "mora"), ("Talm", "ora"), ("Tal", "")])
+        for _ in range(rnd.choice([1, 2, 40])):
+            end = at + rnd.choice([0, 100, 70_000, 3_000_000])
+            rules.append((at, end, *place))
+            at = end + 1
+        at += rnd.choice([0, 0, 1, 10**6])
+    rnd.shuffle(rules)
+    table = spark.createDataFrame(rules, "start_num long, end_num long, province string, city string")
+    assert {tuple(r) for r in compact_rules(table).collect()} == joined_ranges(rules)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_compact_rule_table(spark, scale):
+    folder = table_folder(scale)
+    rules = [tuple(r)[1:] for r in geo.load_ip_rules(spark, folder).collect()]
+    assert {tuple(r) for r in geo.compact_ip_rules(spark, folder).collect()} == joined_ranges(rules)
+
+
+def test_area_visits_match_brute_force(spark, brute_geo):
+    import datetime as dt
+    import re
+
+    from tests.brute import json_object
+    folder, rules, parsed = brute_geo
+    lines = duckdb.connect().execute(f"select line from '{folder}/access_log.parquet'").fetchall()
+    hits = collections.defaultdict(list)
+    for (line,), (_, _, reason, _, ip) in zip(lines, parsed):
+        value = json_object(line).get("time") if reason is None else None
+        if isinstance(value, str) and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d\d:\d\d", value):
+            hits[ip].append(dt.datetime.fromisoformat(value))
+    visits, clients = collections.Counter(), collections.Counter()
+    for ip, times in hits.items():
+        times.sort()
+        visits[rules.area(ip)] += 1 + sum(b - a > dt.timedelta(minutes=30) for a, b in zip(times, times[1:]))
+        clients[rules.area(ip)] += 1
+    got = geo.area_visits(spark, folder).collect()
+    assert {r.area: (r.visits, r.clients) for r in got} == {a: (visits[a], clients[a]) for a in clients}
+
+
+def test_visits_end_after_thirty_minutes(spark):
+    run = geo.new_run_dir(spark, "test-visits")
+    lines_df(spark, SAMPLE_RULES).write.parquet(f"{run}/ip_rule_lines.parquet")
+    # Made-up hits of one client: exactly 30 minutes apart, then a second more, then odd times.
+    times = ["2026-03-01T10:10:00+00:00", "2026-03-01T11:40:00+01:00", "2026-03-01T11:10:01+00:00", "2026-02-30T10:00:00+00:00",
+             "2026-03-01 23:00:00+00:00", "2026-03-01T23:00:00Z", ""]
+    log = [("f", n, '{"clientip":"1.0.0.1","time":"%s"}' % t) for n, t in enumerate(times)] * 2
+    log += [("f", 99, '{"clientip":"9.9.9.9","time":"2026-03-01T23:00:00Z","time":"2026-03-01T23:00:00-05:00"}')]
+    spark.createDataFrame(log, "log_file string, line_no long, line string").write.parquet(f"{run}/access_log.parquet")
+    assert {tuple(r) for r in geo.area_visits(spark, run).collect()} == {("NorthAvon", 2, 1), (UNKNOWN, 1, 1)}
+
+
 def test_every_job_validates_the_rules(spark):
     run = geo.new_run_dir(spark, "test-index")
     lines_df(spark, SAMPLE_RULES).write.parquet(f"{run}/ip_rule_lines.parquet")

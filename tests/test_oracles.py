@@ -25,6 +25,9 @@ CASES = [
     ("records_to_resume", ledger.records_to_resume, ledger.RECORDS_TO_RESUME_SQL, False),
     ("consumer_lag", ledger.consumer_lag, ledger.CONSUMER_LAG_SQL, False),
     ("ledger_rewinds", ledger.ledger_rewinds, ledger.LEDGER_REWINDS_SQL, False),
+    ("consumer_rereads", ledger.consumer_rereads, ledger.CONSUMER_REREADS_SQL, False),
+    ("consumer_group_throughput", ledger.consumer_group_throughput, ledger.CONSUMER_GROUP_THROUGHPUT_SQL, False),
+    ("keyed_hot_keys", keyed.keyed_hot_keys, keyed.HOT_KEYS_SQL, False),
     ("keyed_upsert", keyed.keyed_upsert, keyed.UPSERT_SQL, False),
     ("keyed_insert_absent", keyed.keyed_insert_absent, keyed.INSERT_ABSENT_SQL, False),
     ("keyed_lookup", keyed.keyed_lookup, keyed.LOOKUP_SQL, False),
