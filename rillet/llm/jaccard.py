@@ -86,17 +86,38 @@ class Block:
         shared = np.bincount(self.owners[at], minlength=len(self.ids))
         return np.flatnonzero(100 * shared >= self.percent * (self.sizes + len(tokens) - shared))
 
-    def inner_edges(self) -> Iterator[tuple[int, int]]:
-        """Links that connect the members as all their links would.
+    def connect(self) -> Iterator[tuple[int, int]]:
+        """One link from every member to the first one of its component, all links considered.
 
-        Members linked to the first one form a core. Every other member is compared
-        with all; links within the core could add nothing.
+        Members that no earlier one has reached are compared with all. Two others can only
+        add something if they lie in different components, so those of the largest one
+        needn't be compared.
         """
-        if self.ids:
-            core = self.linked(self.sets[0])
-            yield from ((self.ids[i], self.ids[0]) for i in core if i)
-            for i in np.setdiff1d(np.arange(1, len(self.ids)), core):
-                yield from ((self.ids[i], self.ids[j]) for j in self.linked(self.sets[i]) if j != i)
+        self.first = np.arange(len(self.ids))
+        reached, compared = np.zeros(len(self.ids), bool), np.zeros(len(self.ids), bool)
+        for i in range(len(self.ids)):
+            if not reached[i]:
+                reached |= self._join(i)
+                compared[i] = True
+        if len(self.ids):
+            largest = np.bincount(self.first).argmax()
+            for i in np.flatnonzero((self.first != largest) & ~compared):
+                self._join(i)
+        yield from ((self.ids[i], self.ids[f]) for i, f in enumerate(self.first) if i != f)
+
+    def _join(self, i: int) -> np.ndarray:
+        """Merge the components of all members similar to member ``i``, and tell which these are."""
+        similar = np.zeros(len(self.ids), bool)
+        similar[self.linked(self.sets[i])] = True
+        similar[i] = True
+        merged = np.unique(self.first[similar])
+        if len(merged) > 1:
+            self.first[np.isin(self.first, merged)] = merged[0]
+        return similar
+
+    def visit(self, node: int, tokens: np.ndarray) -> Iterator[tuple[int, int]]:
+        """One link from a document outside to each component with a member similar to it."""
+        yield from ((node, self.ids[f]) for f in np.unique(self.first[self.linked(tokens)]))
 
 
 def _compressed(texts: pa.Array) -> pa.Array:
@@ -112,7 +133,7 @@ def _open_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         nonlocal block
         if block is None:
             block = Block(members, percent)
-            edges.extend(block.inner_edges())
+            edges.extend(block.connect())
 
     for batch in batches:
         for grp, visitor, node, size, text in zip(*(c.to_pylist() for c in batch.columns[:4]), batch.column(4), strict=True):
@@ -124,7 +145,7 @@ def _open_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
                 continue
             if visitor:
                 close()
-                edges.extend((node, block.ids[i]) for i in block.linked(tokens))
+                edges.extend(block.visit(node, tokens))
             else:
                 members.append((node, tokens))
         if edges:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ OPAQUE = frozenset("script style noscript template svg math iframe object select
 #: Elements that hold no main text.
 ASIDE = frozenset("nav footer aside form button menu dialog".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+NESTED = 30  # such parts around each other, of which further ones inside say nothing new
 #: Elements that often stay open by mistake; their mark then ends where an article starts.
 LOOSE = frozenset("div section ul ol li nav a header".split())
 #: Words of a class, id or role that mark a part as no main text.
@@ -35,8 +37,12 @@ MARKS = re.compile(r"""(?<![^\s_-])(?:(?P<talk>comments?|respond|replies|disqus|
 |(?P<header>header|masthead|banner)
 |(?P<layout>notices?|alert|overlay|sidebar|side|widget|nav\w*|menu|breadcrumbs?|footer|toolbar|search|pagination|pager
 |complementary|contentinfo))(?![^\s_-])""", re.I | re.X)
-TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b""", re.I)
+#: Comments, declarations and tags. A quote opens a value only right after an equals sign, and what is never closed
+#: reaches to the end of the page, so that no part of a page is searched twice.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)
+|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.S | re.X)
+ATTRIBUTE = re.compile(r"""(?<![^\s"'/])(?:(class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++))|(hidden)(?![^\s=/])
+|[^\s=/]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))""", re.I | re.X)
 
 
 @dataclass(eq=False)
@@ -65,15 +71,15 @@ class Line:
     parts: list[Part]
     linked: int = 0
 
-    def weight(self, surge: int) -> int:
-        """Any line of an article is a surge; elsewhere one that is mostly links has no weight."""
-        return len(self.text) + surge if self.main else 0 if 2 * self.linked > len(self.text) else len(self.text)
+    def weight(self, extra: int = 0) -> int:
+        """Text of an article counts twice, and ``extra``; elsewhere a line that is mostly links has no weight."""
+        return 2 * len(self.text) + extra if self.main else 0 if 2 * self.linked > len(self.text) else len(self.text)
 
 
-def part_kind(name: str, attributes: str, outer: set[str]) -> str | None:
+def part_kind(name: str, attributes: str, outer: Container[str]) -> str | None:
     """Why an element inside those named ``outer`` may hold no main text; None if nothing says so."""
-    found = [a.groups() for a in ATTRIBUTE.finditer(attributes)]
-    if name in ASIDE or name == "header" and not outer & {"article", "main"}:
+    found = [a.groups() for a in ATTRIBUTE.finditer(attributes) if a.lastindex]
+    if name in ASIDE or name == "header" and "article" not in outer and "main" not in outer:
         return "element"
     if name in ("html", "body"):
         return None
@@ -91,54 +97,70 @@ def part_kind(name: str, attributes: str, outer: set[str]) -> str | None:
 def page_lines(page: str) -> list[Line]:
     """Blocks of visible text in page order, with white space joined and references decoded."""
     lines: list[Line] = []
-    parts: list[str] = []
+    texts: list[str] = []
     linked = 0
     stack: list[tuple[str, Part | None]] = []  # open elements
+    names: Counter[str] = Counter()  # and how many of each name; those of the stack only
+    parts: list[Part] = []
+    unclosed: set[str] = set()
 
     def end_line() -> None:
         nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
+        text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            main = any(name in ("article", "main") for name, _ in stack)
-            lines.append(Line(text, main, [part for _, part in stack if part], linked))
-        parts.clear()
+            lines.append(Line(text, "article" in names or "main" in names, parts.copy(), linked))
+        texts.clear()
         linked = 0
 
     at = 0
     while at < len(page):
         tag = TOKEN.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
-        parts.append(text)
-        if any(name == "a" for name, _ in stack):
+        texts.append(text)
+        if "a" in names:
             linked += len(text)
         if not tag:
             break
         at = tag.end()
         name = (tag[2] or "").lower()
         if name in OPAQUE and not tag[1]:
-            end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+            end = name not in unclosed and re.compile(rf"</{name}(?=[\s/>])[^>]*+>", re.I).search(page, at)
             if end or name not in ("head", "title"):
                 at = end.end() if end else len(page)
+            else:
+                unclosed.add(name)
             continue
         if name in BLOCKS:
             end_line()
         elif name == "br":
-            parts.append(" ")
+            texts.append(" ")
         if not name or name in VOID or tag[3].endswith("/"):
             continue
         if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                if part := stack[depth][1]:
-                    part.closed = True
-                del stack[depth:]
+            while name in names:
+                closed, part = stack.pop()
+                names[closed] -= 1
+                if not names[closed]:
+                    del names[closed]
+                if part:
+                    parts.pop()
+                if closed == name:
+                    if part:
+                        part.closed = True
+                    break
         elif name != "p":
             if name in ("article", "main"):
-                for _, part in stack:
-                    if part and part.article is None:
-                        part.article = len(lines)
-            kind = part_kind(name, tag[3], {n for n, _ in stack})
+                for part in reversed(parts):
+                    if part.article is not None:  # so have those around it
+                        break
+                    part.article = len(lines)
+            # What is inside an element that never holds main text needs no reason of its own.
+            settled = parts and (len(parts) >= NESTED or parts[-1].kind == "element" and parts[-1].name not in LOOSE)
+            kind = None if settled else part_kind(name, tag[3], names)
             stack.append((name, Part(name, kind) if kind else None))
+            names[name] += 1
+            if kind:
+                parts.append(stack[-1][1])
     end_line()
     for i, line in enumerate(lines):
         line.parts = [part for part in line.parts if part.holds(i)]
@@ -159,7 +181,7 @@ def weighty(lines: list[Line], surge: int) -> set[int]:
         for i in left:
             for part in lines[i].parts:
                 if part.kind == kind:
-                    sizes[part] += lines[i].weight(0)
+                    sizes[part] += len(lines[i].text)
                     inside[part] += lines[i].weight(surge)
         dull = {part for part, size in sizes.items() if total - inside[part] >= (surge if kind == "talk" else size)}
         left = {i for i in left if dull.isdisjoint(lines[i].parts)} or left
@@ -174,7 +196,7 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """
     lines = page_lines(page)
     left = weighty(lines, surge)
-    weights = [line.weight(surge) if i in left else 0 for i, line in enumerate(lines)]
+    weights = [line.weight() if i in left else 0 for i, line in enumerate(lines)]
     sums = [sum(weights[i:i + window]) for i in range(len(weights))]
     surges = [i for i, total in enumerate(sums) if total >= surge]
     start, end = (surges[0], surges[-1]) if surges else (0, len(lines))  # all of a page too short for a surge
@@ -186,9 +208,11 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
-    """``pages`` with the main text in ``out_col``; a null page is an empty one.
+    """``pages`` with the main text in ``out_col``.
 
-    The whole page is read, however long; other columns pass through.
+    A null or empty page has an empty text. Repeated rows each get theirs, and an empty table
+    stays empty. The whole page is read, however long. Other columns pass through; one that is
+    called ``out_col`` gives way.
     """
     @F.arrow_udf("string")
     def extract(markup: pa.Array) -> pa.Array:
