@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK = 256
+CHUNK = 64
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -18,23 +18,31 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def running_list(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]],
-                 element: str) -> Column:
-    """One output of type ``element`` per item, each computed from a state that the items before it left.
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
-    ``step`` takes the state and an item and gives the next state and the output. Outputs
-    are gathered in chunks and flattened once, so a long list isn't copied for each item.
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For every element, ``merge`` of 0 and all long values before it.
+
+    The elements are taken in chunks: first each chunk as a whole, then those before an
+    element's own chunk, then those before it in its chunk. So no list is built element
+    by element, which would copy it each time.
     """
-    def push(s: Column, item: Column) -> Column:
-        state, output = step(s["state"], item)
-        output, full = F.array(output.cast(element)), F.size(s["chunk"]) >= CHUNK
-        return F.struct(state.alias("state"),
-                        F.when(full, output).otherwise(F.concat(s["chunk"], output)).alias("chunk"),
-                        F.when(full, F.concat(s["chunks"], F.array(s["chunk"]))).otherwise(s["chunks"]).alias("chunks"))
+    zero = F.lit(0).cast("long")
+
+    def first(items: Column, start: Column, n: Column) -> Column:
+        return F.aggregate(F.slice(items, start + 1, n), zero, merge)
+
+    def by_chunk(items: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(items) / CHUNK).cast("int"))
+        whole = F.transform(numbers, lambda c: first(items, c * CHUNK, F.lit(CHUNK)))
+        before = let(whole, lambda w: F.transform(w, lambda _, c: first(w, F.lit(0), c)))
+        return let(before, lambda b: F.transform(items, lambda _, i: merge(
+            F.get(b, F.floor(i / CHUNK).cast("int")), first(items, i - i % CHUNK, i % CHUNK))))
 
-    empty = F.struct(start.alias("state"), F.array().cast(f"array<{element}>").alias("chunk"),
-                     F.array().cast(f"array<array<{element}>>").alias("chunks"))
-    return F.aggregate(items, empty, push, lambda s: F.flatten(F.concat(s["chunks"], F.array(s["chunk"]))))
+    return let(values, by_chunk)
 
 
 def matches(text: Column, pattern: str, around: int = 0) -> Column:
@@ -48,13 +56,37 @@ def matches(text: Column, pattern: str, around: int = 0) -> Column:
     pieces = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
                           F.slice(gaps, 2, F.size(gaps)).alias("next"))
 
-    def step(at: Column, piece: Column) -> tuple[Column, Column]:
-        begin = at + F.length(piece["gap"])
-        end = begin + F.coalesce(F.length(piece["value"]), F.lit(0))
-        near = F.concat(F.right(piece["gap"], F.lit(around)), F.lit(" "), F.left(piece["next"], F.lit(around)))
-        return end, F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"),
-                             (near if around else F.lit("")).alias("near"))
 
-    found = running_list(pieces, F.lit(0).cast("long"), step,
-                         "struct<start:bigint,end:bigint,value:string,near:string>")
-    return F.filter(found, lambda m: m["value"].isNotNull())
+    def spans(pieces: Column) -> Column:
+        lengths = F.transform(pieces, lambda p: (F.length(p["gap"]) + F.coalesce(F.length(p["value"]), F.lit(0))).cast("long"))
+        placed = F.arrays_zip(pieces.alias("piece"), running(lengths, lambda a, b: a + b).alias("at"))
+
+        def span(placed: Column) -> Column:
+            piece = placed["piece"]
+            start = placed["at"] + F.length(piece["gap"])
+            near = F.concat(F.right(piece["gap"], F.lit(around)), F.lit(" "), F.left(piece["next"], F.lit(around)))
+            return F.struct(start.alias("start"), (start + F.length(piece["value"])).alias("end"),
+                            piece["value"].alias("value"), (near if around else F.lit("")).alias("near"))
+
+        return F.transform(F.filter(placed, lambda p: p["piece"]["value"].isNotNull()), span)
+
+    return let(pieces, spans)
+
+
+def replace_spans(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """``text`` with the ``label`` of each ``(start, end, ...)`` span in its place; ``spans`` are sorted by start.
+
+    A span that begins within an earlier one gets no label, but what it covers beyond goes too.
+    """
+    def cut(sorted_spans: Column) -> Column:
+        covered = running(F.transform(sorted_spans, lambda s: s["end"].cast("long")), lambda a, b: F.greatest(a, b))
+
+        def replaced(item: Column) -> Column:
+            span, at = item["span"], item["at"]
+            kept = F.substring(text, (at + 1).cast("int"), (span["start"] - at).cast("int"))
+            return F.when(span["start"] >= at, F.concat(kept, label(span))).otherwise(F.lit(""))
+
+        return F.array_join(F.transform(F.arrays_zip(sorted_spans.alias("span"), covered.alias("at")), replaced), "")
+
+    last = F.substring(text, (F.array_max(F.transform(spans, lambda s: s["end"])) + 1).cast("int"), F.lit(2**31 - 1))
+    return F.concat(let(spans, cut), last)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.batches import text_batches
+from rillet.llm.columns import free_name
 from rillet.llm.hashing import ALPHANUMERIC, word_spans
 
 BLOCK_BYTES = 32 << 20  # benchmark text held by one automaton; more text takes more passes
@@ -188,21 +189,22 @@ def _scanner(shared: Broadcast, window: int, again: bool) -> Callable[..., Colum
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                        text_col: str = "text", item_id_col: str = "item_id",
-                       item_text_col: str = "text") -> DataFrame:
-    """``docs`` with ``contamination``: word count, words hit, items found and spans hit.
+                       item_text_col: str = "text", out_col: str = "contamination") -> DataFrame:
+    """``docs`` with ``out_col``: word count, words hit, items found and spans hit.
 
     Words are runs of digits, letters and non-ASCII characters, A-Z lower-cased. A
     word is hit if it lies in ``window`` consecutive words of an item, or in a whole
     item of fewer words. ``spans`` are byte ranges of the text with their word counts.
     Null texts have no words; null items and items without words match nothing;
-    repeated rows are judged one by one. Other columns pass through.
+    repeated rows are judged one by one, and an empty table stays empty. Other columns pass
+    through; one that is called ``out_col`` gives way.
     """
     result = text_batches(docs)
     for n, rows in enumerate(_blocks(benchmark, item_id_col, item_text_col)):
         shared = docs.sparkSession.sparkContext.broadcast(rows)
         text = F.col(f"`{text_col}`").cast("binary")
-        earlier = [F.col("contamination")] if n else []
-        result = result.withColumn("contamination", _scanner(shared, window, bool(n))(text, *earlier))
+        earlier = [F.col(out_col)] if n else []
+        result = result.withColumn(out_col, _scanner(shared, window, bool(n))(text, *earlier))
     return result
 
 
@@ -214,7 +216,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, min_words: int = 1,
     are hit beyond the share ``max_coverage`` goes altogether.
     Untouched documents keep their exact text, null included.
     """
-    marked = mark_contamination(docs, benchmark, text_col=text_col, **options)
+    names = found_col, long_col, cut_col = [free_name(docs, n) for n in ("contamination", "_long", "_cut")]
+    marked = mark_contamination(docs, benchmark, text_col=text_col, out_col=found_col, **options)
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -227,10 +230,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, min_words: int = 1,
             out.append(b"".join([*kept, text[at:]]).decode())
         return pa.array(out, pa.string())
 
-    text, found = F.col(f"`{text_col}`"), F.col("contamination")
+    text, found = F.col(f"`{text_col}`"), F.col(found_col)
     long = F.filter(found["spans"], lambda s: s["words"] >= min_words)
-    clean = marked.where(found["n_hit"] <= max_coverage * found["n_words"])
-    return (clean.withColumn("_long", long)
-            .withColumn("_cut", cut(F.when(F.size("_long") > 0, text).otherwise(F.lit("")).cast("binary"), F.col("_long")))
-            .withColumn(text_col, F.when(F.size("_long") > 0, F.col("_cut")).otherwise(text))
-            .drop("contamination", "_long", "_cut"))
+    clean = marked.where(found["n_hit"] <= max_coverage * found["n_words"]).withColumn(long_col, long)
+    is_cut = F.size(long_col) > 0
+    return (clean.withColumn(cut_col, cut(F.when(is_cut, text).otherwise(F.lit("")).cast("binary"), F.col(long_col)))
+            .withColumn(text_col, F.when(is_cut, F.col(cut_col)).otherwise(text)).drop(*names))

@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.barrier import once
-from rillet.llm.columns import free_name, matches, running_list
+from rillet.llm.columns import free_name, matches, replace_spans
 from rillet.session import materialize
 
 ENTITIES = "array<struct<kind:int,start:bigint,end:bigint,value:string,near:string>>"
 SPANS = "array<struct<kind:int,start:bigint,end:bigint>>"
-ORDERED = "array<struct<start:bigint,after:bigint,kind:int>>"
 TERM = r"\p{L}{3,}"
 CONTEXT = 100  # characters on each side of an entity
 REMOVE_BITS = 0.5  # a term that leaves at most so much uncertainty goes
@@ -168,22 +167,16 @@ def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     spans_col = free_name(docs, "personal_spans")
     text = F.col(f"`{text_col}`")
-    # One more span at the end takes the rest of the text along.
-    end = F.struct(F.length(text).cast("long"), F.length(text).cast("long"), F.lit(len(NAMES)))
-    spans = F.transform(spans_col, lambda s: F.struct(s["start"], s["end"], s["kind"]))
-    ordered = F.array_sort(F.concat(spans.cast(ORDERED), F.array(end).cast(ORDERED)))
-
-    def step(at: Column, span: Column) -> tuple[Column, Column]:
-        start, after = span["start"], span["after"]
-        kept = F.substring(text, (at + 1).cast("int"), (start - at).cast("int"))
-        label = (F.when(span["kind"] == HINTING, F.concat(F.substring(text, (start + 1).cast("int"), F.lit(1)), F.lit(".")))
-                 .otherwise(F.get(F.array(*(F.lit(f"[{n}]") for n in NAMES[:REVEALING]), F.lit("[removed]")), span["kind"])))
-        replaced = F.concat(kept, F.coalesce(label, F.lit("")))
-        return F.greatest(at, after), F.when(start >= at, replaced).otherwise(F.lit(""))
-
-    masked = F.array_join(running_list(ordered, F.lit(0).cast("long"), step, "string"), "")
+    labels = F.array(*(F.lit(f"[{n}]") for n in NAMES[:REVEALING]), F.lit("[removed]"))
+    ordered = F.array_sort(F.transform(spans_col, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+
+    def label(span: Column) -> Column:
+        initial = F.concat(F.substring(text, (span["start"] + 1).cast("int"), F.lit(1)), F.lit("."))
+        return F.when(span["kind"] == HINTING, initial).otherwise(F.get(labels, span["kind"]))
+
     return (find_personal_data(docs, text_col, spans_col)
-            .withColumn(text_col, F.when(F.size(spans_col) > 0, masked).otherwise(text)).drop(spans_col))
+            .withColumn(text_col, F.when(F.size(spans_col) > 0, replace_spans(text, ordered, label)).otherwise(text))
+            .drop(spans_col))
 
 
 def span_text(spans: Column) -> Column:

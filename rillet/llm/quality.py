@@ -139,12 +139,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality"
     return model.fit(bags, np.array([r.label for r in found], float))
 
 
-def score_quality(model: AttentionModel, docs: DataFrame, text: Column | None = None) -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1; a null text scores as an empty one."""
+def score_quality(model: AttentionModel, docs: DataFrame, text: Column | None = None, score_col: str = "score") -> DataFrame:
+    """``docs`` with ``score_col``, from 0 to 1.
+
+    A null text scores as an empty one. Repeated rows score alike, and an empty table stays
+    empty. Other columns pass through; one that is called ``score_col`` gives way.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.score(encode_passages(t.as_py() or b"")) for t in texts], pa.float64())
 
-    return text_batches(docs).withColumn("score", score((F.col("text") if text is None else text).cast("binary")))
+    return text_batches(docs).withColumn(score_col, score((F.col("text") if text is None else text).cast("binary")))

@@ -20,6 +20,8 @@ from re import _parser as sre_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.llm.columns import free_name, matches, replace_spans
+
 SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
 
 
@@ -102,36 +104,26 @@ def candidates(postings: DataFrame, key: str, rules: list[Rule]) -> DataFrame:
 
 
 def match_spans(text: Column, rule: Rule, order: int) -> Column:
-    """Leftmost non-overlapping matches as ``(start, kind, end)`` in code points.
-
-    The texts between matches and the matches themselves alternate, so their
-    lengths add up to the positions.
-    """
-    pattern = F.lit(rule.pattern)
-    pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
-                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
-                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def step(state, piece):
-        begin = state["at"] + F.length(piece["gap"])
-        end = begin + F.coalesce(F.length(piece["whole"]), F.lit(0))
-        span = F.array(F.struct(begin.alias("start"), F.lit(order).alias("kind"), end.alias("end")))
-        found = F.length(piece["value"]) >= rule.min_length
-        return F.struct(end.cast("bigint").alias("at"),
-                        F.when(found, F.concat(state["spans"], span.cast(SPANS)))
-                        .otherwise(state["spans"]).alias("spans"))
-
-    return F.aggregate(pieces, start, step, lambda state: state["spans"])
+    """Leftmost non-overlapping matches as ``(start, kind, end)`` in code points."""
+    whole = matches(text, rule.pattern)
+    if rule.group:  # the part that counts is that of the same match
+        value = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
+    else:
+        value = F.transform(whole, lambda m: m["value"])
+    placed = F.arrays_zip(whole.alias("match"), value.alias("value"))
+    found = F.filter(placed, lambda p: F.length(p["value"]) >= rule.min_length)
+    return F.transform(found, lambda p: F.struct(
+        p["match"]["start"].alias("start"), F.lit(order).alias("kind"), p["match"]["end"].alias("end"))).cast(SPANS)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with ``secret_spans``: every accepted match, by start, then rule order.
+                 rules: tuple[Rule, ...] = RULES, spans_col: str = "secret_spans") -> DataFrame:
+    """``docs`` with ``spans_col``: every accepted match, by start, then rule order.
 
-    ``kind`` in a span is the rule's position in ``rules``.
+    ``kind`` in a span is the rule's position in ``rules``. A column of ``docs`` that is
+    called ``spans_col`` gives way.
     """
-    key, text, kinds = "_secret_key", "_secret_text", "_secret_kinds"
+    key, text, kinds = (free_name(docs, n) for n in ("_secret_key", "_secret_text", "_secret_kinds"))
     # The key of a row is a hash of its id and text: repeated rows share postings, and
     # a chance collision only adds a candidate, which verification then rejects.
     keyed = (docs.withColumn(text, F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
@@ -145,26 +137,17 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     spans = [F.when(F.array_contains(kinds, r.kind) if r in indexed else F.col(text).rlike(r.pattern),
                     match_spans(F.col(text), r, order)).otherwise(none)
              for order, r in enumerate(rules)]
-    return (keyed.withColumn("secret_spans", F.array_sort(F.concat(*spans)))
+    return (keyed.withColumn(spans_col, F.array_sort(F.concat(*spans)))
             .drop(key, text, kinds))
 
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret span replaced by ``mask``; overlapping spans get one mask."""
-    text = F.col(f"`{text_col}`")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-
-    def step(state, span):
-        gap = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        return F.when(span["start"] >= state["at"], F.struct(
-            span["end"].alias("at"), F.concat(state["out"], gap, F.lit(mask)).alias("out"))
-        ).otherwise(F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out")))
-
-    rest = F.aggregate("secret_spans", start, step, lambda s: F.concat(
-        s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.lit(2147483647))))
-    masked = F.when(F.size("secret_spans") > 0, rest).otherwise(text)
-    return (find_secrets(docs, id_col, text_col).withColumn(text_col, masked).drop("secret_spans"))
+    text, spans_col = F.col(f"`{text_col}`"), free_name(docs, "secret_spans")
+    masked = replace_spans(text, F.col(spans_col), lambda span: F.lit(mask))
+    return (find_secrets(docs, id_col, text_col, spans_col=spans_col)
+            .withColumn(text_col, F.when(F.size(spans_col) > 0, masked).otherwise(text)).drop(spans_col))
 
 
 def span_digest(spans: Column, rules: tuple[Rule, ...] = RULES) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.batches import text_batches
+from rillet.llm.columns import free_name
 from rillet.llm.samples import labelled_sample
 
 BITS, GRAM = 20, 5
@@ -99,7 +100,7 @@ def fit_chain(bags: list[np.ndarray], targets: np.ndarray, size: int = 1024, fol
     for target in targets.T.astype(np.float32):
         weights.append(fit_logistic(x, target).astype(float))
         held_out = np.zeros(len(bags), np.float32)
-        for k in range(folds):
+        for k in range(folds if len(bags) > 1 else 0):  # a single row leaves nothing to train on
             w = fit_logistic(x[fold != k], target[fold != k])
             held_out[fold == k] = _sigmoid(x[fold == k] @ w[:-1] + w[-1])
         x = np.column_stack([x, held_out])
@@ -129,13 +130,15 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], rows:
 def score_toxicity(docs: DataFrame, chain: Chain, categories: list[str], text_col: str = "text") -> DataFrame:
     """``docs`` with a ``p_<category>`` column for each category.
 
-    A null text scores as an empty one. Other columns pass through.
+    A null text scores as an empty one. Repeated rows score alike, and an empty table stays
+    empty. Other columns pass through; those called like a result give way.
     """
+    scores = free_name(docs, "_scores")
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     @F.arrow_udf("array<double>")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.score(t.as_py() or b"") for t in texts], pa.list_(pa.float64()))
 
-    scored = text_batches(docs).withColumn("_scores", score(F.col(f"`{text_col}`").cast("binary")))
-    return scored.withColumns({f"p_{c}": F.col("_scores")[i] for i, c in enumerate(categories)}).drop("_scores")
+    scored = text_batches(docs).withColumn(scores, score(F.col(f"`{text_col}`").cast("binary")))
+    return scored.withColumns({f"p_{c}": F.col(scores)[i] for i, c in enumerate(categories)}).drop(scores)
