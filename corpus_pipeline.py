@@ -7,8 +7,10 @@ result is written to the shared scratch folder and read again by the next stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.llm import decontaminate, jaccard, packing, quality, secrets
+from rillet.llm.columns import free_name
 from rillet.llm.queries import default_tokenizer, held_out
 from rillet.session import materialize
 from rillet.sources.tables import read_table
@@ -18,7 +20,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Documents that the quality classifier scores at 0.3 or more."""
     labels = read_table(spark, folder, "labels").where(~held_out())
     model = quality.train_quality(docs, labels)
-    return quality.score_quality(model, docs).where("score >= 0.3").select(docs.columns)
+    score = free_name(docs, "score")
+    return quality.score_quality(model, docs, score_col=score).where(F.col(score) >= 0.3).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
