@@ -19,6 +19,8 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "rillet",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -71,9 +73,18 @@ def materialize(df, label: str):
 
     Cuts the lineage (and the size of the logical plan) of multi-step
     computations; the files sit on the shared scratch folder, so the result
-    survives the loss of any executor.
+    survives the loss of any executor. Shuffle files are removed with the write that
+    needed them, not when the driver next collects garbage.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
