@@ -4,7 +4,8 @@ The passages come from a suffix order over a difference cover: sampled positions
 that two equal strings of ``WINDOW`` bytes always hold sampled positions at the same
 offset. Sampled suffixes are named by their first bytes and, where those repeat, by
 their surroundings; the first document of each name is an aggregate. Only where a
-name is new but its first bytes are not are the strings around the sample compared.
+name is new but its first bytes are not are the strings around the sample compared,
+in runs that halve or more from step to step.
 
 The cover is chosen by content (smallest hash of 16 bytes in each window), not by
 position, so one sorted pass takes the place of recursion over all suffixes.
@@ -20,25 +21,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.batches import text_batches
-from rillet.llm.hashing import SLICE, mix, prefix_sums, substring_hashes
+from rillet.llm.hashing import SLICE, prefix_sums, substring_hashes
 from rillet.session import materialize
 
 WINDOW, SEED = 50, 16
 REACH = WINDOW - SEED  # a window that holds a sample starts at most this far before it
+INDEX = np.uint64((1 << 22) - 1)  # low bits that hold the place in a slice while seeds are compared
+RUNS = (18, 6)  # windows compared together, before each is by itself
 
 
-def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every run of ``size`` values."""
+def _sliding_least(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of every run of ``size`` values."""
     width = 1
     while width < size:
         step = min(width, size - width)
-        values = pick(values[:-step], values[step:])
+        values = np.minimum(values[:-step], values[step:])
         width += step
     return values
 
 
 def sample_suffixes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Position, name of the first bytes (48 bits) and name of the surroundings of each sample."""
+    """Each sample's name (48 bits), name of its surroundings (40 bits) and place.
+
+    A sample stands for the consecutive windows whose least seed it is, the leftmost of
+    equals; its surroundings are these windows together. The place holds the start of
+    the first one, the sample's distance from there and the number of further windows.
+    """
     found = []
     for base in range(0, len(text) - WINDOW + 1, SLICE):
         low = max(0, base - 2 * WINDOW)
@@ -46,27 +54,26 @@ def sample_suffixes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sums = prefix_sums(data)
         start = np.arange(len(data) - SEED + 1)
         seeds = substring_hashes(sums, start, start + SEED)
-        least = _sliding(seeds, REACH + 1, np.minimum)
-        # A seed is sampled if it is the least of some window: the highest of the minima around it.
-        edge = np.zeros(REACH, np.uint64)
-        at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), REACH + 1, np.maximum) == seeds)
-        end = base + SLICE if base + SLICE + WINDOW <= len(text) else len(text)  # the last slice keeps the rest
-        at = at[(at + low >= base) & (at + low < end)]
-        left, right = np.maximum(at - REACH, 0), np.minimum(at + WINDOW, len(data))
-        around = mix(substring_hashes(sums, left, right) + (at - left).astype(np.uint64))
-        found.append((at + low, seeds[at] >> np.uint64(16), around))
+        least = _sliding_least(seeds & ~INDEX | start.astype(np.uint64), REACH + 1)
+        edges = np.flatnonzero(np.diff(least)) + 1
+        first, last = np.concatenate([[0], edges]), np.concatenate([edges, [len(least)]]) - 1
+        own = (first + low >= base) & (first + low < base + SLICE)
+        first, last = first[own], last[own]
+        at = (least[first] & INDEX).astype(np.int64)
+        found.append((seeds[at] >> np.uint64(16), substring_hashes(sums, first, last + WINDOW) >> np.uint64(24),
+                      (first + low << 12) + (at - first << 6) + last - first))
     if not found:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
     return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            at, seed, around = sample_suffixes(text.as_py())
+            seed, around, place = sample_suffixes(text.as_py())
             yield pa.record_batch([pa.array(seed.view(np.int64)), pa.array(around.view(np.int64)),
-                                   pa.array(np.full(len(at), doc_id, np.int64)), pa.array(at)],
-                                  ["seed", "around", "doc_id", "at"])
+                                   pa.array(np.full(len(seed), doc_id, np.int64)), pa.array(place)],
+                                  ["seed", "around", "doc_id", "place"])
 
 
 def _first_docs(rows: DataFrame, *keys: str) -> DataFrame:
@@ -79,6 +86,23 @@ def _part(text: str, start: Column, end: Column) -> Column:
     return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
 
 
+def _narrow(nodes: DataFrame, size: int) -> DataFrame:
+    """``nodes`` cut into at most ``size`` windows each, with the name of the bytes these share.
+
+    A node is a run of windows around one sample: ``near`` holds their bytes, ``start``
+    is where they begin and ``lead`` the sample's distance from there. The cuts keep to
+    fixed distances from the sample, so a window has the same name in every document.
+    """
+    lead, further, size_ = F.col("lead"), F.length("near") - WINDOW, F.lit(size)
+    lowest = F.greatest(lead - further, F.lit(0))
+    core = lead - F.col("g") * size
+    first, last = F.greatest(core - size + 1, F.lit(0)), F.least(core, further)
+    return (nodes.select("*", F.explode(F.sequence(F.floor(lowest / size_).cast("int"), F.floor(lead / size_).cast("int"))).alias("g"))
+            .select("doc_id", (F.col("start") + first).alias("start"), (lead - first).alias("lead"),
+                    _part("near", first, last + WINDOW).alias("near"),
+                    F.xxhash64(_part("near", core, core - size + 1 + WINDOW)).alias("name")))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``(doc_id, start, end)``: bytes in strings of ``WINDOW`` that start in a smaller document.
 
@@ -86,31 +110,25 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     Documents that share a string never have to meet in one task: the smallest one is
     an aggregate, joined back.
     """
-    samples = texts.mapInArrow(_sample, "seed long, around long, doc_id long, at long")
+    samples = texts.mapInArrow(_sample, "seed long, around long, doc_id long, place long")
     samples = materialize(samples.join(_first_docs(samples, "seed").select("seed"), "seed"), "samples")
-    named = samples.join(_first_docs(samples, "seed", "around"), ["seed", "around"], "left")
-    known = named.where("first < doc_id").select("doc_id", F.greatest(F.col("at") - REACH, F.lit(0)).alias("start"),
-                                                 (F.col("at") + WINDOW).alias("end"))
-
-    # A name's first document is compared with the other names of its seed. The strings
-    # around a sample that start early all hold the bytes before it, the others those
-    # after it; only where these repeat are the strings themselves compared.
-    at, half = F.col("at"), REACH // 2
-    low = F.greatest(at - REACH, F.lit(0))
-    near = (named.where("first is null or first = doc_id").select("doc_id", "at").join(texts, "doc_id")
-            .select("doc_id", low.alias("low"), (at - low).alias("at"), _part("text", low, at + WINDOW).alias("near")))
-    near = materialize(near, "surroundings")
-    early = F.struct(F.xxhash64(_part("near", at - half, at + SEED)).alias("core"), F.lit(0).cast("long").alias("skip"),
-                     _part("near", F.lit(0), at - half + WINDOW).alias("near"))
-    skip = F.greatest(at - half + 1, F.lit(0))
-    late = F.struct(F.xxhash64(_part("near", at, at - half + 1 + WINDOW)).alias("core"), skip.alias("skip"),
-                    _part("near", skip, at + WINDOW).alias("near"))
-    sides = (near.select("doc_id", "low", F.explode(F.when(at >= half, F.array(early, late)).otherwise(F.array(late))).alias("side"))
-             .select("doc_id", (F.col("low") + F.col("side.skip")).alias("low"), "side.core", "side.near")
-             .where(F.length("near") >= WINDOW))
-    sides = materialize(sides.join(_first_docs(sides, "core").select("core"), "core").drop("core"), "candidates")
-    strings = (sides.select("doc_id", "low", "near", F.explode(F.sequence(F.lit(0), F.length("near") - WINDOW)).alias("i"))
-               .select("doc_id", (F.col("low") + F.col("i")).alias("start"), F.xxhash64(_part("near", F.col("i"), F.col("i") + WINDOW)).alias("name")))
+    place = F.col("place")
+    named = materialize(
+        samples.join(_first_docs(samples, "seed", "around"), ["seed", "around"], "left")
+        .select("doc_id", F.shiftright(place, 12).alias("start"), F.shiftright(place, 6).bitwiseAND(63).cast("int").alias("lead"),
+                (place.bitwiseAND(63) + WINDOW).cast("int").alias("length"),
+                F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)).alias("known")), "named")
+    known = named.where("known").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
+
+    # The other samples' windows are compared in ever smaller runs, going on only where
+    # several documents hold the bytes that all windows of a run share.
+    nodes = materialize(named.where("not known").join(texts, "doc_id")
+                        .select("doc_id", "start", "lead", _part("text", F.col("start"), F.col("start") + F.col("length")).alias("near")),
+                        "surroundings")
+    for size in RUNS:
+        runs = _narrow(nodes, size)
+        nodes = materialize(runs.join(_first_docs(runs, "name").select("name"), "name").drop("name"), "candidates")
+    strings = _narrow(nodes, 1).select("doc_id", "start", "name")
     repeated = strings.join(_first_docs(strings, "name"), "name").where("first < doc_id")
     return known.union(repeated.select("doc_id", "start", (F.col("start") + WINDOW).alias("end")))
 
