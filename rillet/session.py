@@ -68,7 +68,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{scratch_root(spark)}/rillet-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, label: str):
+def materialize(df, label: str, compression: str | None = None):
     """Write ``df`` to a fresh folder under the scratch root and read it back.
 
     Cuts the lineage (and the size of the logical plan) of multi-step
@@ -81,7 +81,7 @@ def materialize(df, label: str):
     before = spark.conf.get(SHUFFLE_CLEANUP, None)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         if before is None:
             spark.conf.unset(SHUFFLE_CLEANUP)
