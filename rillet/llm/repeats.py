@@ -111,26 +111,26 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     an aggregate, joined back.
     """
     samples = texts.mapInArrow(_sample, "seed long, around long, doc_id long, place long")
-    samples = materialize(samples.join(_first_docs(samples, "seed").select("seed"), "seed"), "samples")
+    samples = materialize(samples.join(_first_docs(samples, "seed").select("seed"), "seed"), "samples", "zstd")
     place = F.col("place")
     named = materialize(
         samples.join(_first_docs(samples, "seed", "around"), ["seed", "around"], "left")
         .select("doc_id", F.shiftright(place, 12).alias("start"), F.shiftright(place, 6).bitwiseAND(63).cast("int").alias("lead"),
                 (place.bitwiseAND(63) + WINDOW).cast("int").alias("length"),
-                F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)).alias("known")), "named")
+                F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)).alias("known")), "named", "zstd")
     known = named.where("known").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
 
     # The other samples' windows are compared in ever smaller runs, going on only where
     # several documents hold the bytes that all windows of a run share.
     nodes = materialize(named.where("not known").join(texts, "doc_id")
                         .select("doc_id", "start", "lead", _part("text", F.col("start"), F.col("start") + F.col("length")).alias("near")),
-                        "surroundings")
+                        "surroundings", "zstd")
     for size in RUNS:
         runs = _narrow(nodes, size)
-        nodes = materialize(runs.join(_first_docs(runs, "name").select("name"), "name").drop("name"), "candidates")
+        nodes = materialize(runs.join(_first_docs(runs, "name").select("name"), "name").drop("name"), "candidates", "zstd")
     strings = _narrow(nodes, 1).select("doc_id", "start", "name")
     repeated = strings.join(_first_docs(strings, "name"), "name").where("first < doc_id")
-    return known.union(repeated.select("doc_id", "start", (F.col("start") + WINDOW).alias("end")))
+    return known.union(materialize(repeated.select("doc_id", "start", (F.col("start") + WINDOW).alias("end")), "repeated"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
