@@ -50,24 +50,28 @@ class Encoder(dict):
         self.parts: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        if PLAIN(chunk):
+        if chunk.isascii() and chunk.isprintable() and "<" not in chunk or PLAIN(chunk):
             lowered = chunk.lower()
-            word, mark = lowered[:-1], lowered[-1:]
             if lowered.isalpha():
-                packed = self.parts.get(lowered) or self._part(lowered)
-            elif mark in SENTENCE_MARKS and word.isalpha():
-                packed = (self.parts.get(word) or self._part(word)) + (self.parts.get(mark) or self._part(mark))
+                packed = self._ids(chunk) if lowered == chunk else self[lowered]
+            elif lowered[-1:] in SENTENCE_MARKS and lowered[:-1].isalpha():
+                packed = self[lowered[:-1]] + self._part(lowered[-1])
             else:
-                packed = b"".join([self.parts.get(p) or self._part(p) for p in self.split(lowered)])
+                packed = b"".join([self[p] if p.isalpha() else self._part(p) for p in self.split(lowered)])
         else:
             packed = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         self[chunk] = packed
         return packed
 
     def _part(self, part: str) -> bytes:
+        """Ids of a part with other characters than letters, which may not be a chunk of its own."""
+        if part not in self.parts:
+            self.parts[part] = self._ids(part)
+        return self.parts[part]
+
+    def _ids(self, part: str) -> bytes:
         ids = [t.id for t in self.model.tokenize(part if part.isascii() else part.translate(self.letters))]
-        self.parts[part] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def forget(self) -> None:
         """Free the remembered chunks, so that an idle worker process holds no memory."""
