@@ -1,11 +1,11 @@
-"""Offset-ledger reports: ranges, positions, resume points and lag."""
+"""Reports on the topic log and its offset ledger: positions, lag, current values and context."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import offsets
+from rillet.operators import offsets, topic_log
 from rillet.sources.tables import read_table
 
 
@@ -63,6 +63,17 @@ def consumer_group_throughput(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.batch_advances(_commits(spark, folder))
 
 
+def topic_key_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic log as a table: each key's current value per partition, deleted keys left out."""
+    return topic_log.current_values(_records(spark, folder))
+
+
+def audit_event_context(spark: SparkSession, folder: str, topic: str = "audit-trail",
+                        events: str = "app-events") -> DataFrame:
+    """For each audit record the same user's latest application event before it, to see what led to it."""
+    return topic_log.with_latest_event(_records(spark, folder), topic, events)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names) that
 # states what each report returns; the tests compare the jobs with it.
 
@@ -197,3 +208,22 @@ SELECT group_id, topic, batch_id, CAST(sum(gained) AS BIGINT) AS advanced,
        first(gap ORDER BY commit_id) AS gap_us
 FROM w GROUP BY group_id, topic, batch_id
 """
+
+TOPIC_KEY_SNAPSHOT_SQL = """
+SELECT topic, part_id, msg_key, msg_value, msg_offset, msg_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, part_id, msg_key ORDER BY msg_offset DESC) AS nth
+  FROM topic_records WHERE msg_key IS NOT NULL)
+WHERE nth = 1 AND msg_value IS NOT NULL
+"""
+
+AUDIT_EVENT_CONTEXT_SQL = """
+SELECT part_id, msg_offset, msg_key, msg_time, event_part, event_offset, event_time, event_value FROM (
+  SELECT a.*, e.part_id AS event_part, e.msg_offset AS event_offset, e.msg_time AS event_time,
+         e.msg_value AS event_value,
+         row_number() OVER (PARTITION BY a.part_id, a.msg_offset
+                            ORDER BY e.msg_time DESC NULLS LAST, e.part_id DESC, e.msg_offset DESC) AS nth
+  FROM topic_records a
+  LEFT JOIN topic_records e ON e.topic = 'app-events' AND e.msg_key = a.msg_key AND e.msg_time <= a.msg_time
+  WHERE a.topic = 'audit-trail')
+WHERE nth = 1
+"""

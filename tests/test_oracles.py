@@ -27,6 +27,8 @@ CASES = [
     ("ledger_rewinds", ledger.ledger_rewinds, ledger.LEDGER_REWINDS_SQL, False),
     ("consumer_rereads", ledger.consumer_rereads, ledger.CONSUMER_REREADS_SQL, False),
     ("consumer_group_throughput", ledger.consumer_group_throughput, ledger.CONSUMER_GROUP_THROUGHPUT_SQL, False),
+    ("topic_key_snapshot", ledger.topic_key_snapshot, ledger.TOPIC_KEY_SNAPSHOT_SQL, False),
+    ("audit_event_context", ledger.audit_event_context, ledger.AUDIT_EVENT_CONTEXT_SQL, False),
     ("keyed_hot_keys", keyed.keyed_hot_keys, keyed.HOT_KEYS_SQL, False),
     ("keyed_upsert", keyed.keyed_upsert, keyed.UPSERT_SQL, False),
     ("keyed_insert_absent", keyed.keyed_insert_absent, keyed.INSERT_ABSENT_SQL, False),
