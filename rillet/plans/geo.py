@@ -12,11 +12,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillet.functions.barrier import once
 from rillet.functions.ipv4 import number_to_dotted, with_ip_number
 from rillet.functions.jsonlog import with_clientip
+from rillet.functions.urls import query_value
 from rillet.operators.ranges import (DEFAULT_BROADCAST_ROWS, UNKNOWN_AREA, RangeIndex, area_label, compact_rules,
                                      load_rules, require_valid, validate_rules)
-from rillet.operators.ranking import top_n
+from rillet.operators.ranking import top_n, top_n_per
 from rillet.session import materialize, new_run_dir
 from rillet.sinks.files import append_table, replace_table, write_jdbc
 from rillet.sources.tables import read_table
@@ -185,6 +187,27 @@ def area_visits(spark: SparkSession, folder: str, minutes: int = 30) -> DataFram
             .agg(F.sum("visits").alias("visits"), F.count(F.lit(1)).alias("clients")))
 
 
+def area_search_terms(spark: SparkSession, folder: str, n: int = 10, page: str = "/search?") -> DataFrame:
+    """The ``n`` search terms of each area that most clients use, so that one busy crawler doesn't decide.
+
+    A term is the ``q`` parameter of a hit on ``page``, decoded and compared exactly; hits with
+    none, an empty or a malformed one don't count.  Log lines delivered twice count once.
+    Searches are counted per term and client first, so only those pairs are looked up.
+    """
+    log = read_table(spark, folder, "access_log").select("log_file", "line_no", "line")
+    hits = with_ip_number(with_clientip(log, extra=("path",)), "clientip", "ip_num").where(
+        F.col("is_object") & F.col("ip_num").isNotNull() & F.col("path").startswith(page))
+    term = query_value(F.substring(F.col("path"), F.lit(len(page) + 1), F.length("path")), "q")
+    searches = (hits.select("log_file", "line_no", "ip_num", once(F.struct(term.alias("term")))).where("term <> ''")
+                .dropDuplicates(["log_file", "line_no"]))
+    clients = searches.groupBy("term", "ip_num").agg(F.count(F.lit(1)).alias("searches"))
+    area = area_label(F.col("province"), F.col("city"), F.col("matched")).alias("area")
+    terms = (_index(spark, folder).lookup(clients).groupBy(area, "term")
+             .agg(F.count(F.lit(1)).alias("clients"), F.sum("searches").alias("searches")))
+    return top_n_per(terms, ["area"], n, [F.desc("clients"), F.asc("term")]).select(
+        "area", "rank", "term", "clients", "searches")
+
+
 def unmatched_client_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted client addresses no rule covers, with their hits: gaps in the range table."""
     index, hits = _index(spark, folder), _accepted(spark, folder).select("ip_num")

@@ -266,6 +266,57 @@ def test_area_visits_match_brute_force(spark, brute_geo):
     assert {r.area: (r.visits, r.clients) for r in got} == {a: (visits[a], clients[a]) for a in clients}
 
 
+def _search_term(path):
+    """The decoded search term of a request path, or None."""
+    import re
+    from urllib.parse import unquote_to_bytes
+    if not isinstance(path, str) or not path.startswith("/search?"):
+        return None
+    terms = [p[2:] for p in path[8:].split("#")[0].split("&") if p.startswith("q=")]
+    if not terms or re.search("%(?![0-9A-Fa-f]{2})", terms[0]):
+        return None
+    try:
+        return unquote_to_bytes(terms[0].replace("+", " ")).decode() or None
+    except UnicodeDecodeError:
+        return None
+
+
+def test_area_search_terms_match_brute_force(spark, brute_geo):
+    from tests.brute import json_object
+    folder, rules, parsed = brute_geo
+    lines = duckdb.connect().execute(f"select log_file, line_no, line from '{folder}/access_log.parquet'").fetchall()
+    found = collections.defaultdict(dict)
+    for (file, number, line), (_, _, reason, _, ip) in zip(lines, parsed):
+        term = _search_term(json_object(line).get("path")) if reason is None else None
+        if term:
+            found[rules.area(ip), term][file, number] = ip
+    areas = collections.defaultdict(list)
+    for (area, term), hits in found.items():
+        areas[area].append((-len(set(hits.values())), term.encode(), len(hits)))
+    want = {(area, rank, term.decode(), -clients, searches) for area, terms in areas.items()
+            for rank, (clients, term, searches) in enumerate(sorted(terms)[:10], 1)}
+    got = geo.area_search_terms(spark, folder).collect()
+    assert len(got) == len(want) > 10 and {tuple(r) for r in got} == want
+
+
+def test_search_terms_are_decoded_or_left_out(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from rillet.functions.urls import query_value
+    # Made-up request paths, many of them deliberately corrupted.
+    values = ["a+b", "%C3%A9t%c3%a9", "%E4%B8%AD中", "%F0%9F%98%80", "", "+", "%", "%4", "%%41", "%+5", "%-1", "%C3", "%C0%80",
+              "%ED%A0%80", "%F4%90%80%80", "%E0%80%80", "%EF%BF%BD", "%25", "%2541", "a=b", "x" * 50_000 + "%20" * 20_000]
+    rnd = random.Random(4)
+    values += ["".join(rnd.choice(["%C3", "%A9", "%E2", "%82", "%AC", "%F0", "%9F", "%41", "%", "a", "+"])
+                       for _ in range(rnd.randrange(1, 6))) for _ in range(2000)]
+    paths = [f"/search?q={v}" for v in values] + ["/search?p=1&q=a&q=b#q=c", "/search?#q=a", "/search?q", "/search?xq=1", "/search?q=&q=b"]
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    got = df.select("path", query_value(F.substring("path", 9, 10**6), "q")).collect()
+    assert {p: term or None for p, term in got} == {p: _search_term(p) for p in paths}
+
+
 def test_visits_end_after_thirty_minutes(spark):
     run = geo.new_run_dir(spark, "test-visits")
     lines_df(spark, SAMPLE_RULES).write.parquet(f"{run}/ip_rule_lines.parquet")
