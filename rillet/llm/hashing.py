@@ -39,8 +39,8 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
     return sums
 
 
-def substring_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of ``data[start:end]`` for aligned arrays of bounds."""
+def substring_hashes(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """Hashes of ``data[start:end]`` for aligned arrays, or slices, of bounds."""
     return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(sums))[starts])
 
 

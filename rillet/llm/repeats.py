@@ -27,6 +27,7 @@ from rillet.session import materialize
 WINDOW, SEED = 50, 16
 REACH = WINDOW - SEED  # a window that holds a sample starts at most this far before it
 INDEX = np.uint64((1 << 22) - 1)  # low bits that hold the place in a slice while seeds are compared
+SAMPLES = 1 << 15  # sent to Spark together, or those of one longer text
 RUNS = (18, 6)  # windows compared together, before each is by itself
 
 
@@ -53,7 +54,7 @@ def sample_suffixes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data = np.frombuffer(text, np.uint8, min(len(text), base + SLICE + 2 * WINDOW) - low, low)
         sums = prefix_sums(data)
         start = np.arange(len(data) - SEED + 1)
-        seeds = substring_hashes(sums, start, start + SEED)
+        seeds = substring_hashes(sums, slice(len(start)), slice(SEED, None))
         least = _sliding_least(seeds & ~INDEX | start.astype(np.uint64), REACH + 1)
         edges = np.flatnonzero(np.diff(least)) + 1
         first, last = np.concatenate([[0], edges]), np.concatenate([edges, [len(least)]]) - 1
@@ -68,12 +69,20 @@ def sample_suffixes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def together(found: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["seed", "around", "doc_id", "place"])
+
+    found, count = [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             seed, around, place = sample_suffixes(text.as_py())
-            yield pa.record_batch([pa.array(seed.view(np.int64)), pa.array(around.view(np.int64)),
-                                   pa.array(np.full(len(seed), doc_id, np.int64)), pa.array(place)],
-                                  ["seed", "around", "doc_id", "place"])
+            found.append((seed.view(np.int64), around.view(np.int64), np.full(len(seed), doc_id, np.int64), place))
+            count += len(seed)
+            if count >= SAMPLES:
+                yield together(found)
+                found, count = [], 0
+    if found:
+        yield together(found)
 
 
 def _first_docs(rows: DataFrame, *keys: str) -> DataFrame:
