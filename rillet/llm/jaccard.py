@@ -3,8 +3,9 @@
 A token-group matrix keeps comparisons few. Documents that share rare shingles are
 partitioned into groups; the matrix tells for every shingle which groups hold it in
 their union. A document opens only the groups whose union its rare shingles meet: a
-similar document must be found among them, because two sets this similar share at
-least one of the rarest fifth of their shingles. Opened groups are compared in full.
+similar document must be found among them, because two sets this similar share some
+of the rarest fifth of their shingles, the more the larger they are. Opened groups are
+compared in full.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.batches import text_batches
@@ -22,35 +23,52 @@ from rillet.llm.components import connected_components
 from rillet.llm.hashing import shingles
 from rillet.session import materialize
 
-RARITY_BITS = 20
+COUNTED_SHINGLES = 1_000_000  # shingles counted at a time by one task
+COMMON_SHINGLES = 1 << 20  # most entries of the table of common shingles
+COMMON_TEXTS = 16  # texts that hold a common shingle, at least
+SPARE = 40  # similar sets must share one more rare shingle for each so many in common
+MARKS = 1 << 25  # bits of the filter that picks the texts to move
 BLOCK_SHINGLES = 4_000_000  # shingles of group members held by one task
 
 NO_SHINGLES = np.empty(0, np.uint64)
 
 
-def _buckets(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted shingles that many texts hold, and log2 of about how many do.
 
-
-def token_rarity(texts: DataFrame) -> np.ndarray:
-    """How common shingles are over all texts: log2 of document counts in 2^20 hash buckets.
-
-    The table has a fixed size. It only orders shingles; links do not depend on it.
+    Tasks count shingles that repeat within runs of texts. Of the sums, only the highest
+    are kept, so the table has a bounded size however many texts there are. It only orders
+    shingles; links do not depend on it.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << RARITY_BITS, np.int64)
+        held, total = [NO_SHINGLES], 0
+
+        def repeated() -> pa.RecordBatch:
+            tokens, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.record_batch([pa.array(tokens[n > 1].view(np.int64)), pa.array(n[n > 1])], ["token", "n"])
+
         for batch in batches:
             for text in batch.column(0):
-                np.add.at(total, _buckets(shingles(text.as_py())), 1)
-        held = np.flatnonzero(total)
-        for at in range(0, len(held), 1 << 16):
-            part = held[at:at + (1 << 16)]
-            yield pa.record_batch([pa.array(part), pa.array(total[part])], ["bucket", "n"])
-
-    counts = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    rarity = np.zeros(1 << RARITY_BITS, np.uint8)
-    rarity[counts["bucket"].to_numpy()] = np.log2(counts["n"].to_numpy()).astype(np.uint8)
-    return rarity
+                held.append(shingles(text.as_py()))
+                total += len(held[-1])
+                if total >= COUNTED_SHINGLES:
+                    yield repeated()
+                    held, total = [NO_SHINGLES], 0
+        yield repeated()
+
+    counts = (texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+              .where(F.col("n") >= COMMON_TEXTS).select("token", F.floor(F.log2("n")).cast("int").alias("level")))
+    counts = materialize(counts, "common")
+    lowest, total = 64, 0
+    for level, n in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        total += n
+        if total > COMMON_SHINGLES:
+            break
+        lowest = level
+    kept = counts.where(F.col("level") >= lowest).toArrow()
+    tokens = kept["token"].to_numpy().view(np.uint64)
+    order = np.argsort(tokens)
+    return tokens[order], kept["level"].to_numpy().astype(np.uint8)[order]
 
 
 def set_id(tokens: np.ndarray) -> int:
@@ -58,11 +76,25 @@ def set_id(tokens: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(tokens.tobytes())).astype(np.int64))
 
 
-def rarest(tokens: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest shingles of which two similar sets must share one."""
-    keep = len(tokens) - -(-percent * len(tokens) // 100) + 1
-    order = np.argsort(rarity[_buckets(tokens)], kind="stable")  # ties by hash: one order for all sets
-    return tokens[order[:keep]]
+def rarest(tokens: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """The rarest shingles of a set: enough that similar sets share ``1 + least // SPARE`` of them.
+
+    ``least`` is the number of shingles that the smaller of the two sets must share with a similar one.
+    """
+    least = -(-percent * len(tokens) // 100)
+    known, levels = common
+    level = np.zeros(len(tokens), np.uint8)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+        level = np.where(known[at] == tokens, levels[at], 0)
+    order = np.argsort(level, kind="stable")  # ties by hash: one order for all sets
+    return tokens[order[:len(tokens) - least + 1 + least // SPARE]]
+
+
+def _shared_at_least(n: Column, percent: int) -> Column:
+    """How many of its rarest shingles a set of ``n`` shares with any similar set, the smallest ones included."""
+    smallest = F.ceil(percent * n / 100)
+    return 1 + F.floor(F.ceil(percent * smallest / 100) / SPARE)
 
 
 class Block:
@@ -75,7 +107,7 @@ class Block:
         tokens = np.concatenate(self.sets) if members else np.empty(0, np.uint64)
         order = np.argsort(tokens, kind="stable")
         self.tokens = tokens[order]
-        self.owners = np.repeat(np.arange(len(members)), self.sizes)[order]
+        self.owners = np.repeat(np.arange(len(members), dtype=np.int32), self.sizes)[order]
         self.percent = percent
 
     def linked(self, tokens: np.ndarray) -> np.ndarray:
@@ -120,9 +152,37 @@ class Block:
         yield from ((node, self.ids[f]) for f in np.unique(self.first[self.linked(tokens)]))
 
 
-def _compressed(texts: pa.Array) -> pa.Array:
-    """Texts travel to their groups compressed; they are most of what the join moves."""
-    return pa.array([pa.compress(t.as_py(), "zstd", asbytes=True) for t in texts], pa.binary())
+def _mark() -> Column:
+    """Bit of a document in the filter; others may share it."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)) + 1
+
+
+def _marks(ids: DataFrame) -> np.ndarray:
+    """Filter of a fixed size with the bits of all ``doc_id`` of ``ids`` set."""
+    found = (ids.groupBy(F.bitmap_bucket_number(_mark()).alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(_mark())).alias("bits")).toArrow())
+    marks = np.zeros((MARKS >> 15, 1 << 12), np.uint8)
+    for bucket, bits in zip(found["bucket"].to_pylist(), found["bits"].to_pylist(), strict=True):
+        marks[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def _packed(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(doc_id, size, text)`` of the documents in ``ids`` and a few others.
+
+    Texts travel to their groups compressed; they are most of what the join moves.
+    """
+    marks = texts.sparkSession.sparkContext.broadcast(_marks(ids))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column(2).to_numpy() - 1
+            batch = batch.filter(pa.array((marks.value[bit >> 3] >> (bit & 7) & 1).astype(bool)))
+            held = [t.as_py() for t in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(map(len, held), pa.int32()), pa.array(
+                [pa.compress(t, "zstd", asbytes=True) for t in held], pa.binary())], ["doc_id", "size", "text"])
+
+    return texts.select("doc_id", "text", _mark()).mapInArrow(pack, "doc_id long, size int, text binary")
 
 
 def _open_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -168,14 +228,14 @@ def link_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     """
     texts = text_batches(docs).select(F.col(f"`{id_col}`").cast("long").alias("doc_id"),
                         F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary").alias("text"))
-    rarity = docs.sparkSession.sparkContext.broadcast(token_rarity(texts.select("text")))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(texts.select("text")))
 
     @F.arrow_udf("struct<n:long,node:long,rare:array<long>>")
     def describe(column: pa.Array) -> pa.Array:
         rows = []
         for text in column:
             tokens = shingles(text.as_py())
-            rare = rarest(tokens, rarity.value, percent) if len(tokens) else tokens
+            rare = rarest(tokens, common.value, percent) if len(tokens) else tokens
             rows.append({"n": len(tokens), "node": set_id(tokens) if len(tokens) else None, "rare": rare.view(np.int64)})
         return pa.array(rows, pa.struct([("n", pa.int64()), ("node", pa.int64()), ("rare", pa.list_(pa.int64()))]))
 
@@ -189,7 +249,8 @@ def link_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
               .where("first <> last").drop("last"))
     shared = materialize(shared, "shared")
     groups = (shared.groupBy("node", "n", "first").count().groupBy("node", "n")
-              .agg(F.max_by("first", F.struct("count", "first")).alias("grp")))
+              .agg(F.max_by("first", F.struct("count", "first")).alias("grp"), F.sum("count").alias("held"))
+              .where(F.col("held") >= _shared_at_least(F.col("n"), percent)).drop("held"))
     edges = _group_edges(texts, shared, materialize(groups, "groups"), percent)
     found = connected_components(edges)
     smallest = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("low"))
@@ -202,14 +263,20 @@ def link_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
 
 def _group_edges(texts: DataFrame, shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links found by opening every group whose token union a document's rare shingles meet."""
-    matrix = (shared.join(groups.select("node", "grp"), "node").groupBy("token", "grp")
+    held = shared.join(groups.select("node", F.col("grp").alias("own")), "node").select("node", "n", "doc_id", "own", "token")
+    matrix = (held.groupBy("token", F.col("own").alias("grp"))
               .agg(F.min("n").alias("least"), F.max("n").alias("most")))
-    opened = (shared.join(matrix, "token")
-              .where((100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n")))
-              .select("node", "n", "doc_id", "grp").distinct())
+    enough = F.col("count") >= _shared_at_least(F.col("n"), percent)
     # Of two groups, the documents of the higher one visit the lower one: each pair meets once.
-    own = groups.select("node", F.col("grp").alias("own"))
-    opened = opened.join(own, "node").where("grp <= own").withColumn("visitor", F.col("grp") < F.col("own"))
+    opened = (held.join(matrix, "token").where("grp <= own")
+              .where((100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n")))
+              .groupBy("node", "n", "doc_id", "own", "grp").count().where(enough).drop("count"))
+    # Documents that share too little with all others in a group needn't go there.
+    by_token = Window.partitionBy("grp", "token")
+    opened = (opened.join(held.select("node", "token"), "node")
+              .withColumns({"first": F.min("node").over(by_token), "last": F.max("node").over(by_token)})
+              .where("first <> last").groupBy("node", "n", "doc_id", "own", "grp").count().where(enough)
+              .withColumn("visitor", F.col("grp") < F.col("own")))
     # Very large groups are split; a document of such a group visits the parts below its own.
     sizes = (groups.groupBy("grp").agg(F.sum("n").alias("total"))
              .withColumn("parts", F.ceil(F.col("total") / BLOCK_SHINGLES)).drop("total"))
@@ -222,8 +289,7 @@ def _group_edges(texts: DataFrame, shared: DataFrame, groups: DataFrame, percent
     # A document alone in its group has nothing to be compared with, so its text stays where it is.
     busy = parts.groupBy("grp").count().where("count > 1").select("grp")
     parts = parts.join(busy, "grp", "left_semi")
-    packed = texts.select("doc_id", F.length("text").alias("size"), F.arrow_udf(_compressed, "binary")("text").alias("text"))
-    placed = (parts.join(packed, "doc_id").select("grp", "visitor", "node", "size", "text")
+    placed = (parts.join(_packed(texts, parts), "doc_id").select("grp", "visitor", "node", "size", "text")
               .repartition("grp").sortWithinPartitions("grp", "visitor"))
     return placed.mapInArrow(lambda batches: _open_groups(batches, percent), "node long, root long")
 
