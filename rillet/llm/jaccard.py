@@ -300,7 +300,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_
 
     Every row counts by itself, so ids may repeat or be null; rows without words all stay.
     """
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered", "zstd")
     links = link_documents(numbered, percent, "_row", text_col).withColumnRenamed("doc_id", "_row")
     order = F.struct(F.col(f"`{id_col}`").isNull().alias("missing"), F.col(f"`{id_col}`").alias("id"), "_row")
     ids = numbered.select("_row", order.alias("order"))
