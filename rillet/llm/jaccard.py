@@ -230,28 +230,35 @@ def link_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
                         F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary").alias("text"))
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(texts.select("text")))
 
-    @F.arrow_udf("struct<n:long,node:long,rare:array<long>>")
-    def describe(column: pa.Array) -> pa.Array:
-        rows = []
-        for text in column:
-            tokens = shingles(text.as_py())
-            rare = rarest(tokens, common.value, percent) if len(tokens) else tokens
-            rows.append({"n": len(tokens), "node": set_id(tokens) if len(tokens) else None, "rare": rare.view(np.int64)})
-        return pa.array(rows, pa.struct([("n", pa.int64()), ("node", pa.int64()), ("rare", pa.list_(pa.int64()))]))
-
-    sets = materialize(texts.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*"), "sets")
-    # Exact copies are one node, which its smallest document stands for.
-    nodes = (sets.where("node is not null and doc_id is not null").groupBy("node", "n")
-             .agg(F.min("doc_id").alias("doc_id"), F.min_by("rare", "doc_id").alias("rare")))
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = set()
+        for batch in batches:
+            sizes, nodes, rare = [], [], []
+            for doc_id, text in zip(*batch.columns, strict=True):
+                tokens = shingles(text.as_py())
+                node = set_id(tokens) if len(tokens) else None
+                # Exact copies are one node, so one of them speaks for all that a task meets.
+                speaks = node is not None and doc_id.is_valid and node not in met
+                if speaks:
+                    met.add(node)
+                sizes.append(len(tokens))
+                nodes.append(node)
+                rare.append(rarest(tokens, common.value, percent) if speaks else NO_SHINGLES)
+            ends = np.cumsum([0, *map(len, rare)], dtype=np.int32)
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(
+                ends, np.concatenate([NO_SHINGLES, *rare]).view(np.int64))], ["doc_id", "n", "node", "rare"])
+
+    sets = materialize(texts.mapInArrow(describe, "doc_id long, n long, node long, rare array<long>"), "sets")
+    nodes = sets.where("node is not null and doc_id is not null").groupBy("node", "n").agg(F.min("doc_id").alias("doc_id"))
     by_token = Window.partitionBy("token")
-    shared = (nodes.select("node", "n", "doc_id", F.explode("rare").alias("token"))
+    shared = (sets.select("node", F.explode("rare").alias("token"))
               .withColumns({"first": F.min("node").over(by_token), "last": F.max("node").over(by_token)})
-              .where("first <> last").drop("last"))
-    shared = materialize(shared, "shared")
-    groups = (shared.groupBy("node", "n", "first").count().groupBy("node", "n")
-              .agg(F.max_by("first", F.struct("count", "first")).alias("grp"), F.sum("count").alias("held"))
-              .where(F.col("held") >= _shared_at_least(F.col("n"), percent)).drop("held"))
-    edges = _group_edges(texts, shared, materialize(groups, "groups"), percent)
+              .where("first <> last").select("node", "token", "first").distinct())
+    # Back to one row per text, in the group of the node that it shares most with.
+    held = (shared.repartition("node").groupBy("node")
+            .agg(F.mode("first", True).alias("own"), F.collect_list("token").alias("tokens"))
+            .join(nodes, "node").where(F.size("tokens") >= _shared_at_least(F.col("n"), percent)))
+    edges = _group_edges(texts, materialize(held, "held"), percent)
     found = connected_components(edges)
     smallest = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("low"))
     rooted = smallest.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -261,21 +268,21 @@ def link_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
-def _group_edges(texts: DataFrame, shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _group_edges(texts: DataFrame, held: DataFrame, percent: int) -> DataFrame:
     """Links found by opening every group whose token union a document's rare shingles meet."""
-    held = shared.join(groups.select("node", F.col("grp").alias("own")), "node").select("node", "n", "doc_id", "own", "token")
-    matrix = (held.groupBy("token", F.col("own").alias("grp"))
-              .agg(F.min("n").alias("least"), F.max("n").alias("most")))
-    enough = F.col("count") >= _shared_at_least(F.col("n"), percent)
+    tokens = held.select("node", "n", "own", F.explode("tokens").alias("token"))
+    matrix = (tokens.groupBy("token", F.col("own").alias("grp"))
+              .agg(F.min("n").alias("least"), F.max("n").alias("most"), (F.count("*") > 1).alias("several")))
     # Of two groups, the documents of the higher one visit the lower one: each pair meets once.
-    opened = (held.join(matrix, "token").where("grp <= own")
-              .where((100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n")))
-              .groupBy("node", "n", "doc_id", "own", "grp").count().where(enough).drop("count"))
-    # Documents that share too little with all others in a group needn't go there.
-    by_token = Window.partitionBy("grp", "token")
-    opened = (opened.join(held.select("node", "token"), "node")
-              .withColumns({"first": F.min("node").over(by_token), "last": F.max("node").over(by_token)})
-              .where("first <> last").groupBy("node", "n", "doc_id", "own", "grp").count().where(enough)
+    near = (tokens.join(matrix, "token").where("grp < own or grp = own and several")
+            .where((100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n")))
+            .groupBy("node", "n", "own", "grp").count()
+            .where(F.col("count") >= _shared_at_least(F.col("n"), percent)).select("node", "own", "grp"))
+    near = materialize(near, "near")
+    # Documents that share too little with the others of their group only go there to meet visitors.
+    groups = held.select("node", F.col("own").alias("grp"), "n")
+    hosts = groups.join(near.where("grp < own").select("grp"), "grp", "left_semi").select("node", "grp")
+    opened = (near.select("node", "grp").union(hosts).distinct().join(held.select("node", "doc_id", "own"), "node")
               .withColumn("visitor", F.col("grp") < F.col("own")))
     # Very large groups are split; a document of such a group visits the parts below its own.
     sizes = (groups.groupBy("grp").agg(F.sum("n").alias("total"))
