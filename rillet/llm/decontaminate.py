@@ -184,7 +184,8 @@ def _scanner(shared: Broadcast, window: int, again: bool) -> Callable[..., Colum
     else:
         def scan(texts: pa.Array) -> pa.Array:
             return _scan_texts(texts, automaton(), None)
-    return F.arrow_udf(scan, FOUND)
+    # Said to be non-deterministic, so that filters on the result don't scan every text once more.
+    return F.arrow_udf(scan, FOUND).asNondeterministic()
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
@@ -208,6 +209,18 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     return result
 
 
+def _outside(text: Column, spans: Column) -> Column:
+    """``text`` without its byte ranges ``spans``, which are in order."""
+    starts = F.concat(F.array(F.lit(0)), spans["end"])
+    ends = F.concat(spans["start"], F.array(F.octet_length(text)))
+
+    def joined(data: Column) -> Column:
+        return F.array_join(F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string")), "")
+
+    # An array of one, so that the bytes are made once and not for every span.
+    return F.transform(F.array(text.cast("binary")), joined)[0]
+
+
 def decontaminate(docs: DataFrame, benchmark: DataFrame, min_words: int = 1,
                   max_coverage: float = 0.5, text_col: str = "text", **options) -> DataFrame:
     """``docs`` without benchmark text.
@@ -216,23 +229,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, min_words: int = 1,
     are hit beyond the share ``max_coverage`` goes altogether.
     Untouched documents keep their exact text, null included.
     """
-    names = found_col, long_col, cut_col = [free_name(docs, n) for n in ("contamination", "_long", "_cut")]
+    names = found_col, long_col = [free_name(docs, n) for n in ("contamination", "_long")]
     marked = mark_contamination(docs, benchmark, text_col=text_col, out_col=found_col, **options)
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, found in zip(texts, spans, strict=True):
-            text, kept, at = text.as_py(), [], 0
-            for span in found.as_py():
-                kept.append(text[at:span["start"]])
-                at = span["end"]
-            out.append(b"".join([*kept, text[at:]]).decode())
-        return pa.array(out, pa.string())
-
     text, found = F.col(f"`{text_col}`"), F.col(found_col)
     long = F.filter(found["spans"], lambda s: s["words"] >= min_words)
     clean = marked.where(found["n_hit"] <= max_coverage * found["n_words"]).withColumn(long_col, long)
-    is_cut = F.size(long_col) > 0
-    return (clean.withColumn(cut_col, cut(F.when(is_cut, text).otherwise(F.lit("")).cast("binary"), F.col(long_col)))
-            .withColumn(text_col, F.when(is_cut, F.col(cut_col)).otherwise(text)).drop(*names))
+    cut = F.when(F.size(long_col) > 0, _outside(text, F.col(long_col))).otherwise(text)
+    return clean.withColumn(text_col, cut).drop(*names)
